@@ -29,3 +29,29 @@ def long_exact(col: str) -> str:
 
 def cell_count(col: str) -> str:
     return long_exact(f"trim({col}, ' ')")
+
+
+def csv_fields(line: str = "line") -> str:
+    """The fields of a CSV line after unquoting: commas inside quotes are masked
+    with U+0001 before the split and restored after it."""
+    masked = (
+        f"array_to_string(list_transform(string_split(regexp_replace({line}, '\\r$', ''), '\"'), "
+        f"lambda s, i: CASE WHEN i % 2 = 0 THEN replace(s, ',', chr(1)) ELSE s END), '\"')"
+    )
+    return (
+        f"list_transform(string_split({masked}, ','), lambda f: replace("
+        f"CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
+        f"THEN replace(f[2:-2], '\"\"', '\"') ELSE f END, chr(1), ','))"
+    )
+
+
+def decimal_number(col: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({col}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({col} AS DOUBLE) END)"
+    )
+
+
+def data_lines(line: str = "line") -> str:
+    """Condition for a data line of an export file: not the header and not blank."""
+    return f"(line_no > 1 AND regexp_replace({line}, '\\r$', '') <> '')"

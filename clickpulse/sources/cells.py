@@ -40,11 +40,11 @@ def decode_report_cells(cells: DataFrame) -> DataFrame:
 def decode_history_cells(cells: DataFrame) -> DataFrame:
     """The stored count history: ``batch_end, views, carts, purchases``.
 
-    Only family ``events`` and well-formed ``<millis> ms`` row keys count; an
-    invalid value or a missing cell counts 0.
+    Only family ``events`` and well-formed ``<millis> ms`` row keys count; every
+    such row key gives a row, and an invalid value or a missing cell counts 0.
     """
     history = cells.where(F.col("family") == HISTORY_FAMILY).withColumn("millis", row_key_millis("row_key"))
-    history = history.where(F.col("millis").isNotNull() & F.col("qualifier").isin(*REPORT_TYPES))
+    history = history.where(F.col("millis").isNotNull())
     decoded = _latest_per_qualifier(
         history, "millis", REPORT_TYPES, ("views", "carts", "purchases"), F.coalesce(cell_count("value"), F.lit(0))
     )
@@ -66,3 +66,25 @@ def encode_report_cells(report: DataFrame, metrics=REPORT_METRICS, family: str =
     return cells.where(F.col("n") > 0).select(
         "row_key", F.lit(family).alias("family"), "qualifier", F.col("n").cast("string").alias("value")
     )
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """The current version of every cell: the one with the latest ``cell_ts``."""
+    newest = F.max(F.struct(F.col("cell_ts"), F.col("value"))).alias("v")
+    return cells.groupBy("row_key", "family", "qualifier").agg(newest).select(
+        "row_key", "family", "qualifier", F.col("v.value").alias("value"), F.col("v.cell_ts").alias("cell_ts")
+    )
+
+
+def put_column(cells: DataFrame, counts: DataFrame, metric: str, family: str = REPORT_FAMILY) -> DataFrame:
+    """Cells after writing fresh counts of one metric: each brand with a count gets a
+    new cell for ``metric``; every other current cell is kept as it was."""
+    fresh = counts.where(F.col("brand").isNotNull()).select(
+        F.col("brand").alias("row_key"),
+        F.lit(family).alias("family"),
+        F.lit(metric).alias("qualifier"),
+        F.col(metric).cast("string").alias("value"),
+    )
+    current = latest_cells(cells).drop("cell_ts")
+    kept = current.join(fresh.select("row_key", "family", "qualifier"), ["row_key", "family", "qualifier"], "left_anti")
+    return kept.unionByName(fresh)
