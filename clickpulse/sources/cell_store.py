@@ -81,3 +81,25 @@ def read_cells(spark: SparkSession, root: str) -> DataFrame:
     if gen is None:
         return spark.createDataFrame([], CELL_SCHEMA)
     return spark.read.schema(CELL_SCHEMA).parquet(f"{root}/generation={gen:06d}")
+
+
+def has_generation(spark: SparkSession, root: str, gen: int) -> bool:
+    return gen in _generations(spark, root)
+
+
+def read_generation_before(spark: SparkSession, root: str, gen: int) -> DataFrame:
+    """Cells of the latest committed generation older than ``gen``."""
+    older = [g for g in _generations(spark, root) if g < gen]
+    if not older:
+        return spark.createDataFrame([], CELL_SCHEMA)
+    return spark.read.schema(CELL_SCHEMA).parquet(f"{root}/generation={older[-1]:06d}")
+
+
+def write_generation(spark: SparkSession, root: str, gen: int, cells: DataFrame) -> None:
+    """Write ``cells`` as generation ``gen`` and commit it; a committed generation is kept."""
+    if has_generation(spark, root, gen):
+        return
+    folder = f"{root}/generation={gen:06d}"
+    stamped = cells.select("row_key", "family", "qualifier", "value", F.current_timestamp().alias("cell_ts"))
+    stamped.write.mode("overwrite").parquet(folder)
+    _mark(spark, folder)
