@@ -9,6 +9,7 @@ from clickpulse.operators import activity, categories, quality, reports
 from clickpulse.operators import filters
 from clickpulse.plans.sql_text import event_ts, has_text, top_level
 from clickpulse.schema import CART, EVENT_FIELDS, PURCHASE, VIEW
+from clickpulse.session import new_work_dir
 from clickpulse.sources.tables import read_table
 
 
@@ -356,3 +357,15 @@ def filter_listed_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DEDUPE_EVENT_LOG_SQL = f"SELECT {_NINE}, count(*) AS occurrences FROM shop_events GROUP BY ALL"
+
+
+def write_deduplicated_log(events: DataFrame, table_dir: str) -> None:
+    """Store the distinct rows of the log with their occurrence counts as a parquet table."""
+    quality.count_occurrences(events).write.mode("overwrite").parquet(table_dir)
+
+
+def dedupe_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the deduplicated event log as a table and reads it back."""
+    out = new_work_dir(spark, "deduplicated-log")
+    write_deduplicated_log(shop_events(spark, tables_dir), out)
+    return spark.read.parquet(out)

@@ -5,10 +5,13 @@ backfill of the event topic."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.functions import json as codecs
-from clickpulse.plans.sql_text import csv_fields, data_lines, decimal_number, long_exact
+from clickpulse.plans import csv_ingest
+from clickpulse.plans.sql_text import csv_fields, data_lines, decimal_number, event_ts, long_exact
 from clickpulse.schema import EVENT_FIELDS, ID_FIELDS
+from clickpulse.session import new_work_dir
 from clickpulse.sources import csv_files
 from clickpulse.sources.tables import read_table
 
@@ -103,3 +106,52 @@ FROM shop_events
 def encode_event_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event row as the topic's JSON message, repeated rows kept."""
     return read_table(spark, tables_dir, "shop_events").select(codecs.encode_event_json().alias("value"))
+
+
+def publish_events(messages: DataFrame, topic: str, *, transport: str = "parquet", kafka_servers: str | None = None) -> None:
+    """Send every row's ``value`` as one keyless message, in bulk, without pacing.
+
+    ``transport='kafka'`` writes to the topic named ``topic``; the parquet
+    transport appends envelope files to the folder ``topic``, carrying the
+    source columns along for tracing.
+    """
+    if transport == "kafka":
+        messages.select("value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option(
+            "topic", topic
+        ).save()
+        return
+    envelope = messages.select(
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(None).cast("string").alias("key"),
+        "value",
+        *[c for c in messages.columns if c != "value"],
+    )
+    envelope.write.mode("append").parquet(topic)
+
+
+def replay_events_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfills an event topic from the export lines and reads the published messages back."""
+    topic = new_work_dir(spark, "event-topic")
+    publish_events(topic_messages_from_lines(csv_lines(spark, tables_dir)), topic)
+    return spark.read.parquet(topic).select("file_name", "line_no", "value")
+
+
+EVENTS_CSV_INGEST_SQL = f"""
+SELECT file_name, line_no, {_typed_sql_columns()}, {event_ts("nullif(f[1], '')")} AS event_ts
+FROM (SELECT file_name, line_no, {csv_fields()} AS f FROM event_csv_lines WHERE {data_lines()})
+WHERE len(f) = 9 AND {event_ts("f[1]")} IS NOT NULL AND f[2] <> '' AND NOT ({_bad_line_sql()})
+"""
+
+
+def events_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the export files into the typed event table (new files only) and reads it back.
+
+    The load is run twice; the second run finds every file loaded and adds nothing.
+    """
+    root = new_work_dir(spark, "csv-ingest")
+    lines = csv_lines(spark, tables_dir)
+    csv_ingest.load_new_files(spark, lines, root)
+    csv_ingest.load_new_files(spark, lines, root)
+    return csv_ingest.read_loaded_events(spark, root).select(*csv_ingest.EVENT_TABLE_SCHEMA.fieldNames())

@@ -17,15 +17,18 @@ from clickpulse.functions.values import to_decimal_number, to_long_exact
 from clickpulse.schema import CSV_HEADER, EVENT_FIELDS, EVENT_SCHEMA, ID_FIELDS
 
 
-def read_event_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_event_csv(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
     """CSV export files as typed events with the fixed nine-column schema.
 
     The header line of each file is skipped without checking its names;
     empty or unparsable fields become null; short and long rows are kept
     (missing fields null, extra fields dropped); text keeps its spaces.
+    With ``recursive`` every file below ``path`` is read and folder names are
+    not taken as partition columns.
     """
     return (
         spark.read.option("header", True)
+        .option("recursiveFileLookup", recursive)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
@@ -50,9 +53,9 @@ def _field(i: int):
     return F.get(F.col("fields"), i)
 
 
-def typed_events_from_lines(lines: DataFrame) -> DataFrame:
-    """Typed events of a line table, as the CSV reader with the fixed schema gives them:
-    empty fields null, ids null unless 64-bit integers, price null unless a number."""
+def typed_field_columns() -> list[F.Column]:
+    """The nine typed event columns of a split line (column ``fields``): empty fields
+    null, ids null unless 64-bit integers, price null unless a number."""
     cols = []
     for i, name in enumerate(EVENT_FIELDS):
         text = F.nullif(_field(i), F.lit(""))
@@ -62,7 +65,12 @@ def typed_events_from_lines(lines: DataFrame) -> DataFrame:
             cols.append(to_decimal_number(text).alias(name))
         else:
             cols.append(text.alias(name))
-    return split_lines(lines).select("file_name", "line_no", *cols)
+    return cols
+
+
+def typed_events_from_lines(lines: DataFrame) -> DataFrame:
+    """Typed events of a line table, as the CSV reader with the fixed schema gives them."""
+    return split_lines(lines).select("file_name", "line_no", *typed_field_columns())
 
 
 def text_events_from_lines(lines: DataFrame) -> DataFrame:
