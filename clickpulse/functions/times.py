@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.schema import BATCH_SECONDS
 
-_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+# Shape of an event time; the cast below checks the digits and the calendar.
+_EVENT_TIME_SHAPE = "____-__-__ __:__:__ UTC"
 _ROW_KEY = r"^[0-9]+ ms$"
 
 
@@ -20,10 +21,10 @@ def parse_event_time(text: Column | str) -> Column:
 
     The zone is read from the text itself, so the result does not depend on the
     session time zone; impossible dates such as month 13 or February 30 give null.
+    A ``LIKE`` shape test and a cast keep this free of regular expressions.
     """
     text = _col(text)
-    instant = F.concat(F.substring(text, 1, 19), F.lit("Z"))
-    return F.when(text.rlike(_EVENT_TIME), F.try_to_timestamp(instant, F.lit("yyyy-MM-dd HH:mm:ssX")))
+    return F.when(text.like(_EVENT_TIME_SHAPE), text.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -4,9 +4,11 @@ funnel, revenue, users, sessions, products, categories, quality and the cube."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators import activity, categories, quality, reports
 from clickpulse.operators import filters
+from clickpulse.operators.ordering import with_positions
 from clickpulse.plans.sql_text import event_ts, has_text, top_level
 from clickpulse.schema import CART, EVENT_FIELDS, PURCHASE, VIEW
 from clickpulse.session import new_work_dir
@@ -369,3 +371,42 @@ def dedupe_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "deduplicated-log")
     write_deduplicated_log(shop_events(spark, tables_dir), out)
     return spark.read.parquet(out)
+
+
+EVENTS_VIEW = "shop_events"
+COUNT_PER_BRAND_SQL = f"""
+SELECT brand, count(event_type) AS event_count
+FROM {EVENTS_VIEW}
+WHERE event_type = :event_type
+GROUP BY brand
+"""
+
+
+def count_per_brand_sql(spark: SparkSession, events: DataFrame, event_type: str) -> DataFrame:
+    """Counts per brand of one event type, in SQL over the events registered as a view;
+    the type is a bound parameter, not spliced into the text."""
+    events.createOrReplaceTempView(EVENTS_VIEW)
+    return spark.sql(COUNT_PER_BRAND_SQL, args={"event_type": event_type})
+
+
+SQL_OVER_VIEW_SQL = "SELECT brand, count(*) AS event_count FROM shop_events WHERE event_type = 'view' GROUP BY brand"
+
+
+def sql_over_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per brand computed by SQL over the event log registered as a view."""
+    return count_per_brand_sql(spark, shop_events(spark, tables_dir), VIEW)
+
+
+ORDER_BY_COUNT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY event_count DESC, event_type ASC NULLS FIRST) AS INTEGER) AS position,
+       event_type, event_count
+FROM (SELECT event_type, count(*) AS event_count FROM shop_events GROUP BY event_type)
+"""
+
+
+def order_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event type counts in ranking order: largest first, ties by type, with positions."""
+    counts = activity.event_type_counts(shop_events(spark, tables_dir))
+    return with_positions(counts, [F.col("event_count").desc(), F.col("event_type").asc_nulls_first()]).select(
+        "position", "event_type", "event_count"
+    )

@@ -155,3 +155,18 @@ def events_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     csv_ingest.load_new_files(spark, lines, root)
     csv_ingest.load_new_files(spark, lines, root)
     return csv_ingest.read_loaded_events(spark, root).select(*csv_ingest.EVENT_TABLE_SCHEMA.fieldNames())
+
+
+def publish_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes every event row as one keyless topic message and reads the topic back."""
+    topic = new_work_dir(spark, "event-topic")
+    events = read_table(spark, tables_dir, "shop_events")
+    publish_events(events.select(codecs.encode_event_json().alias("value")), topic)
+    return spark.read.parquet(topic).select("key", "value")
+
+
+PUBLISH_EVENTS_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS key,
+       CAST(json_object({", ".join(f"'{n}', coalesce(CAST({n} AS VARCHAR), '')" for n in EVENT_FIELDS)}) AS VARCHAR) AS value
+FROM shop_events
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.times import floor_to_seconds
+from clickpulse.operators.ordering import top_n
 from clickpulse.operators.reports import count_per_brand, merge_brand_report
 from clickpulse.plans.sql_text import cell_count
 from clickpulse.schema import METRIC_OF_TYPE, REPORT_METRICS, VIEW
@@ -176,3 +177,34 @@ SELECT date_trunc('hour', batch_end) AS hour_start, count(*) AS batches,
        sum(views)::BIGINT AS views, sum(carts)::BIGINT AS carts, sum(purchases)::BIGINT AS purchases
 FROM ({HISTORY_SERIES_SQL}) GROUP BY ALL
 """
+
+
+def reset_and_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the full brand report to a store, resets the store, writes only the view
+    counts, and reads the store back: only the second write remains."""
+    root = new_work_dir(spark, "report-reset")
+    events = read_table(spark, tables_dir, "shop_events")
+    cell_store.write_cells(spark, root, encode_report_cells(merge_brand_report(events)))
+    cell_store.reset_table(spark, root)
+    views = count_per_brand(events, VIEW, METRIC_OF_TYPE[VIEW]).where(F.col("brand").isNotNull())
+    cell_store.write_cells(spark, root, encode_report_cells(views, metrics=(METRIC_OF_TYPE[VIEW],)))
+    return cell_store.read_cells(spark, root).select("row_key", "family", "qualifier", "value")
+
+
+RESET_TABLE_SQL = """
+SELECT brand AS row_key, 'report' AS family, 'view_count' AS qualifier, CAST(count(*) AS VARCHAR) AS value
+FROM shop_events WHERE event_type = 'view' AND brand IS NOT NULL GROUP BY brand
+"""
+
+
+def latest_history_points(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+    """The newest ``n`` points of the stored count history, oldest first by ``seq``
+    (the batch end in epoch milliseconds)."""
+    series = history_series(spark, tables_dir).withColumn("seq", F.unix_millis("batch_end"))
+    return top_n(series, n, [F.col("seq").desc()]).select("seq", "batch_end", "views", "carts", "purchases")
+
+
+LATEST_POINTS_SQL = f"""
+SELECT epoch_ms(batch_end) AS seq, batch_end, views, carts, purchases
+FROM ({HISTORY_SERIES_SQL}) ORDER BY batch_end DESC LIMIT 15
+"""

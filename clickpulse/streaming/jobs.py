@@ -10,6 +10,7 @@ so a run never touches another run's state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.session import new_work_dir
 from clickpulse.sources.tables import read_table
@@ -187,3 +188,43 @@ FROM (SELECT * FROM count_messages
       WHERE key = 'event_type_agg' AND coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false))
 ORDER BY "offset" DESC LIMIT 15
 """
+
+
+def _run_store(spark: SparkSession, tables_dir: str) -> str:
+    root = new_work_dir(spark, "store-stream")
+    t = _topic(tables_dir, EVENTS)
+    store_job.run_store_job(spark, t["source"], root, file_glob=t["file_glob"], show=False)
+    return root
+
+
+def publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the stream job and returns the messages of its counts topic, one per
+    non-empty batch, as published: key and value."""
+    return store_job.read_counts_topic(spark, _run_store(spark, tables_dir)).select("key", "value")
+
+
+def write_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the stream job and returns the history cells it stored."""
+    cells = store_job.read_history(spark, _run_store(spark, tables_dir))
+    return cells.select("row_key", "family", "qualifier", "value")
+
+
+def fan_out_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the stream job and lines up, per batch, the published counts message with
+    the stored history row and the number of rejected messages."""
+    root = _run_store(spark, tables_dir)
+    topic = store_job.read_counts_topic(spark, root).select("batch_id", F.col("value").alias("counts_message"))
+    history = store_job.read_history(spark, root).groupBy("batch_id").agg(
+        F.first("row_key").alias("row_key"), F.count(F.lit(1)).alias("history_cells")
+    )
+    rejects = store_job.read_rejects(spark, root).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
+    return topic.join(history, "batch_id", "full").join(rejects, "batch_id", "left").select(
+        "batch_id", "row_key", "counts_message", "history_cells", F.coalesce("rejected", F.lit(0)).alias("rejected")
+    )
+
+
+PUBLISH_COUNTS_SQL = f"""
+SELECT 'event_type_agg' AS key,
+       CAST(to_json(map_from_entries(list((event_type, n) ORDER BY event_type))) AS VARCHAR) AS value
+FROM (SELECT event_type, count(*) AS n FROM {_EVENTS} GROUP BY event_type)
+"""
