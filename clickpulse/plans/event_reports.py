@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import activity, categories, quality, reports
+from clickpulse.operators import activity, categories, graph, quality, reports
 from clickpulse.operators import filters
 from clickpulse.operators.ordering import with_positions
 from clickpulse.plans.sql_text import event_ts, has_text, top_level
@@ -410,3 +410,8 @@ def order_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_positions(counts, [F.col("event_count").desc(), F.col("event_type").asc_nulls_first()]).select(
         "position", "event_type", "event_count"
     )
+
+
+def product_coview_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ranked by PageRank in the graph of products viewed in the same session."""
+    return graph.coview_rank(spark, shop_events(spark, tables_dir))

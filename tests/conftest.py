@@ -15,7 +15,7 @@ def tables(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "4"}
+    conf = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "8g"}
     if not configured_checkpoint_dir():
         conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="clickpulse-test-")
     session = build_session("local[4]", **conf)
