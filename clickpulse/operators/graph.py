@@ -85,7 +85,6 @@ def coview_rank(
     damping: float = DAMPING,
     tolerance: float = 1e-10,
     max_iterations: int = 200,
-    checkpoint_every: int = 8,
     partitions: int | None = None,
 ) -> DataFrame:
     """``product_id, rank``: PageRank of the co-view graph, ranks summing to 1.
@@ -94,10 +93,11 @@ def coview_rank(
     the co-view matrix and one fused reduction (two dot products) per step.
     Stops when the residual norm falls below ``tolerance`` times the norm of
     the right-hand side. The incidence is hash-partitioned twice, by session
-    and by product, so the joins of every step are co-partitioned; the solver
-    state is checkpointed to the shared checkpoint folder every
-    ``checkpoint_every`` steps, which keeps lineage short and bounds what a
-    lost executor costs.
+    and by product, so the joins of every step are co-partitioned. A step
+    reads its input vector twice (for the multiplication and for the update),
+    so the solver state is checkpointed to the shared checkpoint folder after
+    every step: plans stay one step deep instead of doubling, and a lost
+    executor costs one step at most.
     """
     ensure_rdd_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -136,8 +136,7 @@ def coview_rank(
     gamma, delta = dots(state)
     alpha = gamma / delta
     state = state.select("product_id", "sessions", "weight", "b", "y", "r", F.col("r").alias("p"), F.col("w").alias("s"))
-    kept = []
-    for step in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         if math.sqrt(gamma) <= tolerance * math.sqrt(bb):
             break
         moved = state.select(
@@ -150,9 +149,7 @@ def coview_rank(
             "p",
             "s",
         )
-        with_w = op.apply(moved, "r", "w")
-        with_w = with_w.checkpoint() if step % checkpoint_every == 0 else with_w.persist()
-        kept.append(with_w)
+        with_w = op.apply(moved, "r", "w").checkpoint()
         gamma_next, delta = dots(with_w)
         beta = gamma_next / gamma
         alpha = gamma_next / (delta - beta * gamma_next / alpha)
@@ -167,14 +164,10 @@ def coview_rank(
             (F.col("r") + beta * F.col("p")).alias("p"),
             (F.col("w") + beta * F.col("s")).alias("s"),
         )
-        if len(kept) > 2:
-            kept.pop(0).unpersist()
     ranks = state.select("product_id", (F.sqrt("weight") * F.col("y")).alias("rank")).unionByName(dangling)
     # The exact solution sums to 1; dividing by the sum removes rounding drift.
     total = ranks.agg(F.sum("rank")).first()[0]
     result = ranks.select("product_id", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
-    for df in kept:
-        df.unpersist()
     by_product.unpersist()
     by_session.unpersist()
     return result
