@@ -62,6 +62,15 @@ def ranking_previews(events: DataFrame, rows: int = 20) -> DataFrame:
     return out
 
 
+def print_ranking_previews(events: DataFrame, previews: DataFrame, rows: int = 20) -> None:
+    """Print the event schema and the first ``rows`` of each ranking to standard output."""
+    events.printSchema()
+    for metric in REPORT_METRICS:
+        previews.where(F.col("metric") == metric).orderBy("position").select(
+            "position", "brand", F.col("count").alias(metric)
+        ).show(rows, truncate=False)
+
+
 def merge_brand_report(events: DataFrame) -> DataFrame:
     """``brand, view_count, cart_count, purchase_count`` with null for a type a brand
     lacks: the three rankings joined on brand, computed in one scan. The null

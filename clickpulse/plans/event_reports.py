@@ -59,8 +59,12 @@ WHERE position <= 20
 
 
 def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first 20 rows of each brand ranking (``metric, position, brand, count``)."""
-    return reports.ranking_previews(shop_events(spark, tables_dir), 20)
+    """The first 20 rows of each brand ranking (``metric, position, brand, count``),
+    printed to standard output with the event schema and returned."""
+    events = shop_events(spark, tables_dir)
+    previews = reports.ranking_previews(events, 20)
+    reports.print_ranking_previews(events, previews, 20)
+    return previews
 
 
 MERGE_BRAND_REPORT_SQL = """

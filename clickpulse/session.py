@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import SparkConf
@@ -39,11 +40,17 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Streaming checkpoints, sink tables and lineage cuts all live below it, so
-    that every executor sees them and a lost executor loses nothing.
+    that every executor sees them and a lost executor loses nothing. Only a
+    local-mode session (one machine) without the setting gets a fresh
+    temporary folder; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="clickpulse-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

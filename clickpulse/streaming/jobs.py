@@ -29,7 +29,7 @@ def store_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the stream job and returns the stored history summed per event type."""
     root = new_work_dir(spark, "store-stream")
     t = _topic(tables_dir, EVENTS)
-    store_job.run_store_job(spark, t["source"], root, file_glob=t["file_glob"], show=False)
+    store_job.run_store_job(spark, t["source"], root, file_glob=t["file_glob"], show=True)
     return store_job.total_type_counts(store_job.read_history(spark, root))
 
 
