@@ -1,10 +1,13 @@
 """Removing repeated deliveries from the event stream.
 
-Per micro-batch the job writes, once per batch id, the batch's distinct
-values with their first arrival and delivery count, and appends to the
-distinct-message table only values it has not written before. The values
-already written are found with a semi join of the stored table against the
-batch's values, so the batch side is the one Spark may broadcast.
+Two streaming queries over the same topic:
+
+* the distinct-message table: ``dropDuplicates`` on the value keeps each value
+  the first time it arrives and writes it once to a file sink; the state is
+  keyed by value (RocksDB state store), so a batch costs lookups of its own
+  values, not a scan of everything written before;
+* delivery counts: per micro-batch, each value's first arrival and number of
+  deliveries, written once per batch id and combined when read.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
-from clickpulse.streaming.batches import read_batches, run_stream, write_batch
+from clickpulse.streaming.batches import read_batches, run_stream, run_to_files, write_batch
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -24,13 +29,6 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-DISTINCT_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("first_timestamp", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
 
 
 def delivery_partials(parsed: DataFrame) -> DataFrame:
@@ -48,21 +46,23 @@ def combine_deliveries(partials: DataFrame) -> DataFrame:
     )
 
 
+def distinct_messages(parsed: DataFrame) -> DataFrame:
+    """Each accepted value once, with the arrival time of the delivery kept."""
+    accepted = parsed.where(F.col("problem").isNull()).select("value", F.col("timestamp").alias("arrival"))
+    return accepted.dropDuplicates(["value"])
+
+
 def run_dedup(spark: SparkSession, source: str, out_root: str, *, available_now: bool = True, **source_options):
-    stream = with_parsed_fields(read_envelope_stream(spark, source, **source_options))
+    """Run both queries until the available messages are consumed (or continuously)."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    parsed = with_parsed_fields(read_envelope_stream(spark, source, **source_options))
+    run_to_files(distinct_messages(parsed), f"{out_root}/distinct", f"{out_root}/checkpoint-distinct")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partials = delivery_partials(batch).persist()
-        try:
-            write_batch(partials, f"{out_root}/deliveries", batch_id)
-            written = read_batches(spark, f"{out_root}/distinct", DISTINCT_SCHEMA).where(F.col("batch_id") < batch_id)
-            seen = written.select("value").join(partials.select("value"), "value", "left_semi")
-            fresh = partials.join(seen, "value", "left_anti").select("value", "first_timestamp")
-            write_batch(fresh, f"{out_root}/distinct", batch_id)
-        finally:
-            partials.unpersist()
+        write_batch(delivery_partials(batch), f"{out_root}/deliveries", batch_id)
 
-    return run_stream(stream, handle, f"{out_root}/checkpoint", available_now=available_now, processing_time="2 seconds")
+    return run_stream(parsed, handle, f"{out_root}/checkpoint", available_now=available_now, processing_time="2 seconds")
 
 
 def read_deduplicated(spark: SparkSession, out_root: str) -> DataFrame:
@@ -71,5 +71,5 @@ def read_deduplicated(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_distinct_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The distinct-message table: each accepted value once, in its first batch."""
-    return read_batches(spark, f"{out_root}/distinct", DISTINCT_SCHEMA)
+    """The distinct-message table: each accepted value once."""
+    return spark.read.parquet(f"{out_root}/distinct")
