@@ -108,7 +108,7 @@ def decode_counts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BATCH_ROW_KEY_SQL = """
-SELECT partition, "offset", CAST((epoch_ms("timestamp") // 2000 + 1) * 2000 AS VARCHAR) || ' ms' AS row_key
+SELECT partition, "offset", CAST((epoch_us("timestamp") // 2000000 + 1) * 2000 AS VARCHAR) || ' ms' AS row_key
 FROM count_messages
 """
 

@@ -228,3 +228,18 @@ SELECT 'event_type_agg' AS key,
        CAST(to_json(map_from_entries(list((event_type, n) ORDER BY event_type))) AS VARCHAR) AS value
 FROM (SELECT event_type, count(*) AS n FROM {_EVENTS} GROUP BY event_type)
 """
+
+MICRO_BATCH_COUNTS_SQL = f"""
+WITH m AS (SELECT make_timestamp((epoch_us("timestamp") // 2000000 + 1) * 2000000) AS batch_end,
+                  event_type, category_code FROM {_EVENTS})
+SELECT batch_end, CAST(epoch_ms(batch_end) AS VARCHAR) || ' ms' AS row_key, 'event_type' AS kind, event_type AS key,
+       count(*) AS event_count
+FROM m GROUP BY ALL
+UNION ALL
+SELECT batch_end, CAST(epoch_ms(batch_end) AS VARCHAR) || ' ms', 'category', split_part(category_code, '.', 1), count(*)
+FROM m
+WHERE event_type = 'view' AND category_code IS NOT NULL
+  AND regexp_matches(category_code,
+      '[^\\x{{09}}-\\x{{0D}}\\x{{1C}}-\\x{{20}}\\x{{1680}}\\x{{2000}}-\\x{{2006}}\\x{{2008}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{205F}}\\x{{3000}}]')
+GROUP BY ALL
+"""

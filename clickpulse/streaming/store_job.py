@@ -141,7 +141,7 @@ def make_handler(sinks: StoreSinks, *, show: bool = True, kafka_servers: str | N
                     print(f"batch {batch_id}: views by category")
                     batch_category_views(accepted).orderBy(F.col("n").desc(), "category").show(10, truncate=False)
                     print(f"batch {batch_id}: events by type")
-                    counts.orderBy(F.col("n").desc(), "event_type").show(10, truncate=False)
+                    counts.select("event_type", "n").orderBy(F.col("n").desc(), "event_type").show(10, truncate=False)
                 _publish(counts_message(counts, batch_id), sinks, batch_id, kafka_servers, counts_topic)
                 write_batch(history_cells(counts), sinks.history, batch_id)
             finally:

@@ -68,6 +68,13 @@ CASES = {
     "session_window_activity": (sj.session_window_activity, sj.SESSION_WINDOW_ACTIVITY_SQL),
     "dedup_event_stream": (sj.dedup_event_stream, sj.DEDUP_EVENT_STREAM_SQL),
     "live_series": (sj.live_series, sj.LIVE_SERIES_SQL),
+    "micro_batch_counts": (sj.micro_batch_counts, sj.MICRO_BATCH_COUNTS_SQL),
+    "sql_over_view": (er.sql_over_view, er.SQL_OVER_VIEW_SQL),
+    "order_by_count": (er.order_by_count, er.ORDER_BY_COUNT_SQL),
+    "publish_events": (exports.publish_shop_events, exports.PUBLISH_EVENTS_SQL),
+    "reset_table": (stores.reset_and_rewrite, stores.RESET_TABLE_SQL),
+    "latest_points": (stores.latest_history_points, stores.LATEST_POINTS_SQL),
+    "publish_counts": (sj.publish_counts, sj.PUBLISH_COUNTS_SQL),
 }
 
 _CONNECTIONS = {}
