@@ -58,25 +58,76 @@ def product_weights(incidence: DataFrame) -> DataFrame:
     )
 
 
+def _hot_keys(counts: DataFrame, key: str, rows: int, parts: int, salts: int) -> DataFrame:
+    """``key, salt`` for every key holding more rows than an average partition, one row
+    per salt value. Such keys number fewer than ``parts``, so the table is small."""
+    hot = counts.where(F.col("n") > max(1, rows // parts)).select(key)
+    return hot.select(key, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+
+
+def _salted(df: DataFrame, key: str, spread_by: str, hot: DataFrame, salts: int) -> DataFrame:
+    """Rows of hot keys spread over ``salts`` sub-keys by ``spread_by``; other keys use 0."""
+    is_hot = df.join(F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True))), key, "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(F.lit(0))
+    return is_hot.select(*df.columns, salt.alias("salt"))
+
+
+def _replicated(vec: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """A per-key vector with each hot key repeated once per salt value, others at salt 0."""
+    with_salts = vec.join(F.broadcast(hot), key, "left")
+    return with_salts.select(*vec.columns, F.coalesce(F.col("salt"), F.lit(0)).alias("salt"))
+
+
 class _CoviewOperator:
-    """Applies A = I - d * D^(-1/2) w D^(-1/2) to a column of a product table."""
+    """Applies A = I - d * D^(-1/2) w D^(-1/2) to a column of a product table.
 
-    def __init__(self, by_product: DataFrame, by_session: DataFrame, damping: float):
-        self.by_product = by_product
-        self.by_session = by_session
+    The incidence is kept twice, hash-partitioned by (product, salt) and by
+    (session, salt). A product or session with more rows than an average
+    partition is hot: its rows are spread over several salts and the vector
+    entry it joins with is repeated once per salt, so no task takes a hot
+    product's or a crawler session's rows alone.
+    """
+
+    def __init__(self, incidence: DataFrame, parts: int, damping: float):
+        rows = incidence.count()
+        salts = max(2, parts)
+        per_product = incidence.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+        per_session = incidence.groupBy("user_session").agg(F.count(F.lit(1)).alias("n"))
+        self.hot_products = _hot_keys(per_product, "product_id", rows, parts, salts).persist()
+        self.hot_sessions = _hot_keys(per_session, "user_session", rows, parts, salts).persist()
+        self.by_product = (
+            _salted(incidence, "product_id", "user_session", self.hot_products, salts)
+            .repartition(parts, "product_id", "salt")
+            .persist()
+        )
+        self.by_session = (
+            _salted(incidence, "user_session", "product_id", self.hot_sessions, salts)
+            .repartition(parts, "user_session", "salt")
+            .persist()
+        )
         self.damping = damping
 
     def apply(self, vec: DataFrame, col: str, out: str) -> DataFrame:
         u = vec.select("product_id", (F.col(col) / F.sqrt("weight")).alias("u"))
-        per_session = self.by_product.join(u, "product_id").groupBy("user_session").agg(F.sum("u").alias("us"))
-        inflow = self.by_session.join(per_session, "user_session").groupBy("product_id").agg(
-            F.sum("us").alias("inflow")
+        per_session = (
+            self.by_product.join(_replicated(u, "product_id", self.hot_products), ["product_id", "salt"])
+            .groupBy("user_session")
+            .agg(F.sum("u").alias("us"))
+        )
+        inflow = (
+            self.by_session.join(_replicated(per_session, "user_session", self.hot_sessions), ["user_session", "salt"])
+            .groupBy("product_id")
+            .agg(F.sum("us").alias("inflow"))
         )
         joined = vec.join(inflow, "product_id", "left")
         own = F.col("sessions") * F.col(col) / F.sqrt("weight")
         spread = (F.coalesce(F.col("inflow"), F.lit(0.0)) - own) / F.sqrt("weight")
         return joined.select(*vec.columns, (F.col(col) - self.damping * spread).alias(out))
 
+    def release(self) -> None:
+        for df in (self.by_product, self.by_session, self.hot_products, self.hot_sessions):
+            df.unpersist()
+
 
 def coview_rank(
     spark: SparkSession,
@@ -92,8 +143,9 @@ def coview_rank(
     Conjugate gradients in the Chronopoulos-Gear form: one multiplication by
     the co-view matrix and one fused reduction (two dot products) per step.
     Stops when the residual norm falls below ``tolerance`` times the norm of
-    the right-hand side. The incidence is hash-partitioned twice, by session
-    and by product, so the joins of every step are co-partitioned. A step
+    the right-hand side. The incidence is hash-partitioned twice, by salted
+    session and salted product keys, so the joins of every step need no
+    shuffle of the incidence and hot keys are spread out. A step
     reads its input vector twice (for the multiplication and for the update),
     so the solver state is checkpointed to the shared checkpoint folder after
     every step: plans stay one step deep instead of doubling, and a lost
@@ -112,9 +164,7 @@ def coview_rank(
     dangling = nodes.where(F.col("weight") == 0).select("product_id", F.lit(c).alias("rank"))
     if n_dangling == n:
         return dangling
-    by_product = incidence.repartition(n_parts, "product_id").persist()
-    by_session = incidence.repartition(n_parts, "user_session").persist()
-    op = _CoviewOperator(by_product, by_session, damping)
+    op = _CoviewOperator(incidence, n_parts, damping)
 
     def dots(df: DataFrame):
         return df.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("w") * F.col("r"))).first()
@@ -168,6 +218,5 @@ def coview_rank(
     # The exact solution sums to 1; dividing by the sum removes rounding drift.
     total = ranks.agg(F.sum("rank")).first()[0]
     result = ranks.select("product_id", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
-    by_product.unpersist()
-    by_session.unpersist()
+    op.release()
     return result

@@ -49,8 +49,8 @@ def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def validated_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields and ``problem`` (null for a valid line)."""
-    return split_lines(lines).withColumn("problem", line_problem())
+    """Data lines with their fields, the raw line and ``problem`` (null when valid)."""
+    return split_lines(lines, keep_line=True).withColumn("problem", line_problem())
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
@@ -59,9 +59,10 @@ def valid_rows(checked: DataFrame) -> DataFrame:
     return rows.withColumn("event_ts", ts).withColumn("event_date", utc_date(ts))
 
 
-def invalid_rows(checked: DataFrame, lines: DataFrame) -> DataFrame:
-    bad = checked.where(F.col("problem").isNotNull()).select("file_name", "line_no", F.col("problem").alias("reason"))
-    return bad.join(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"], "left")
+def invalid_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("problem").isNotNull()).select(
+        "file_name", "line_no", F.col("problem").alias("reason"), "line"
+    )
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, table_root: str) -> str | None:
@@ -78,7 +79,7 @@ def load_new_files(spark: SparkSession, lines: DataFrame, table_root: str) -> st
         valid_rows(checked).write.mode("overwrite").partitionBy("event_date").parquet(
             f"{table_root}/events/load={load}"
         )
-        invalid_rows(checked, new_lines).write.mode("overwrite").parquet(f"{table_root}/quarantine/load={load}")
+        invalid_rows(checked).write.mode("overwrite").parquet(f"{table_root}/quarantine/load={load}")
     finally:
         checked.unpersist()
     files.write.mode("overwrite").parquet(f"{table_root}/ledger/load={load}")

@@ -38,13 +38,15 @@ def read_event_csv(spark: SparkSession, path: str | list[str], recursive: bool =
     )
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of a line table with their fields: ``file_name, line_no, fields``.
+def split_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """Data lines of a line table with their fields: ``file_name, line_no, fields``
+    (and the raw ``line`` with ``keep_line``).
 
     Line 1 of each file (the header) and blank lines give no row.
     """
+    extra = ["line"] if keep_line else []
     return lines.where((F.col("line_no") > 1) & ~is_blank_line("line")).select(
-        "file_name", "line_no", split_csv_line("line").alias("fields")
+        "file_name", "line_no", split_csv_line("line").alias("fields"), *extra
     )
 
 
