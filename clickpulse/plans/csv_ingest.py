@@ -76,13 +76,13 @@ def load_new_files(spark: SparkSession, lines: DataFrame, table_root: str) -> st
     # The split lines feed two writes; keeping them spares a second parse.
     checked = validated_lines(new_lines).persist()
     try:
-        valid_rows(checked).write.mode("overwrite").partitionBy("event_date").parquet(
+        valid_rows(checked).write.mode("errorifexists").partitionBy("event_date").parquet(
             f"{table_root}/events/load={load}"
         )
-        invalid_rows(checked).write.mode("overwrite").parquet(f"{table_root}/quarantine/load={load}")
+        invalid_rows(checked).write.mode("errorifexists").parquet(f"{table_root}/quarantine/load={load}")
     finally:
         checked.unpersist()
-    files.write.mode("overwrite").parquet(f"{table_root}/ledger/load={load}")
+    files.write.mode("errorifexists").parquet(f"{table_root}/ledger/load={load}")
     return load
 
 

@@ -366,8 +366,9 @@ DEDUPE_EVENT_LOG_SQL = f"SELECT {_NINE}, count(*) AS occurrences FROM shop_event
 
 
 def write_deduplicated_log(events: DataFrame, table_dir: str) -> None:
-    """Store the distinct rows of the log with their occurrence counts as a parquet table."""
-    quality.count_occurrences(events).write.mode("overwrite").parquet(table_dir)
+    """Store the distinct rows of the log with their occurrence counts as a new parquet
+    table at ``table_dir``, which must not exist yet."""
+    quality.count_occurrences(events).write.mode("errorifexists").parquet(table_dir)
 
 
 def dedupe_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,15 @@
-"""Exactly-once per-batch outputs and the run helpers shared by the stream jobs."""
+"""Exactly-once per-batch outputs and the run helpers shared by the stream jobs.
+
+A batch's output lives in ``<root>/batch_id=<id>/attempt=<token>/``. Every
+attempt writes a folder of its own and nothing is ever overwritten; the
+writer's ``_SUCCESS`` marker commits an attempt. A retried batch whose
+earlier attempt committed writes nothing, and readers take exactly one
+committed attempt per batch, so a half-written attempt stays invisible.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +18,23 @@ from pyspark.sql.streaming import StreamingQuery
 _DONE = "_SUCCESS"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _committed_attempts(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Batch folder name -> first committed attempt folder, for folders matching ``pattern``."""
+    fs, hpath = _fs(spark, f"{pattern}/attempt=*/{_DONE}")
+    found = fs.globStatus(hpath) or []
+    chosen: dict[str, str] = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()
+        if batch not in chosen or attempt.toString() < chosen[batch]:
+            chosen[batch] = attempt.toString()
+    return chosen
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -21,24 +42,24 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Write one micro-batch's output to its own folder, once.
+    """Write one micro-batch's output once; returns whether anything was written.
 
-    A complete folder (with ``_SUCCESS``) from an earlier attempt of the same
-    batch is kept as it is: a batch's input offsets are fixed in the checkpoint,
-    so its output is the same. Returns whether anything was written.
+    A batch's input offsets are fixed in the checkpoint, so a committed earlier
+    attempt already holds this output and is kept as it is.
     """
     folder = batch_folder(root, batch_id)
-    if _exists(df.sparkSession, f"{folder}/{_DONE}"):
+    if _committed_attempts(df.sparkSession, folder):
         return False
-    df.write.mode("overwrite").format(fmt).save(folder)
+    df.write.mode("errorifexists").format(fmt).save(f"{folder}/attempt={uuid.uuid4().hex[:16]}")
     return True
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All batch folders of an output; ``batch_id`` comes from the folder names."""
-    if not _exists(spark, root):
+    """One committed attempt per batch; ``batch_id`` comes from the folder names."""
+    attempts = sorted(_committed_attempts(spark, f"{root}/batch_id=*").values())
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*")
+    return spark.read.schema(schema).option("basePath", root).parquet(*attempts).drop("attempt")
 
 
 def run_stream(

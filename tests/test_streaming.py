@@ -3,11 +3,13 @@ batches, restarts from the checkpoint and retried batches."""
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
 from clickpulse.streaming import dedup, live_series, report_stream, store_job, windows
+from clickpulse.streaming.batches import batch_folder, read_batches, write_batch
 from tests.fixtures import golden_batches
 from tests.streams import event_messages, write_batch_file
 
@@ -130,3 +132,16 @@ def test_dedup_writes_each_value_once(spark, scratch):
     assert dedup.read_distinct_table(spark, out).count() == 2
     got = {(json.loads(r.value)["brand"], r.deliveries) for r in dedup.read_deduplicated(spark, out).collect()}
     assert got == {("a", 3), ("b", 2)}
+
+
+def test_uncommitted_attempt_is_invisible(spark, scratch):
+    root = f"{scratch}/out"
+    rows = spark.createDataFrame([(1,)], "x int")
+    # An attempt that stopped before its commit marker.
+    rows.write.parquet(f"{batch_folder(root, 0)}/attempt=broken")
+    os.remove(f"{batch_folder(root, 0)}/attempt=broken/_SUCCESS")
+    assert read_batches(spark, root, "x int").count() == 0
+    assert write_batch(rows, root, 0)
+    assert not write_batch(rows, root, 0)
+    assert [r.x for r in read_batches(spark, root, "x int").collect()] == [1]
+    assert os.path.isdir(f"{batch_folder(root, 0)}/attempt=broken")
