@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
 from clickpulse.streaming import dedup, live_series, report_stream, store_job, windows
 from clickpulse.streaming.batches import batch_folder, read_batches, write_batch
+from clickpulse.streaming.sources import copy_topic
 from tests.fixtures import golden_batches
 from tests.streams import event_messages, write_batch_file
 
@@ -145,3 +146,13 @@ def test_uncommitted_attempt_is_invisible(spark, scratch):
     assert not write_batch(rows, root, 0)
     assert [r.x for r in read_batches(spark, root, "x int").collect()] == [1]
     assert os.path.isdir(f"{batch_folder(root, 0)}/attempt=broken")
+
+
+def test_subscription_resumes_without_repeats(spark, scratch):
+    topic, out, ck = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ck"
+    write_batch_file(topic, 0, event_messages([{"event_type": "view"}] * 3, 0, T0))
+    copy_topic(read_envelope_stream(spark, topic), out, ck)
+    write_batch_file(topic, 1, event_messages([{"event_type": "cart"}] * 2, 3, T0))
+    copy_topic(read_envelope_stream(spark, topic), out, ck)
+    offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
+    assert offsets == [0, 1, 2, 3, 4]
