@@ -58,24 +58,16 @@ def product_weights(incidence: DataFrame) -> DataFrame:
     )
 
 
-def _hot_keys(counts: DataFrame, key: str, rows: int, parts: int, salts: int) -> DataFrame:
-    """``key, salt`` for every key holding more rows than an average partition, one row
-    per salt value. Such keys number fewer than ``parts``, so the table is small."""
-    hot = counts.where(F.col("n") > max(1, rows // parts)).select(key)
-    return hot.select(key, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+def _hot_flags(incidence: DataFrame, key: str, rows: int, parts: int) -> DataFrame:
+    """``key, <key>_hot`` for every key: hot when it holds more rows than an average
+    partition. Hot keys number fewer than ``parts``."""
+    counts = incidence.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(key, (F.col("n") > max(1, rows // parts)).alias(f"{key}_hot"))
 
 
-def _salted(df: DataFrame, key: str, spread_by: str, hot: DataFrame, salts: int) -> DataFrame:
-    """Rows of hot keys spread over ``salts`` sub-keys by ``spread_by``; other keys use 0."""
-    is_hot = df.join(F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True))), key, "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(F.lit(0))
-    return is_hot.select(*df.columns, salt.alias("salt"))
-
-
-def _replicated(vec: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """A per-key vector with each hot key repeated once per salt value, others at salt 0."""
-    with_salts = vec.join(F.broadcast(hot), key, "left")
-    return with_salts.select(*vec.columns, F.coalesce(F.col("salt"), F.lit(0)).alias("salt"))
+def _salts(hot: F.Column, salts: int) -> F.Column:
+    """All salt values for a hot key, salt 0 alone for the others."""
+    return F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
 
 
 class _CoviewOperator:
@@ -83,39 +75,56 @@ class _CoviewOperator:
 
     The incidence is kept twice, hash-partitioned by (product, salt) and by
     (session, salt). A product or session with more rows than an average
-    partition is hot: its rows are spread over several salts and the vector
-    entry it joins with is repeated once per salt, so no task takes a hot
-    product's or a crawler session's rows alone.
+    partition is hot: its rows are spread over several salts by a hash of the
+    other key, and the vector entry it joins with is repeated once per salt,
+    so no task takes a hot product's or a crawler session's rows alone. The
+    hot flags are fixed once, so a step adds no join for them.
     """
 
-    def __init__(self, incidence: DataFrame, parts: int, damping: float):
+    def __init__(self, incidence: DataFrame, nodes: DataFrame, parts: int, damping: float):
         rows = incidence.count()
-        salts = max(2, parts)
-        per_product = incidence.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-        per_session = incidence.groupBy("user_session").agg(F.count(F.lit(1)).alias("n"))
-        self.hot_products = _hot_keys(per_product, "product_id", rows, parts, salts).persist()
-        self.hot_sessions = _hot_keys(per_session, "user_session", rows, parts, salts).persist()
+        self.salts = max(2, parts)
+        product_hot = _hot_flags(incidence, "product_id", rows, parts)
+        session_hot = _hot_flags(incidence, "user_session", rows, parts)
+        flagged = incidence.join(product_hot, "product_id").join(session_hot, "user_session")
         self.by_product = (
-            _salted(incidence, "product_id", "user_session", self.hot_products, salts)
+            flagged.select(
+                "product_id",
+                "user_session",
+                "user_session_hot",
+                F.when(F.col("product_id_hot"), F.pmod(F.hash("user_session"), F.lit(self.salts)))
+                .otherwise(F.lit(0))
+                .alias("salt"),
+            )
             .repartition(parts, "product_id", "salt")
             .persist()
         )
         self.by_session = (
-            _salted(incidence, "user_session", "product_id", self.hot_sessions, salts)
+            flagged.select(
+                "user_session",
+                "product_id",
+                F.when(F.col("user_session_hot"), F.pmod(F.hash("product_id"), F.lit(self.salts)))
+                .otherwise(F.lit(0))
+                .alias("salt"),
+            )
             .repartition(parts, "user_session", "salt")
             .persist()
         )
+        self.nodes = nodes.join(product_hot, "product_id").withColumnRenamed("product_id_hot", "hot")
         self.damping = damping
 
     def apply(self, vec: DataFrame, col: str, out: str) -> DataFrame:
-        u = vec.select("product_id", (F.col(col) / F.sqrt("weight")).alias("u"))
+        u = vec.select("product_id", (F.col(col) / F.sqrt("weight")).alias("u"), _salts(F.col("hot"), self.salts).alias("salt"))
         per_session = (
-            self.by_product.join(_replicated(u, "product_id", self.hot_products), ["product_id", "salt"])
-            .groupBy("user_session")
+            self.by_product.join(u, ["product_id", "salt"])
+            .groupBy("user_session", "user_session_hot")
             .agg(F.sum("u").alias("us"))
         )
+        spread_sessions = per_session.select(
+            "user_session", "us", _salts(F.col("user_session_hot"), self.salts).alias("salt")
+        )
         inflow = (
-            self.by_session.join(_replicated(per_session, "user_session", self.hot_sessions), ["user_session", "salt"])
+            self.by_session.join(spread_sessions, ["user_session", "salt"])
             .groupBy("product_id")
             .agg(F.sum("us").alias("inflow"))
         )
@@ -125,8 +134,8 @@ class _CoviewOperator:
         return joined.select(*vec.columns, (F.col(col) - self.damping * spread).alias(out))
 
     def release(self) -> None:
-        for df in (self.by_product, self.by_session, self.hot_products, self.hot_sessions):
-            df.unpersist()
+        self.by_product.unpersist()
+        self.by_session.unpersist()
 
 
 def coview_rank(
@@ -164,28 +173,31 @@ def coview_rank(
     dangling = nodes.where(F.col("weight") == 0).select("product_id", F.lit(c).alias("rank"))
     if n_dangling == n:
         return dangling
-    op = _CoviewOperator(incidence, n_parts, damping)
+    op = _CoviewOperator(incidence, nodes, n_parts, damping)
 
     def dots(df: DataFrame):
         return df.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("w") * F.col("r"))).first()
 
     # Start from ranks proportional to the weights (the walk's stationary law).
-    live = nodes.where(F.col("weight") > 0).repartition(n_parts, "product_id")
+    live = op.nodes.where(F.col("weight") > 0).repartition(n_parts, "product_id")
     start = live.select(
         "product_id",
         "sessions",
         "weight",
+        "hot",
         (F.lit(c) / F.sqrt("weight")).alias("b"),
         (F.lit((1.0 - n_dangling * c) / total_weight) * F.sqrt("weight")).alias("y"),
     )
     residual = op.apply(start, "y", "ay").select(
-        "product_id", "sessions", "weight", "b", "y", (F.col("b") - F.col("ay")).alias("r")
+        "product_id", "sessions", "weight", "hot", "b", "y", (F.col("b") - F.col("ay")).alias("r")
     )
     state = op.apply(residual, "r", "w").checkpoint()
     bb = state.agg(F.sum(F.col("b") * F.col("b"))).first()[0]
     gamma, delta = dots(state)
     alpha = gamma / delta
-    state = state.select("product_id", "sessions", "weight", "b", "y", "r", F.col("r").alias("p"), F.col("w").alias("s"))
+    state = state.select(
+        "product_id", "sessions", "weight", "hot", "b", "y", "r", F.col("r").alias("p"), F.col("w").alias("s")
+    )
     for _ in range(max_iterations):
         if math.sqrt(gamma) <= tolerance * math.sqrt(bb):
             break
@@ -193,6 +205,7 @@ def coview_rank(
             "product_id",
             "sessions",
             "weight",
+            "hot",
             "b",
             (F.col("y") + alpha * F.col("p")).alias("y"),
             (F.col("r") - alpha * F.col("s")).alias("r"),
@@ -208,6 +221,7 @@ def coview_rank(
             "product_id",
             "sessions",
             "weight",
+            "hot",
             "b",
             "y",
             "r",
