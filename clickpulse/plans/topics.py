@@ -158,25 +158,36 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(parsed)
 
 
-def heavy_hitters(parsed: DataFrame, share: float = 0.01, report_share: float = 0.0075) -> DataFrame:
-    """Products drawing at least ``share`` of all views, with their view counts.
+def product_view_counts(parsed: DataFrame) -> DataFrame:
+    """``product_id, views``: views per product with a readable id."""
+    views = parsed.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
+    return views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
 
-    Views are counted per product with partial aggregation before the shuffle,
-    which also absorbs a product holding a tenth of all rows; the total is a
-    single scalar. Every product at or above ``report_share`` of the views is
-    reported, which includes all at ``share`` and none far below it; the
-    counts are exact, so any error bound holds.
+
+def heavy_hitters_from_counts(counts: DataFrame, share: float = 0.01, report_share: float = 0.0075) -> DataFrame:
+    """Products drawing at least ``share`` of all views, from per-product counts.
+
+    The total is a single scalar. Every product at or above ``report_share``
+    of the views is reported, which includes all at ``share`` and none far
+    below it; the counts are exact, so any stated error bound holds.
     """
     assert report_share <= share
-    views = parsed.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
-    counts = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
     total = counts.agg(F.sum("views")).first()[0] or 0
     return counts.where(F.col("views") >= F.lit(report_share * total)).select(
         "product_id", F.col("views").cast("double").alias("views_estimate")
     )
 
 
-def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products of the event topic with at least one percent of all views."""
+def heavy_hitters(parsed: DataFrame, share: float = 0.01, report_share: float = 0.0075) -> DataFrame:
+    """Products drawing at least ``share`` of all views, with their view counts.
+
+    Views are counted per product with partial aggregation before the shuffle,
+    which also absorbs a product holding a tenth of all rows.
+    """
+    return heavy_hitters_from_counts(product_view_counts(parsed), share, report_share)
+
+
+def heavy_hitter_products_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products of the stored event topic with at least one percent of all views."""
     parsed = messages.parse_event_messages(event_messages(spark, tables_dir), keep=())
     return heavy_hitters(parsed)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.plans.topics import heavy_hitters_from_counts, product_view_counts
 from clickpulse.session import new_work_dir
 from clickpulse.sources.tables import read_table
 from clickpulse.streaming import dedup, ingest, live_series as series, report_stream, store_job, windows
@@ -96,6 +97,14 @@ def live_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.read_live_series(spark, f"{root}/points")
 
 
+def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products drawing at least one percent of the stream's views: per-batch view
+    counts per product, summed when read, then the share threshold."""
+    partials = _partials(spark, tables_dir, "heavy-hitters", product_view_counts)
+    counts = partials.groupBy("product_id").agg(F.sum("views").alias("views"))
+    return heavy_hitters_from_counts(counts)
+
+
 def _run_store(spark: SparkSession, tables_dir: str) -> str:
     root = new_work_dir(spark, "store-stream")
     t = _topic(tables_dir, EVENTS)

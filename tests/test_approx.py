@@ -5,7 +5,7 @@ import math
 import duckdb
 
 from clickpulse.plans import event_reports as er
-from clickpulse.plans import topics
+from clickpulse.streaming import jobs as sj
 from tests.conftest import tables
 
 
@@ -60,7 +60,7 @@ def test_heavy_hitters_meet_the_bounds(spark):
         ).fetchall()
     )
     total = sum(views.values())
-    got = {r.product_id: r.views_estimate for r in topics.heavy_hitter_products(spark, folder).collect()}
+    got = {r.product_id: r.views_estimate for r in sj.heavy_hitter_products(spark, folder).collect()}
     assert {p for p, n in views.items() if n >= 0.01 * total} <= set(got)
     assert all(views[p] >= 0.005 * total for p in got)
     assert all(abs(got[p] - views[p]) <= 0.001 * total for p in got)
