@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.session import ensure_rdd_checkpoint_dir
+
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Adds a 1-based position in ``order``, which must be a total order.
@@ -12,11 +14,14 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     The rows are range-partitioned and sorted by ``order``; each row's position
     is its index within its partition plus the sizes of all earlier partitions.
     Only the partition sizes (one row per partition) meet in a single task.
+    The tagged rows are checkpointed once, so the sizes and the rows come from
+    the same partitioning even if a partition has to be recomputed.
     """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    )
+    ).checkpoint()
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")

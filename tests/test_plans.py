@@ -35,9 +35,11 @@ def test_brand_report_reads_the_log_once_and_prunes_columns(spark):
 
 
 def test_ranking_positions_do_not_use_a_single_partition_window(spark):
-    plan = _plan(er.views_per_brand(spark, tables("sf0.001")))
-    assert "rangepartitioning" in plan.lower()
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    ranked = er.views_per_brand(spark, tables("sf0.001"))
+    rows_side = _plan(ranked).split("BroadcastExchange")[0]
+    assert "SinglePartition" not in rows_side
+    positions = sorted(r.position for r in ranked.collect())
+    assert positions == list(range(1, len(positions) + 1))
 
 
 def test_filters_reach_the_scan(spark):
