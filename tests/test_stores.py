@@ -4,11 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from clickpulse.operators.reports import count_per_brand, merge_brand_report
 from clickpulse.plans.brand_report import run_brand_report_job
 from clickpulse.plans.stores import upsert_report_column
-from clickpulse.schema import CELL_SCHEMA
+from clickpulse.schema import CELL_SCHEMA, METRIC_OF_TYPE, REPORT_TYPES
 from clickpulse.sources import cell_store
 from clickpulse.sources.cells import decode_history_cells
+from tests.fixtures import golden_events
 
 
 def test_upsert_keeps_other_columns_and_is_repeatable(spark, scratch):
@@ -67,3 +69,12 @@ def test_batch_job_over_csv_files(spark, scratch):
     report = run_brand_report_job(spark, csv_dir, f"{scratch}/report", show=False)
     assert {tuple(r) for r in report.collect()} == {("acme, inc", 1, None, None), ("acme", 1, None, None), ("zeta", None, 1, None)}
     assert cell_store.read_cells(spark, f"{scratch}/report").schema == CELL_SCHEMA
+
+
+def test_three_column_upserts_equal_the_merged_report(spark, scratch):
+    events = golden_events(spark)
+    root = f"{scratch}/report"
+    for t in REPORT_TYPES:
+        counts = count_per_brand(events, t, METRIC_OF_TYPE[t]).where(F.col("brand").isNotNull())
+        report = upsert_report_column(spark, root, counts, METRIC_OF_TYPE[t])
+    assert {tuple(r) for r in report.collect()} == {tuple(r) for r in merge_brand_report(events).collect()}
