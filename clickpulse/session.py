@@ -9,12 +9,14 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC as session zone (event times are UTC),
-# adaptive execution to size shuffles and split skewed partitions at run time.
+# adaptive execution to size shuffles and split skewed partitions at run time,
+# and removal of a run's own lineage checkpoints once nothing refers to them.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
