@@ -81,8 +81,7 @@ class _CoviewOperator:
     hot flags are fixed once, so a step adds no join for them.
     """
 
-    def __init__(self, incidence: DataFrame, nodes: DataFrame, parts: int, damping: float):
-        rows = incidence.count()
+    def __init__(self, incidence: DataFrame, rows: int, nodes: DataFrame, parts: int, damping: float):
         self.salts = max(2, parts)
         product_hot = _hot_flags(incidence, "product_id", rows, parts)
         session_hot = _hot_flags(incidence, "user_session", rows, parts)
@@ -138,6 +137,17 @@ class _CoviewOperator:
         self.by_session.unpersist()
 
 
+ROWS_PER_PARTITION = 2_000_000
+
+
+def _partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for the incidence: about ``ROWS_PER_PARTITION`` rows each, at least
+    the default parallelism, at most ``spark.sql.shuffle.partitions``."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
+    return max(1, min(most, wanted))
+
+
 def coview_rank(
     spark: SparkSession,
     events: DataFrame,
@@ -151,6 +161,7 @@ def coview_rank(
 
     Conjugate gradients in the Chronopoulos-Gear form: one multiplication by
     the co-view matrix and one fused reduction (two dot products) per step.
+    ``partitions`` defaults to about two million incidence rows per partition.
     Stops when the residual norm falls below ``tolerance`` times the norm of
     the right-hand side. The incidence is hash-partitioned twice, by salted
     session and salted product keys, so the joins of every step need no
@@ -161,8 +172,9 @@ def coview_rank(
     executor costs one step at most.
     """
     ensure_rdd_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     incidence = session_incidence(events).checkpoint()
+    rows = incidence.count()
+    n_parts = partitions or _partitions_for(spark, rows)
     nodes = product_weights(incidence).checkpoint()
     n, n_dangling, total_weight = nodes.agg(
         F.count(F.lit(1)), F.count(F.when(F.col("weight") == 0, 1)), F.sum("weight")
@@ -173,7 +185,7 @@ def coview_rank(
     dangling = nodes.where(F.col("weight") == 0).select("product_id", F.lit(c).alias("rank"))
     if n_dangling == n:
         return dangling
-    op = _CoviewOperator(incidence, nodes, n_parts, damping)
+    op = _CoviewOperator(incidence, rows, nodes, n_parts, damping)
 
     def dots(df: DataFrame):
         return df.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("w") * F.col("r"))).first()
