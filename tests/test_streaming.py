@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
-from clickpulse.streaming import dedup, live_series, report_stream, store_job, windows
+from clickpulse.streaming import dedup, ingest, live_series, report_stream, store_job, windows
 from clickpulse.streaming.batches import batch_folder, read_batches, write_batch
 from clickpulse.streaming.sources import copy_topic
 from tests.fixtures import golden_batches
@@ -156,3 +156,18 @@ def test_subscription_resumes_without_repeats(spark, scratch):
     copy_topic(read_envelope_stream(spark, topic), out, ck)
     offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
     assert offsets == [0, 1, 2, 3, 4]
+
+
+def test_message_ingest_exactly_once_across_runs(spark, scratch):
+    topic, table = f"{scratch}/topic", f"{scratch}/table"
+    first = event_messages([{"event_type": "view", "product_id": "7", "event_time": "2023-10-01 00:00:00 UTC"}] * 2, 0, T0)
+    # A made-up malformed message next to the good ones.
+    first.append({"partition": 0, "offset": 2, "timestamp": T0, "key": None, "value": "{bad"})
+    write_batch_file(topic, 0, first)
+    ingest.run_message_ingest(spark, topic, table)
+    ingest.run_message_ingest(spark, topic, table)
+    write_batch_file(topic, 1, event_messages([{"event_type": "cart", "price": "1,299.00"}], 3, T0))
+    ingest.run_message_ingest(spark, topic, table)
+    rows = sorted((r.offset, r.event_type, r.product_id, r.price) for r in ingest.read_event_table(spark, table).collect())
+    assert rows == [(0, "view", 7, None), (1, "view", 7, None), (3, "cart", None, None)]
+    assert [(r.offset, r.reason) for r in ingest.read_quarantine(spark, table).collect()] == [(2, "malformed")]
