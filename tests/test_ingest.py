@@ -1,6 +1,7 @@
 """Loading export lines: validation, quarantine, new files only, invisible partial loads."""
 
 from clickpulse.plans import csv_ingest
+from clickpulse.sources.csv_files import audit_files
 
 HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 
@@ -52,3 +53,25 @@ def test_uncommitted_load_is_invisible(spark, scratch):
     assert csv_ingest.read_loaded_events(spark, scratch).count() == 0
     csv_ingest.load_new_files(spark, lines, scratch)
     assert csv_ingest.read_loaded_events(spark, scratch).count() == 1
+
+
+def test_file_audit(spark):
+    # Made-up export files: a renamed header, blank lines, a CR line end, a quoted
+    # brand with a comma, a price with a thousands separator and an id of 'x'.
+    lines = _lines(
+        spark,
+        {
+            "a.csv": [
+                HEADER,
+                '2023-10-01 00:00:00 UTC,view,1,2,a.b,"acme, inc",1.5,3,s',
+                "2023-10-01 00:00:00 UTC,view,1,2,a.b,acme,1,299.00,3,s",
+                "\r",
+                "",
+                "2023-10-01 00:00:00 UTC,view,x,2,a.b,acme,1.5,3,s\r",
+            ],
+            "b.csv": ["time,type,product,category,code,maker,amount,user,session", "1,2,3"],
+            "c.csv": [HEADER],
+        },
+    )
+    got = {tuple(r) for r in audit_files(lines).collect()}
+    assert got == {("a.csv", True, 3, 2), ("b.csv", False, 1, 1), ("c.csv", True, 0, 0)}

@@ -171,3 +171,19 @@ def test_message_ingest_exactly_once_across_runs(spark, scratch):
     rows = sorted((r.offset, r.event_type, r.product_id, r.price) for r in ingest.read_event_table(spark, table).collect())
     assert rows == [(0, "view", 7, None), (1, "view", 7, None), (3, "cart", None, None)]
     assert [(r.offset, r.reason) for r in ingest.read_quarantine(spark, table).collect()] == [(2, "malformed")]
+
+
+def test_bursts_split_at_thirty_idle_minutes(spark):
+    times = ["00:00:00", "00:29:59", "00:59:58", "01:29:58", "02:10:00"]
+    rows = [("s", f"2023-10-01 {t}", "purchase" if t == "01:29:58" else "view") for t in times]
+    rows += [("", "2023-10-01 00:00:00", "view"), (None, "2023-10-01 00:00:00", "view")]
+    events = spark.createDataFrame(rows, "user_session string, t string, event_type string").select(
+        "user_session", "event_type", F.to_timestamp("t").alias("event_ts")
+    )
+    got = [
+        (r.burst_start.strftime("%H:%M:%S"), r.burst_end.strftime("%H:%M:%S"), r.events, r.purchases)
+        for r in windows.bursts(windows.burst_partials(events)).orderBy("burst_start").collect()
+    ]
+    # 00:29:59 -> 00:59:58 is 29:59 apart (same burst); 00:59:58 -> 01:29:58 is exactly
+    # 30 minutes (a new burst); 01:29:58 -> 02:10:00 is over 30 minutes.
+    assert got == [("00:00:00", "01:29:58", 3, 0), ("01:29:58", "01:59:58", 1, 1), ("02:10:00", "02:40:00", 1, 0)]
