@@ -38,6 +38,22 @@ def read_event_csv(spark: SparkSession, path: str | list[str], recursive: bool =
     )
 
 
+def read_event_csv_text(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
+    """CSV export files as nine text columns bound by position, as the topic replayer
+    sends them: header line skipped, empty or missing fields as ``''``, spaces kept."""
+    text_schema = ", ".join(f"{name} string" for name in EVENT_FIELDS)
+    rows = (
+        spark.read.option("header", True)
+        .option("enforceSchema", True)
+        .option("recursiveFileLookup", recursive)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(text_schema)
+        .csv(path)
+    )
+    return rows.na.fill("")
+
+
 def split_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Data lines of a line table with their fields: ``file_name, line_no, fields``
     (and the raw ``line`` with ``keep_line``).

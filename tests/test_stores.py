@@ -10,6 +10,7 @@ from clickpulse.plans.stores import upsert_report_column
 from clickpulse.schema import CELL_SCHEMA, METRIC_OF_TYPE, REPORT_TYPES
 from clickpulse.sources import cell_store
 from clickpulse.sources.cells import decode_history_cells
+from clickpulse.sources.csv_files import read_event_csv_text
 from tests.fixtures import golden_events
 
 
@@ -78,3 +79,17 @@ def test_three_column_upserts_equal_the_merged_report(spark, scratch):
         counts = count_per_brand(events, t, METRIC_OF_TYPE[t]).where(F.col("brand").isNotNull())
         report = upsert_report_column(spark, root, counts, METRIC_OF_TYPE[t])
     assert {tuple(r) for r in report.collect()} == {tuple(r) for r in merge_brand_report(events).collect()}
+
+
+def test_csv_files_as_text(spark, scratch):
+    os.makedirs(f"{scratch}/csv")
+    # Made-up export file: a quoted brand, a short row, spaces kept.
+    with open(f"{scratch}/csv/a.csv", "w") as f:
+        f.write("time,type,product,category,code,maker,amount,user,session\n")
+        f.write('2023-10-01 00:00:00 UTC, view,1,2,,"acme, inc",1.5,3,s\n')
+        f.write("2023-10-01 00:00:01 UTC,cart,x\n")
+    rows = [tuple(r) for r in read_event_csv_text(spark, f"{scratch}/csv").collect()]
+    assert rows == [
+        ("2023-10-01 00:00:00 UTC", " view", "1", "2", "", "acme, inc", "1.5", "3", "s"),
+        ("2023-10-01 00:00:01 UTC", "cart", "x", "", "", "", "", "", ""),
+    ]
