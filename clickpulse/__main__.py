@@ -9,6 +9,9 @@ Jobs:
   event topic; per micro-batch publishes the counts, stores the history and
   prints category views. SINK holds history, counts topic, rejects and the
   checkpoint.
+* ``replay INPUT TOPIC``: publishes every data line of the CSV export files at
+  INPUT as one keyless JSON message on the event topic (``--kafka SERVERS``
+  for a Kafka topic named TOPIC, else a folder of parquet envelope files).
 * ``ingest-csv LINES TABLE``: loads the CSV export line table (parquet) at
   LINES into the typed event table at TABLE, new files only.
 * ``ingest-messages SOURCE TABLE``: streams the event topic into the typed
@@ -34,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     batch = sub.add_parser("brand-report", help="CSV export files to the stored brand report")
     batch.add_argument("input")
     batch.add_argument("store")
+    replay = sub.add_parser("replay", help="CSV export files to the event topic")
+    replay.add_argument("input")
+    replay.add_argument("topic")
+    replay.add_argument("--kafka", metavar="SERVERS", help="publish to the Kafka topic TOPIC on these brokers")
     ingest = sub.add_parser("ingest-csv", help="load new CSV export files into the event table")
     ingest.add_argument("lines")
     ingest.add_argument("table")
@@ -59,6 +66,12 @@ def main(argv: list[str] | None = None) -> None:
 
         run_brand_report_job(spark, args.input, args.store)
         return
+    if args.job == "replay":
+        from clickpulse.plans.exports import replay_files_to_topic
+
+        kafka = {"transport": "kafka", "kafka_servers": args.kafka} if args.kafka else {}
+        replay_files_to_topic(spark, args.input, args.topic, **kafka)
+        return
     if args.job == "ingest-csv":
         from clickpulse.plans.csv_ingest import load_new_files
 

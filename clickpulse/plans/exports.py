@@ -170,3 +170,12 @@ SELECT CAST(NULL AS VARCHAR) AS key,
        CAST(json_object({", ".join(f"'{n}', coalesce(CAST({n} AS VARCHAR), '')" for n in EVENT_FIELDS)}) AS VARCHAR) AS value
 FROM shop_events
 """
+
+
+def replay_files_to_topic(
+    spark: SparkSession, csv_path: str | list[str], topic: str, *, transport: str = "parquet", kafka_servers: str | None = None
+) -> None:
+    """Backfill the event topic from CSV export files: each data line becomes one
+    keyless JSON message with every field as a string, sent in bulk."""
+    text = csv_files.read_event_csv_text(spark, csv_path)
+    publish_events(text.select(codecs.encode_event_json().alias("value")), topic, transport=transport, kafka_servers=kafka_servers)

@@ -1,16 +1,20 @@
-"""The cell store: reset, writes, column upserts and the history store."""
+"""The cell store: reset, writes, column upserts and the history store; CSV export
+files read as events, as text and replayed to the topic."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from clickpulse.operators.reports import count_per_brand, merge_brand_report
 from clickpulse.plans.brand_report import run_brand_report_job
+from clickpulse.plans.exports import replay_files_to_topic
 from clickpulse.plans.stores import upsert_report_column
 from clickpulse.schema import CELL_SCHEMA, METRIC_OF_TYPE, REPORT_TYPES
 from clickpulse.sources import cell_store
 from clickpulse.sources.cells import decode_history_cells
 from clickpulse.sources.csv_files import read_event_csv_text
+from clickpulse.sources.messages import parse_event_messages
 from tests.fixtures import golden_events
 
 
@@ -93,3 +97,17 @@ def test_csv_files_as_text(spark, scratch):
         ("2023-10-01 00:00:00 UTC", " view", "1", "2", "", "acme, inc", "1.5", "3", "s"),
         ("2023-10-01 00:00:01 UTC", "cart", "x", "", "", "", "", "", ""),
     ]
+
+
+def test_replay_files_to_topic(spark, scratch):
+    os.makedirs(f"{scratch}/csv")
+    # Made-up export file with an empty category and a quoted brand.
+    with open(f"{scratch}/csv/a.csv", "w") as f:
+        f.write("event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n")
+        f.write('2023-10-01 00:00:00 UTC,view,1,1515915625471820789,,"acme, inc",1.5,3,s\n')
+    replay_files_to_topic(spark, f"{scratch}/csv", f"{scratch}/topic")
+    messages = spark.read.parquet(f"{scratch}/topic")
+    value = json.loads(messages.first().value)
+    assert value["category_code"] == "" and value["brand"] == "acme, inc" and messages.first().key is None
+    typed = parse_event_messages(messages).first()
+    assert typed.category_id == 1515915625471820789 and typed.price == 1.5
