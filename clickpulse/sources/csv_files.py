@@ -8,6 +8,8 @@ line 1 of every file whatever it says.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,11 +106,8 @@ def line_problem() -> F.Column:
     non-empty event type, ids empty or 64-bit integers and price empty or a number.
     """
     f = F.col("fields")
-    bad_id = None
-    for i, name in enumerate(EVENT_FIELDS):
-        if name in ID_FIELDS:
-            cond = (F.get(f, i) != "") & to_long_exact(F.get(f, i)).isNull()
-            bad_id = cond if bad_id is None else bad_id | cond
+    ids = [F.get(f, EVENT_FIELDS.index(name)) for name in ID_FIELDS]
+    bad_id = functools.reduce(lambda a, b: a | b, [(t != "") & to_long_exact(t).isNull() for t in ids])
     price = F.get(f, EVENT_FIELDS.index("price"))
     return (
         F.when(F.size(f) != len(EVENT_FIELDS), F.lit("field_count"))
