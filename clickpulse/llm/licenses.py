@@ -58,6 +58,10 @@ TEMPLATES = {
 }
 
 
+# Words too common to tell a notice from other text.
+COMMON = frozenset("a an and as at by for from in is it language of on or program public source subject the this to under use with you".split())
+
+
 def _template_bigrams(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
@@ -67,13 +71,13 @@ def _telling_words(templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> list
     """Words of which every sufficiently similar passage has at least one.
 
     Such a passage lacks only so many of its template's bigrams. So of each template,
-    long words first, as many are taken as touch more bigrams than that.
+    rare and long words first, as many are taken as touch more bigrams than that.
     """
     chosen = set()
     for text in (t for texts in templates.values() for t in texts):
         bigrams = _template_bigrams(text)
         may_lack = len(bigrams) - math.ceil(len(bigrams) * least / (2 - least) - 1e-9)
-        words = sorted({w for b in bigrams for w in b.split()}, key=lambda w: (w not in chosen, -len(w), w))
+        words = sorted({w for b in bigrams for w in b.split()}, key=lambda w: (w not in chosen, w in COMMON, -len(w), w))
         while sum(not chosen.isdisjoint(b.split()) for b in bigrams) <= may_lack:
             chosen.add(next(w for w in words if w not in chosen))
     return sorted(chosen)
@@ -87,18 +91,20 @@ def _once(value: Column) -> Column:
 def best_licence(bigrams: Column, templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> Column:
     """``struct<similarity, licence>`` of the most similar template; ties go to the later name.
 
-    Null if no template's size allows a similarity of ``least``. With ``a`` and ``b`` bigrams, the coefficient is at most ``2 * min(a, b) / (a + b)``, so
-    only templates of a similar size are compared.
+    With ``a`` and ``b`` bigrams, the coefficient is at most ``2 * min(a, b) / (a + b)``, so
+    only templates of a similar size are compared. Null if there is none.
     """
-    n, scores = F.size(bigrams), []
-    for name, texts in templates.items():
-        for text in texts:
-            own = _template_bigrams(text)
-            low, high = math.ceil(len(own) * least / (2 - least) - 1e-9), math.floor(len(own) * (2 - least) / least + 1e-9)
-            common = F.size(F.array_intersect(bigrams, F.array(*map(F.lit, own))))
-            similarity = 2.0 * common / (n + len(own))
-            scores.append(F.when(n.between(low, high), F.struct(similarity.alias("similarity"), F.lit(name).alias("licence"))))
-    return F.greatest(*scores)
+    known = F.array(
+        *(
+            F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, _template_bigrams(text))).alias("own"))
+            for name, texts in templates.items()
+            for text in texts
+        )
+    )
+    n = F.size(bigrams)
+    near = F.filter(known, lambda t: 2.0 * F.least(n, F.size(t["own"])) >= least * (n + F.size(t["own"])) - 1e-9)
+    similarity = lambda t: 2.0 * F.size(F.array_intersect(bigrams, t["own"])) / (n + F.size(t["own"]))
+    return F.array_max(F.transform(near, lambda t: F.struct(similarity(t).alias("similarity"), t["licence"].alias("licence"))))
 
 
 def licence_notices(docs: DataFrame, templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> DataFrame:
