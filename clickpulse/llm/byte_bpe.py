@@ -120,7 +120,8 @@ def decode(ids: Column, ranks) -> Column:
 
     def joined(rows: pa.Array) -> pa.Array:
         codec = _codec(ranks.value)
-        return pa.array([None if x is None else codec.decode(x) for x in rows.to_pylist()], pa.binary())
+        # Row by row: a whole batch as Python numbers would take many times its size.
+        return pa.array((codec.decode(x.as_py()) if x.is_valid else None for x in rows), pa.binary())
 
     return F.arrow_udf(joined, "binary")(ids)
 
