@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickpulse.llm.fitting import fit_in_task
 from clickpulse.llm.text_bytes import LETTERS, LOWER, gram_cells, runs
 from clickpulse.sources.tables import read_table
 
@@ -122,7 +123,7 @@ def learn(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Lang
     """Fits a model on a bounded sample of documents ``(doc_id, text, lang)``.
 
     Rows without language or text don't count. The sample is chosen by a hash of
-    ``doc_id``; only its ids, then its texts, are gathered.
+    ``doc_id``.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").where(F.length("text") <= TRAINING_CHARS)
     languages = sorted(r.lang for r in known.select("lang").distinct().collect())
@@ -132,8 +133,8 @@ def learn(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Lang
     each = max(1, training_documents // len(languages))
     chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= each)
     # At most training_documents ids, so the broadcast is bounded.
-    rows = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("doc_id", "text", "lang").collect()
-    return fit(languages, [(r.text, r.lang) for r in sorted(rows, key=lambda r: (r.doc_id, r.lang, r.text))])
+    sample = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("text", "lang")
+    return fit_in_task(sample, lambda rows: fit(languages, sorted((r["text"], r["lang"]) for r in rows)))
 
 
 def identify(text: Column, model) -> Column:

@@ -101,7 +101,7 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     passes = None
     for _ in range(PASSES):
         fitting = rows.join(room, "source_no").where("size <= room").drop("room")
-        last = _last_taken(fitting, room)
+        last = _last_taken(fitting, room).checkpoint()
         took = fitting.join(last, "source_no").where("at <= last").groupBy("source_no").agg(F.sum("size").alias("took"))
         step = room.join(last, "source_no").select("source_no", F.struct("room", "last").alias("pass"))
         room = room.join(took, "source_no", "left").select("source_no", (F.col("room") - F.coalesce("took", F.lit(0))).alias("room"))
@@ -110,7 +110,7 @@ def plan_mix(docs: DataFrame) -> DataFrame:
         rows = rows.join(step, "source_no", "left").where(
             ~F.coalesce((F.col("size") <= F.col("pass.room")) & (F.col("at") <= F.col("pass.last")), F.lit(False))
         )
-        rows = rows.select("source_no", "size", "at")
+        rows = rows.select("source_no", "size", "at").checkpoint()
     passes = passes.groupBy("source_no").agg(F.collect_list("pass").alias("passes"))
     return sources.join(passes, "source_no", "left").drop("source_no").checkpoint()
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.llm.fitting import fit_in_task
 from clickpulse.llm.text_bytes import LETTERS, LOWER, gram_cells, runs, word_hashes, word_starts
 from clickpulse.sources.tables import read_table
 
@@ -313,9 +314,12 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = chosen.unionByName(usable.where("toxic = 0").orderBy(*order).limit(TRAINING_CLEAN))
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").where(F.length("text") <= TRAINING_CHARS)
     # The labels are at most as many as the two bounds, so the broadcast is bounded.
-    rows = texts.join(F.broadcast(chosen), "doc_id").collect()
-    unique = {r.text: r for r in sorted(rows, key=lambda r: r.doc_id)}  # a copied text counts once
-    return fit(list(unique), np.array([r.toxic == 1 for r in unique.values()], bool))
+    return fit_in_task(texts.join(F.broadcast(chosen), "doc_id"), _fit_rows)
+
+
+def _fit_rows(rows: list[dict]) -> ToxicityModel:
+    unique = {r["text"]: r["toxic"] == 1 for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))}  # a copied text counts once
+    return fit(list(unique), np.array(list(unique.values()), bool))
 
 
 def toxicity(text: Column, model) -> Column:
