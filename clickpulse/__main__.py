@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         ("stream-job", "per-batch counts, counts topic and history"),
         ("ingest-messages", "event topic into the typed event table"),
         ("report-stream", "keep the brand report current from the topic"),
+        ("live-series", "counts topic into the live chart's table of points"),
     ):
         p = sub.add_parser(name, help=help_text)
         p.add_argument("source")
@@ -59,7 +60,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "stream-job" and args.kafka and not args.counts_topic:
+        parser.error("stream-job with --kafka needs --counts-topic")
     spark = build_session()
     if args.job == "brand-report":
         from clickpulse.plans.brand_report import run_brand_report_job
@@ -90,6 +94,12 @@ def main(argv: list[str] | None = None) -> None:
         from clickpulse.streaming.ingest import run_message_ingest
 
         query = run_message_ingest(spark, args.source, args.sink, available_now=available_now, **source)
+    elif args.job == "live-series":
+        from clickpulse.sources.messages import read_envelope_stream
+        from clickpulse.streaming.live_series import run_series_table
+
+        stream = read_envelope_stream(spark, args.source, **source)
+        query = run_series_table(stream, f"{args.sink}/points", f"{args.sink}/checkpoint", available_now=available_now)
     else:
         from clickpulse.streaming.report_stream import run_report_stream
 

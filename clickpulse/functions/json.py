@@ -13,13 +13,10 @@ from clickpulse.schema import EVENT_FIELDS, ID_FIELDS
 MALFORMED = "malformed"
 NO_EVENT_TYPE = "no_event_type"
 
-_MALFORMED_FIELD = "_malformed"
 # Every field is read as text: a JSON string as it is, any other JSON value by
 # its JSON text, so numbers keep all their digits.
-_MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in EVENT_FIELDS] + [T.StructField(_MALFORMED_FIELD, T.StringType())]
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED_FIELD}
+_MESSAGE_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS]))
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -27,8 +24,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_message_fields(value: Column | str) -> Column:
-    """Struct of the nine event fields as text, plus ``_malformed`` for bad JSON."""
-    return F.from_json(_col(value), _MESSAGE_SCHEMA, _JSON_OPTIONS)
+    """Struct of the nine event fields as text, null for bad JSON.
+
+    The parser ignores what follows a value, so it gets the value as the only element
+    of an array, where anything more is an error or a second element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), _col(value), F.lit("]")), _MESSAGE_SCHEMA, _JSON_OPTIONS)
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def message_problem(value: Column | str, fields: Column | str) -> Column:
@@ -42,7 +44,6 @@ def message_problem(value: Column | str, fields: Column | str) -> Column:
         value.isNull()
         | ~value.rlike(r"^\s*\{")
         | fields.isNull()
-        | fields.getField(_MALFORMED_FIELD).isNotNull()
     )
     return F.when(malformed, F.lit(MALFORMED)).when(fields.getField("event_type").isNull(), F.lit(NO_EVENT_TYPE))
 
@@ -86,8 +87,10 @@ def _json_integer(parsed: Column, key: str) -> Column:
 
 def decode_counts_json(value: Column | str, types: tuple[str, ...] = ("view", "cart", "purchase")) -> list[Column]:
     """Counts object to one column per type: a missing key, JSON null or a value
-    that is not an integer gives 0; other keys are ignored. A value that is not a
-    JSON object gives nulls."""
-    parsed = F.try_parse_json(_col(value))
+    that is not an integer gives 0; other keys are ignored. A value that is not one
+    JSON object gives nulls, and so does an object with a repeated key."""
+    # As the only element of an array, so that text after the object is an error.
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(value), F.lit("]")))
+    parsed = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     return [F.when(is_object, _json_integer(parsed, t)) for t in types]

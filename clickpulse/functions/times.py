@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.schema import BATCH_SECONDS
 
-# Shape of an event time; the cast below checks the digits and the calendar.
-_EVENT_TIME_SHAPE = "____-__-__ __:__:__ UTC"
-_ROW_KEY = r"^[0-9]+ ms$"
+# An event time with every digit as 0; the cast below checks the calendar.
+_EVENT_TIME_SHAPE = "0000-00-00 00:00:00 UTC"
+_ROW_KEY = r"^[0-9]+ ms\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,10 +21,10 @@ def parse_event_time(text: Column | str) -> Column:
 
     The zone is read from the text itself, so the result does not depend on the
     session time zone; impossible dates such as month 13 or February 30 give null.
-    A ``LIKE`` shape test and a cast keep this free of regular expressions.
+    A test of the shape and a cast keep this free of regular expressions.
     """
     text = _col(text)
-    return F.when(text.like(_EVENT_TIME_SHAPE), text.try_cast("timestamp"))
+    return F.when(F.translate(text, "123456789", "000000000") == _EVENT_TIME_SHAPE, text.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

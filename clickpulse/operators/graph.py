@@ -142,10 +142,8 @@ ROWS_PER_PARTITION = 2_000_000
 
 def _partitions_for(spark: SparkSession, rows: int) -> int:
     """Partitions for the incidence: about ``ROWS_PER_PARTITION`` rows each, at least
-    the default parallelism, at most ``spark.sql.shuffle.partitions``."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
-    return max(1, min(most, wanted))
+    the default parallelism."""
+    return max(1, spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
 
 
 def coview_rank(
@@ -163,7 +161,7 @@ def coview_rank(
     the co-view matrix and one fused reduction (two dot products) per step.
     ``partitions`` defaults to about two million incidence rows per partition.
     Stops when the residual norm falls below ``tolerance`` times the norm of
-    the right-hand side. The incidence is hash-partitioned twice, by salted
+    the right-hand side; raises an error if ``max_iterations`` steps don't get there. The incidence is hash-partitioned twice, by salted
     session and salted product keys, so the joins of every step need no
     shuffle of the incidence and hot keys are spread out. A step
     reads its input vector twice (for the multiplication and for the update),
@@ -206,13 +204,16 @@ def coview_rank(
     state = op.apply(residual, "r", "w").checkpoint()
     bb = state.agg(F.sum(F.col("b") * F.col("b"))).first()[0]
     gamma, delta = dots(state)
-    alpha = gamma / delta
+    # Nothing is left to solve if the start already is the solution, as for a single pair of products.
+    alpha = gamma / delta if delta else 0.0
     state = state.select(
         "product_id", "sessions", "weight", "hot", "b", "y", "r", F.col("r").alias("p"), F.col("w").alias("s")
     )
-    for _ in range(max_iterations):
-        if math.sqrt(gamma) <= tolerance * math.sqrt(bb):
-            break
+    steps = 0
+    while math.sqrt(gamma) > tolerance * math.sqrt(bb):
+        if steps == max_iterations:
+            raise RuntimeError(f"no solution after {steps} steps: relative residual {math.sqrt(gamma / bb):.1e}, wanted {tolerance:.1e}")
+        steps += 1
         moved = state.select(
             "product_id",
             "sessions",

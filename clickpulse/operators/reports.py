@@ -133,27 +133,15 @@ def distinct_users_per_brand(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_brand(events: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct users per brand from a HyperLogLog++ sketch, within ``rsd`` relative
-    standard deviation; brands whose estimate is under ``exact_below`` are counted
-    exactly, so small brands carry no sketch error.
-
-    The exact pass touches only the small brands' rows (a semi join on the
-    small-brand list, whose size Spark measures before choosing broadcast or
-    shuffle), so its cost stays bounded by the long tail, not by the hot brands.
+def approx_distinct_users_per_brand(events: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Distinct users per brand from a theta sketch, in one scan.
+
+    The sketch is exact for brands with fewer users than it has entries; beyond, its
+    relative standard error is about one over the root of the entries (0.8%).
     """
-    rows = events.where(F.col("brand").isNotNull() & F.col("user_id").isNotNull()).select("brand", "user_id")
-    sketched = rows.groupBy("brand").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = sketched.where(F.col("estimate") < exact_below).select("brand")
-    exact = (
-        rows.join(small, "brand", "left_semi")
-        .distinct()
-        .groupBy("brand")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketched.join(exact, "brand", "left").select(
-        "brand", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("users_estimate")
-    )
+    rows = events.where(F.col("brand").isNotNull() & F.col("user_id").isNotNull())
+    sketch = F.theta_sketch_agg("user_id", log2_entries)
+    return rows.groupBy("brand").agg(F.theta_sketch_estimate(sketch).cast("double").alias("users_estimate"))
 
 
 def cart_abandonment_by_brand(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions import json as codecs
 from clickpulse.plans import csv_ingest
 from clickpulse.plans.sql_text import csv_fields, data_lines, decimal_number, event_ts, long_exact
-from clickpulse.schema import EVENT_FIELDS, ID_FIELDS
+from clickpulse.schema import ENVELOPE_SCHEMA, EVENT_FIELDS, ID_FIELDS
 from clickpulse.session import new_work_dir
 from clickpulse.sources import csv_files
 from clickpulse.sources.tables import read_table
@@ -108,6 +108,14 @@ def encode_event_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shop_events").select(codecs.encode_event_json().alias("value"))
 
 
+def read_topic(spark: SparkSession, topic: str) -> DataFrame:
+    """The envelopes published to the folder ``topic`` so far; none if it doesn't exist yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(topic)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], ENVELOPE_SCHEMA)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(topic)
+
+
 def publish_events(messages: DataFrame, topic: str, *, transport: str = "parquet", kafka_servers: str | None = None) -> None:
     """Send every row's ``value`` as one keyless message, in bulk, without pacing.
 
@@ -120,9 +128,12 @@ def publish_events(messages: DataFrame, topic: str, *, transport: str = "parquet
             "topic", topic
         ).save()
         return
+    spark = messages.sparkSession
+    # Offsets go on after those of earlier calls; one publisher at a time.
+    last = read_topic(spark, topic).agg(F.max("offset")).first()[0]
     envelope = messages.select(
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(None).cast("string").alias("key"),
         "value",

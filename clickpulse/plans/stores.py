@@ -13,7 +13,7 @@ from clickpulse.plans.sql_text import cell_count
 from clickpulse.schema import METRIC_OF_TYPE, REPORT_METRICS, VIEW
 from clickpulse.session import new_work_dir
 from clickpulse.sources import cell_store
-from clickpulse.sources.cells import decode_history_cells, decode_report_cells, encode_report_cells, put_column
+from clickpulse.sources.cells import decode_history_cells, decode_report_cells, encode_report_cells, latest_cells, put_column
 from clickpulse.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def lookup_report(cells: DataFrame, brand_list: DataFrame) -> DataFrame:
     wanted = cells.join(keys.select(F.col("brand").alias("row_key")), "row_key", "left_semi")
     report = decode_report_cells(wanted)
     joined = keys.join(report, "brand", "left")
-    return joined.select("position", "brand", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in REPORT_METRICS])
+    return joined.select("position", "brand", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in REPORT_METRICS]).orderBy("position")
 
 
 LOOKUP_BRAND_REPORT_SQL = f"""
@@ -132,7 +132,7 @@ def upsert_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     the new current report is read back.
     """
     root = new_work_dir(spark, "report-store")
-    cell_store.replace_cells(spark, root, read_table(spark, tables_dir, "report_cells").drop("cell_ts"))
+    cell_store.replace_cells(spark, root, latest_cells(read_table(spark, tables_dir, "report_cells")))
     counts = count_per_brand(read_table(spark, tables_dir, "shop_events"), VIEW, METRIC_OF_TYPE[VIEW])
     return upsert_report_column(spark, root, counts, METRIC_OF_TYPE[VIEW])
 
@@ -201,7 +201,8 @@ def latest_history_points(spark: SparkSession, tables_dir: str, n: int = 15) ->
     """The newest ``n`` points of the stored count history, oldest first by ``seq``
     (the batch end in epoch milliseconds)."""
     series = history_series(spark, tables_dir).withColumn("seq", F.unix_millis("batch_end"))
-    return top_n(series, n, [F.col("seq").desc()]).select("seq", "batch_end", "views", "carts", "purchases")
+    newest = top_n(series, n, [F.col("seq").desc()]).select("seq", "batch_end", "views", "carts", "purchases")
+    return newest.orderBy("seq")
 
 
 LATEST_POINTS_SQL = f"""

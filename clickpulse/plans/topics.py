@@ -164,27 +164,24 @@ def product_view_counts(parsed: DataFrame) -> DataFrame:
     return views.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
 
 
-def heavy_hitters_from_counts(counts: DataFrame, share: float = 0.01, report_share: float = 0.0075) -> DataFrame:
+def heavy_hitters_from_counts(counts: DataFrame, share: float = 0.01) -> DataFrame:
     """Products drawing at least ``share`` of all views, from per-product counts.
 
-    The total is a single scalar. Every product at or above ``report_share``
-    of the views is reported, which includes all at ``share`` and none far
-    below it; the counts are exact, so any stated error bound holds.
+    The total is a single scalar. The counts are exact, so any stated error bound holds.
     """
-    assert report_share <= share
     total = counts.agg(F.sum("views")).first()[0] or 0
-    return counts.where(F.col("views") >= F.lit(report_share * total)).select(
+    return counts.where(F.col("views") >= F.lit(share * total)).select(
         "product_id", F.col("views").cast("double").alias("views_estimate")
     )
 
 
-def heavy_hitters(parsed: DataFrame, share: float = 0.01, report_share: float = 0.0075) -> DataFrame:
+def heavy_hitters(parsed: DataFrame, share: float = 0.01) -> DataFrame:
     """Products drawing at least ``share`` of all views, with their view counts.
 
     Views are counted per product with partial aggregation before the shuffle,
     which also absorbs a product holding a tenth of all rows.
     """
-    return heavy_hitters_from_counts(product_view_counts(parsed), share, report_share)
+    return heavy_hitters_from_counts(product_view_counts(parsed), share)
 
 
 def heavy_hitter_products_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

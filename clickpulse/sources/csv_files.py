@@ -31,6 +31,7 @@ def read_event_csv(spark: SparkSession, path: str | list[str], recursive: bool =
     return (
         spark.read.option("header", True)
         .option("recursiveFileLookup", recursive)
+        .option("escape", '"')
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
@@ -48,6 +49,7 @@ def read_event_csv_text(spark: SparkSession, path: str | list[str], recursive: b
         spark.read.option("header", True)
         .option("enforceSchema", True)
         .option("recursiveFileLookup", recursive)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(text_schema)

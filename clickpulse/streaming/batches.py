@@ -83,8 +83,11 @@ def run_stream(
     return query
 
 
-def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", partition_by=()) -> None:
-    """Run ``stream`` into a file sink until the available input is consumed.
+def run_to_files(
+    stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", partition_by=(), *, available_now: bool = True
+) -> StreamingQuery:
+    """Run ``stream`` into a file sink until the available input is consumed, or
+    every two seconds without end.
 
     The file sink records committed files in its own log, so readers of
     ``path`` see every row exactly once, also after a restart.
@@ -92,4 +95,8 @@ def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     writer = stream.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    if not available_now:
+        return writer.trigger(processingTime="2 seconds").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

@@ -57,7 +57,9 @@ def run_dedup(spark: SparkSession, source: str, out_root: str, *, available_now:
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     parsed = with_parsed_fields(read_envelope_stream(spark, source, **source_options))
-    run_to_files(distinct_messages(parsed), f"{out_root}/distinct", f"{out_root}/checkpoint-distinct")
+    run_to_files(
+        distinct_messages(parsed), f"{out_root}/distinct", f"{out_root}/checkpoint-distinct", available_now=available_now
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(delivery_partials(batch), f"{out_root}/deliveries", batch_id)

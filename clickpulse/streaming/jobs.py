@@ -59,7 +59,7 @@ def _partials(spark: SparkSession, tables_dir: str, name: str, partial) -> DataF
     root = new_work_dir(spark, name)
     t = _topic(tables_dir, EVENTS)
     windows.run_partial_counts(spark, t["source"], root, partial, file_glob=t["file_glob"])
-    return windows.read_partials(spark, root)
+    return windows.read_partials(spark, root, partial)
 
 
 def tumbling_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

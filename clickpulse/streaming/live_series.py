@@ -25,14 +25,17 @@ def counts_points(messages: DataFrame, key: str = COUNTS_KEY) -> DataFrame:
     return points.where(F.col("views").isNotNull())
 
 
-def run_series_table(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Append the points of the counts stream to a table readers can query at any time."""
-    run_to_files(counts_points(stream), table_dir, checkpoint)
+def run_series_table(stream: DataFrame, table_dir: str, checkpoint: str, *, available_now: bool = True):
+    """Append the points of the counts stream to a table readers can query at any time.
+
+    Without ``available_now`` the returned query keeps the table current until stopped.
+    """
+    return run_to_files(counts_points(stream), table_dir, checkpoint, available_now=available_now)
 
 
 def latest_points(points: DataFrame, n: int = LIVE_POINTS) -> DataFrame:
     """The ``n`` points with the greatest ``seq``, oldest first by ``seq``."""
-    return top_n(points, n, [F.col("seq").desc()]).drop("position")
+    return top_n(points, n, [F.col("seq").desc()]).drop("position").orderBy("seq")
 
 
 def read_live_series(spark: SparkSession, table_dir: str, n: int = LIVE_POINTS) -> DataFrame:

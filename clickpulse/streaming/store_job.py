@@ -99,9 +99,12 @@ def counts_message(counts: DataFrame, batch_id: int) -> DataFrame:
 
 
 def history_cells(counts: DataFrame) -> DataFrame:
-    """The batch's history row: key ``<batch end millis> ms``, one cell per type present."""
+    """The batch's history row: key ``<batch time in millis> ms``, one cell per type present.
+
+    The key is the batch's own time, so that two quick batches never share a row.
+    """
     return counts.select(
-        batch_row_key("batch_ts").alias("row_key"),
+        row_key_of_millis(F.unix_millis("batch_ts")).alias("row_key"),
         F.lit(HISTORY_FAMILY).alias("family"),
         F.col("event_type").alias("qualifier"),
         F.col("n").cast("string").alias("value"),

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from clickpulse.functions.json import typed_event_columns
 from clickpulse.functions.text import has_text, top_level_category
 from clickpulse.functions.times import floor_to_seconds
-from clickpulse.schema import PURCHASE, VIEW
+from clickpulse.schema import ENVELOPE_SCHEMA, PURCHASE, VIEW
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
-from clickpulse.streaming.batches import run_stream, run_to_files, write_batch
+from clickpulse.streaming.batches import read_batches, run_stream, run_to_files, write_batch
 
 MINUTE = 60
 
@@ -166,8 +166,10 @@ def run_partial_counts(
     return run_stream(stream, handle, f"{out_root}/checkpoint", available_now=available_now, processing_time="2 seconds")
 
 
-def read_partials(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.option("basePath", f"{out_root}/partials").parquet(f"{out_root}/partials/batch_id=*")
+def read_partials(spark: SparkSession, out_root: str, partial: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The partials that ``run_partial_counts`` wrote with ``partial``, each batch once."""
+    schema = partial(accepted_events(spark.createDataFrame([], ENVELOPE_SCHEMA))).schema
+    return read_batches(spark, f"{out_root}/partials", schema)
 
 
 def watermarked_window_counts(events: DataFrame, seconds: int = 2, delay: str = "10 minutes") -> DataFrame:

@@ -60,8 +60,8 @@ def test_event_time_ignores_session_zone(spark):
 
 
 def test_strict_numbers(spark):
-    ids = ["1515915625471820789", "x", "", " 12", "12.0", "-3", "99999999999999999999", "+5", None]
-    assert _one(spark, values.to_long_exact("x"), ids) == [1515915625471820789, None, None, None, None, -3, None, None, None]
+    ids = ["1700000000000000071", "x", "", " 12", "12.0", "-3", "99999999999999999999", "+5", None]
+    assert _one(spark, values.to_long_exact("x"), ids) == [1700000000000000071, None, None, None, None, -3, None, None, None]
     prices = ["115.08", "1,299.00", "", "12", ".5", "-1", "1e3", "abc", None]
     assert _one(spark, values.to_decimal_number("x"), prices) == [115.08, None, None, 12.0, 0.5, -1.0, 1000.0, None, None]
     cells = ["21", " 12", "", "abc", "1.0", "-3", "99999999999999999999", "n/a", "12 "]
@@ -135,16 +135,16 @@ def test_message_acceptance(spark):
 def test_typed_message_fields(spark):
     # A made-up message with quoted numbers, an unquoted id and an empty price.
     value = (
-        '{"event_time": "2020-09-24 22:46:22 UTC", "event_type": "cart", "product_id": 3605425, '
-        '"category_id": "2144415942115852920", "category_code": null, "brand": "samsung", "price": "", '
-        '"user_id": "1515915625471820789", "user_session": "s", "extra": {"a": [1, 2]}}'
+        '{"event_time": "2023-11-05 08:30:07 UTC", "event_type": "cart", "product_id": 71, '
+        '"category_id": "2190000000000000071", "category_code": null, "brand": "made-up", "price": "", '
+        '"user_id": "1700000000000000071", "user_session": "s", "extra": {"a": [1, 2]}}'
     )
     df = spark.createDataFrame([(value,)], "value string").select(codecs.parse_message_fields("value").alias("f"))
     row = df.select(codecs.typed_event_columns("f")).first()
     assert row.event_type == "cart"
-    assert row.product_id == 3605425
-    assert row.category_id == 2144415942115852920
-    assert row.user_id == 1515915625471820789
+    assert row.product_id == 71
+    assert row.category_id == 2190000000000000071
+    assert row.user_id == 1700000000000000071
     assert row.price is None
     assert row.category_code is None
     assert row.event_ts is not None

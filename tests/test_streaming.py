@@ -91,7 +91,7 @@ def test_window_partials_do_not_depend_on_batching(spark, scratch):
             write_batch_file(topic, k, event_messages(events[k * per:(k + 1) * per], k * per, T0))
         root = f"{scratch}/w{n_files}"
         windows.run_partial_counts(spark, topic, root, windows.tumbling_partials, max_files_per_trigger=1)
-        totals = {tuple(r) for r in windows.tumbling_totals(windows.read_partials(spark, root)).collect()}
+        totals = {tuple(r) for r in windows.tumbling_totals(windows.read_partials(spark, root, windows.tumbling_partials)).collect()}
         if n_files == 1:
             first = totals
     assert totals == first
