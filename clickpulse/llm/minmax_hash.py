@@ -183,9 +183,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     entries = classes.select("set_key", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    entries = entries.join(shared, "bucket").checkpoint()
-    central = entries.groupBy("set_key").agg(F.round(F.sum(F.log2("n")), 6).alias("central"))
-    entries = entries.select("bucket", "set_key").join(central, "set_key").checkpoint()
+    # Kept as one row per class with its few shared buckets, a fraction of the exploded size.
+    central = F.round(F.sum(F.log2("n")), 6).alias("central")
+    placed = entries.join(shared, "bucket").groupBy("set_key").agg(F.collect_list("bucket").alias("buckets"), central).checkpoint()
+    entries = placed.select("set_key", "central", F.explode("buckets").alias("bucket"))
 
     links = tried = groups = None
     for salt in range(ROUNDS):
