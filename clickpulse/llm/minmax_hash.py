@@ -8,8 +8,10 @@ Copies with equal shingle sets are one class from the start. Within a bucket,
 classes are compared with the bucket's hubs only, the classes that share most
 buckets with others: edited copies resemble their common origin more than each
 other. Groups that a round has linked count as one in the next, which compares
-what is still apart with other hubs. So the number of comparisons follows the
-number of rows, also for a group that holds a third of the corpus.
+what is still apart with other hubs. At the end, whatever no hub has linked is
+compared with all of its buckets' other groups, so no partner is left out. Only
+classes with enough shingles in common with any other take part: a copy too far
+from its origin has edits of its own, which rule out most partners by number.
 """
 
 from __future__ import annotations
@@ -33,13 +35,16 @@ PERCENT = 75
 PERMUTATIONS = 64
 BAND_PERMUTATIONS = 2
 
-# Pairs whose signatures agree on a smaller share than this are not near copies:
-# the share's standard deviation is 0.04 at 75 %.
-LEAST_AGREEMENT = 0.55
+# A sketch keeps one bit of each signature value. A pair at 75 % similarity differs in 16 of
+# the 128 bits, with a standard deviation of 3.7; pairs that differ in more bits than this are
+# not near copies.
+MOST_DIFFERING_BITS = 36
 
-# Hubs per bucket, and rounds of comparing what is still apart.
+# Hubs per bucket, and rounds of comparing what is still apart with hubs.
 HUBS = 4
-ROUNDS = 3
+ROUNDS = 2
+# Members of a bucket that one task compares with those that no hub has linked.
+BLOCK = 4096
 
 _SEEDS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = _SEEDS[:PERMUTATIONS] | np.uint64(1), _SEEDS[PERMUTATIONS:]
@@ -80,7 +85,7 @@ def _set_key(shingles: np.ndarray) -> bytes | None:
 
 
 def signatures(text: Column) -> Column:
-    """Per text: the number of distinct shingles, the set's key, band hashes and one byte of each signature value."""
+    """Per text: the number of distinct shingles, the set's key, band hashes and a sketch of one bit per signature value."""
 
     def signed(texts: pa.Array) -> pa.Array:
         sizes, keys, bands, sketches = [], [], [], []
@@ -92,13 +97,15 @@ def signatures(text: Column) -> Column:
             sizes.append(len(shingles))
             keys.append(_set_key(shingles))
             bands.append(mix(banded).view(np.int64))
-            sketches.append(values.astype(np.uint8).tobytes())
+            sketches.append(np.packbits((values & np.uint64(1)).astype(bool)).view(np.int64))
         ends = np.arange(len(bands) + 1, dtype=np.int32) * len(places)
         lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *bands]))
-        columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists, pa.array(sketches, pa.binary())]
+        halves = np.array(sketches, np.int64).reshape(-1, 2 * PERMUTATIONS // 64).T
+        sketch = pa.StructArray.from_arrays([pa.array(half) for half in halves], ["low", "high"])
+        columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists, sketch]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "set_key", "bands", "sketch"])
 
-    kind = "struct<n_shingles: long, set_key: binary, bands: array<long>, sketch: binary>"
+    kind = "struct<n_shingles: long, set_key: binary, bands: array<long>, sketch: struct<low: long, high: long>>"
     # Marked so that Spark reads each text once, however many fields are used.
     return F.arrow_udf(signed, kind).asNondeterministic()(text)
 
@@ -115,46 +122,90 @@ def shingle_sets(text: Column) -> Column:
     return F.arrow_udf(sets, "struct<set_key: binary, shingles: array<long>>").asNondeterministic()(text)
 
 
-def _agreement(a: Column, b: Column) -> Column:
-    """The share of signature values on which two sketches agree."""
+def _alike(a: str, b: str) -> Column:
+    """Whether two sketches differ in so few bits that their sets may be near copies."""
+    differing = [F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high")]
+    return differing[0] + differing[1] <= MOST_DIFFERING_BITS
 
-    def share(x: pa.Array, y: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).reshape(len(v), -1) for v in (x, y))
-        return pa.array((left == right).mean(1) if len(x) else [], pa.float64())
 
-    return F.arrow_udf(share, "double")(a, b)
+def _pairs(found: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of ``set_key`` and ``other``, the smaller first."""
+    return found.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
 
 
 def _near_hubs(entries: DataFrame, salt: int) -> DataFrame:
-    """Pairs ``(a, b)`` of each bucket's members with its hubs.
+    """Alike pairs ``(a, b)`` of each bucket's members with its hubs.
 
-    ``entries`` has ``bucket, set_key, central``. A bucket has up to HUBS hubs: the
-    most central member of each part that a hash deals its members to.
+    ``entries`` has ``bucket, set_key, sketch, central``. A bucket has up to HUBS hubs:
+    the most central member of each part that a hash deals its members to.
     """
     part = F.pmod(F.xxhash64("set_key", "bucket", F.lit(salt)), F.lit(HUBS))
-    hubs = entries.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "set_key"))["set_key"].alias("hub"))
-    pairs = entries.join(hubs.select("bucket", "hub"), "bucket").where("set_key <> hub")
-    return pairs.select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b")).distinct()
+    hubs = entries.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "set_key", "sketch")).alias("hub"))
+    hubs = hubs.select("bucket", F.col("hub.set_key").alias("other"), F.col("hub.sketch").alias("other_sketch"))
+    alike = (entries["set_key"] != hubs["other"]) & _alike("sketch", "other_sketch")
+    return _pairs(entries.join(hubs, (entries["bucket"] == hubs["bucket"]) & alike))
+
+
+def _with_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Adds ``of``, the linked group of each entry, and keeps the buckets that hold several."""
+    of = entries.join(groups.toDF("set_key", "of"), "set_key", "left").withColumn("of", F.coalesce("of", "set_key"))
+    mixed = of.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x <> y")
+    return of.join(mixed.select("bucket"), "bucket")
+
+
+def _class_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``set_key, shingles`` of the classes that ``keys`` names, read from their texts."""
+    texts = docs.select("doc_id", "text").join(classes.join(keys, "set_key").select("doc_id", "set_key"), "doc_id")
+    sets = texts.select("set_key", shingle_sets(F.col("text")).alias("s")).where("set_key = s.set_key")
+    return sets.select("set_key", "s.shingles")
+
+
+def _with_common(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Adds ``n_shingles`` and ``n_common``, how many of them any other class of ``apart`` has too.
+
+    Classes with too few common shingles for any near copy are left out.
+    """
+    keys = apart.select("set_key").distinct()
+    shingles = _class_sets(keys, classes, docs).select(F.xxhash64("set_key").alias("owner"), F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    own = owners.where("owner = last").groupBy("owner").agg(F.count(F.lit(1)).alias("n_own"))
+    sizes = classes.join(keys, "set_key").select("set_key", "n_shingles", F.xxhash64("set_key").alias("owner"))
+    common = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    sizes = sizes.join(own, "owner", "left").select("set_key", "n_shingles", common.alias("n_common"))
+    return apart.join(sizes.where(100 * F.col("n_common") >= PERCENT * F.col("n_shingles")), "set_key")
+
+
+def _across_groups(apart: DataFrame) -> DataFrame:
+    """All alike pairs ``(a, b)`` from different groups of a bucket.
+
+    ``apart`` has ``bucket, set_key, sketch, of, n_shingles, n_common``. The members outside
+    a bucket's largest group meet all others, which are dealt to tasks in blocks. Pairs that
+    cannot be near copies never leave the join.
+    """
+    sizes = apart.groupBy("bucket", "of").agg(F.count(F.lit(1)).alias("n"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "of"))["of"].alias("largest"), F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks")
+    )
+    members = apart.join(buckets, "bucket")
+    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+    renamed = {"set_key": "other", **{name: f"other_{name}" for name in ("sketch", "of", "n_shingles", "n_common")}}
+    others = members.withColumn("block", block).withColumnsRenamed(renamed).drop("central", "largest", "blocks")
+    strays = members.where("of <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # |a & b| / |a | b| >= p needs |a & b| >= p / (1 + p) * (|a| + |b|).
+    enough = (100 + PERCENT) * F.least("n_common", "other_n_common") >= PERCENT * (F.col("n_shingles") + F.col("other_n_shingles"))
+    near = F.col("of") != F.col("other_of")
+    same = (strays["bucket"] == others["bucket"]) & (strays["block"] == others["block"])
+    return _pairs(strays.join(others, same & near & enough & _alike("sketch", "other_sketch")))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are near copies."""
-    sketch = classes.select("set_key", "sketch")
-    likely = (
-        pairs.join(sketch.toDF("a", "sketch_a"), "a")
-        .join(sketch.toDF("b", "sketch_b"), "b")
-        .where(_agreement(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_AGREEMENT)
-        .select("a", "b")
-        .checkpoint()
-    )
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    texts = docs.select("doc_id", "text").join(classes.join(wanted, "set_key").select("doc_id", "set_key"), "doc_id")
-    sets = texts.select("set_key", shingle_sets(F.col("text")).alias("s")).where("set_key = s.set_key")
-    sets = sets.select("set_key", "s.shingles").checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets = _class_sets(wanted, classes, docs).checkpoint()
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - common
     return (
-        likely.join(sets.toDF("a", "shingles_a"), "a")
+        pairs.join(sets.toDF("a", "shingles_a"), "a")
         .join(sets.toDF("b", "shingles_b"), "b")
         .where(100 * common >= PERCENT * either)
         .select("a", "b")
@@ -178,24 +229,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linkable = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
     # All rows of a class have the same bands and sketch; the smallest id carries them on.
     classes = linkable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    carried = linkable.select("set_key", "doc_id", "bands", "sketch").join(classes, ["set_key", "doc_id"])
+    carried = linkable.select("set_key", "doc_id", "n_shingles", "bands", "sketch").join(classes, ["set_key", "doc_id"])
     classes = carried.dropDuplicates(["set_key"]).checkpoint()
 
-    entries = classes.select("set_key", F.explode("bands").alias("bucket"))
+    entries = classes.select("set_key", "sketch", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Kept as one row per class with its few shared buckets, a fraction of the exploded size.
     central = F.round(F.sum(F.log2("n")), 6).alias("central")
-    placed = entries.join(shared, "bucket").groupBy("set_key").agg(F.collect_list("bucket").alias("buckets"), central).checkpoint()
-    entries = placed.select("set_key", "central", F.explode("buckets").alias("bucket"))
+    placed = entries.join(shared, "bucket").groupBy("set_key", "sketch").agg(F.collect_list("bucket").alias("buckets"), central)
+    entries = placed.checkpoint().select("set_key", "sketch", "central", F.explode("buckets").alias("bucket"))
 
     links = tried = groups = None
-    for salt in range(ROUNDS):
-        apart = entries
-        if groups is not None:
-            of = entries.join(groups.toDF("set_key", "of"), "set_key", "left").withColumn("of", F.coalesce("of", "set_key"))
-            mixed = of.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x <> y")
-            apart = of.join(mixed.select("bucket"), "bucket")
-        pairs = _near_hubs(apart, salt)
+    for number in range(ROUNDS + 1):
+        apart = entries if groups is None else _with_groups(entries, groups)
+        pairs = _near_hubs(apart, number) if number < ROUNDS else _across_groups(_with_common(apart, classes, docs))
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
         found = _confirmed(pairs, classes, docs).checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)

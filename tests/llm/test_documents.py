@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -42,6 +43,26 @@ def test_near_duplicates_equal_brute_force(spark):
             assert r.kept == (r.component_id == r.doc_id)
 
 
+def test_copies_of_copies_keep_every_link(spark):
+    # Each copy changes a few words of an earlier one, so many resemble no hub but each other.
+    draw, texts = random.Random(5), [prose(3, 120).split()]
+    for copy in range(1, 250):
+        words = list(draw.choice(texts))
+        for at in draw.sample(range(120), draw.randrange(2, 6)):
+            words[at] = f"edit{draw.randrange(4)}x{copy % 9}"
+        texts.append(words)
+    sets = [shingles(" ".join(words)) for words in texts]
+    component = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    rows = [(i, " ".join(words), "en", "a") for i, words in enumerate(texts)]
+    got = {r.doc_id: r.component_id for r in minmax_hash.near_duplicates(documents(spark, rows)).collect()}
+    assert got == dict(enumerate(component))
+    assert 1 < len(set(component)) < len(sets)
+
+
 @pytest.mark.parametrize("leaf", [1, 3, 50])
 def test_joined_tokens_equal_one_pass(leaf):
     ranks = byte_bpe.read_ranks()
