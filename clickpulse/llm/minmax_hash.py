@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components
 from clickpulse.llm.text_bytes import LOWER, NOT_SPACE, mix, runs, word_hashes
-from clickpulse.session import ensure_rdd_checkpoint_dir
+from clickpulse.session import ensure_rdd_checkpoint_dir, new_work_dir
 from clickpulse.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -41,7 +41,7 @@ BAND_PERMUTATIONS = 2
 MOST_DIFFERING_BITS = 36
 
 # Hubs per bucket, and rounds of comparing what is still apart with hubs.
-HUBS = 4
+HUBS = 2
 ROUNDS = 2
 # Members of a bucket that one task compares with those that no hub has linked.
 BLOCK = 4096
@@ -153,9 +153,17 @@ def _with_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
     return of.join(mixed.select("bucket"), "bucket")
 
 
+def _as_table(rows: DataFrame) -> DataFrame:
+    """The rows written and read again, so that Spark knows their size and broadcasts them only if they are few."""
+    path = new_work_dir(rows.sparkSession, "near-copies")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _class_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """``set_key, shingles`` of the classes that ``keys`` names, read from their texts."""
-    texts = docs.select("doc_id", "text").join(classes.join(keys, "set_key").select("doc_id", "set_key"), "doc_id")
+    named = _as_table(classes.join(keys, "set_key").select("doc_id", "set_key"))
+    texts = docs.select("doc_id", "text").join(named, "doc_id")
     sets = texts.select("set_key", shingle_sets(F.col("text")).alias("s")).where("set_key = s.set_key")
     return sets.select("set_key", "s.shingles")
 
@@ -233,7 +241,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = carried.dropDuplicates(["set_key"]).checkpoint()
 
     entries = classes.select("set_key", "sketch", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = _as_table(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     # Kept as one row per class with its few shared buckets, a fraction of the exploded size.
     central = F.round(F.sum(F.log2("n")), 6).alias("central")
     placed = entries.join(shared, "bucket").groupBy("set_key", "sketch").agg(F.collect_list("bucket").alias("buckets"), central)
