@@ -157,7 +157,7 @@ def _as_table(rows: DataFrame) -> DataFrame:
     """The rows written and read again, so that Spark knows their size and broadcasts them only if they are few."""
     path = new_work_dir(rows.sparkSession, "near-copies")
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _class_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
