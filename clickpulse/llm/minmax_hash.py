@@ -9,9 +9,9 @@ classes are compared with the bucket's hubs only, the classes that share most
 buckets with others: edited copies resemble their common origin more than each
 other. Groups that a round has linked count as one in the next, which compares
 what is still apart with other hubs. At the end, whatever no hub has linked is
-compared with all of its buckets' other groups, so no partner is left out. Only
-classes with enough shingles in common with any other take part: a copy too far
-from its origin has edits of its own, which rule out most partners by number.
+compared across groups, so no partner is left out. Near copies that share a shingle
+few classes have meet there; others share common shingles only, and a copy too far
+from its origin has too few of those, because its edits replaced them.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ HUBS = 2
 ROUNDS = 2
 # Members of a bucket that one task compares with those that no hub has linked.
 BLOCK = 4096
+# Classes that share a shingle with at most this many meet there, at a cost that grows only with their number.
+FEW = 64
 
 _SEEDS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = _SEEDS[:PERMUTATIONS] | np.uint64(1), _SEEDS[PERMUTATIONS:]
@@ -168,23 +170,31 @@ def _class_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
     return sets.select("set_key", "s.shingles")
 
 
-def _with_common(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Adds ``n_shingles`` and ``n_common``, how many of them any other class of ``apart`` has too.
+def _enough(common: Column, both: Column) -> Column:
+    """Whether sets with ``common`` shared elements and ``both`` in total can be near copies."""
+    # |a & b| / |a | b| >= p needs |a & b| >= p / (1 + p) * (|a| + |b|).
+    return (100 + PERCENT) * common >= PERCENT * both
+
+
+def _sharing_few(shingles: DataFrame, members: DataFrame) -> DataFrame:
+    """Alike pairs ``(a, b)`` from different groups that share any of ``shingles``, each held by few classes.
 
-    Classes with too few common shingles for any near copy are left out.
+    The shared ones and those that many classes have must suffice for a near copy.
     """
-    keys = apart.select("set_key").distinct()
-    shingles = _class_sets(keys, classes, docs).select(F.xxhash64("set_key").alias("owner"), F.explode("shingles").alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    own = owners.where("owner = last").groupBy("owner").agg(F.count(F.lit(1)).alias("n_own"))
-    sizes = classes.join(keys, "set_key").select("set_key", "n_shingles", F.xxhash64("set_key").alias("owner"))
-    common = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    sizes = sizes.join(own, "owner", "left").select("set_key", "n_shingles", common.alias("n_common"))
-    return apart.join(sizes.where(100 * F.col("n_common") >= PERCENT * F.col("n_shingles")), "set_key")
+    own = shingles.join(members, "set_key")
+    other = own.select("shingle", *(F.col(c).alias(f"other_{c}") for c in members.columns))
+    apart = (F.col("set_key") < F.col("other_set_key")) & (F.col("of") != F.col("other_of"))
+    met = own.join(other, (own["shingle"] == other["shingle"]) & apart & _alike("sketch", "other_sketch"))
+    pairs = met.groupBy(F.col("set_key").alias("a"), F.col("other_set_key").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first(F.least("n_common", "other_n_common")).alias("n_common"),
+        F.first(F.col("n_shingles") + F.col("other_n_shingles")).alias("n_both"),
+    )
+    return pairs.where(_enough(F.col("n") + F.col("n_common"), F.col("n_both"))).select("a", "b")
 
 
 def _across_groups(apart: DataFrame) -> DataFrame:
-    """All alike pairs ``(a, b)`` from different groups of a bucket.
+    """All alike pairs ``(a, b)`` from different groups of a bucket that common shingles alone can make near copies.
 
     ``apart`` has ``bucket, set_key, sketch, of, n_shingles, n_common``. The members outside
     a bucket's largest group meet all others, which are dealt to tasks in blocks. Pairs that
@@ -199,13 +209,32 @@ def _across_groups(apart: DataFrame) -> DataFrame:
     renamed = {"set_key": "other", **{name: f"other_{name}" for name in ("sketch", "of", "n_shingles", "n_common")}}
     others = members.withColumn("block", block).withColumnsRenamed(renamed).drop("central", "largest", "blocks")
     strays = members.where("of <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # |a & b| / |a | b| >= p needs |a & b| >= p / (1 + p) * (|a| + |b|).
-    enough = (100 + PERCENT) * F.least("n_common", "other_n_common") >= PERCENT * (F.col("n_shingles") + F.col("other_n_shingles"))
+    enough = _enough(F.least("n_common", "other_n_common"), F.col("n_shingles") + F.col("other_n_shingles"))
     near = F.col("of") != F.col("other_of")
     same = (strays["bucket"] == others["bucket"]) & (strays["block"] == others["block"])
     return _pairs(strays.join(others, same & near & enough & _alike("sketch", "other_sketch")))
 
 
+def _still_apart(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` from different groups that may be near copies.
+
+    Near copies either share a shingle that few classes have, and meet there, or all they
+    share is common: then both need enough common shingles, which a copy with many edits
+    of its own lacks.
+    """
+    keys = apart.select("set_key", "of", "sketch").distinct().checkpoint()
+    each = _class_sets(keys.select("set_key"), classes, docs).checkpoint().select("set_key", F.explode("shingles").alias("shingle"))
+    few = _as_table(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") <= FEW))
+    rare = each.join(few, "shingle").checkpoint()
+    n_rare = rare.groupBy("set_key").agg(F.count(F.lit(1)).alias("n_rare"))
+    n_common = F.col("n_shingles") - F.coalesce("n_rare", F.lit(0))
+    sizes = classes.select("set_key", "n_shingles").join(keys, "set_key").join(n_rare, "set_key", "left")
+    members = sizes.select("set_key", "of", "sketch", "n_shingles", n_common.alias("n_common")).checkpoint()
+    common = members.where(100 * F.col("n_common") >= PERCENT * F.col("n_shingles")).select("set_key", "n_shingles", "n_common")
+    pairs = _across_groups(apart.join(common, "set_key"))
+    return pairs.unionByName(_sharing_few(rare.where("holders > 1").select("set_key", "shingle"), members)).distinct()
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are near copies."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
@@ -250,7 +279,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = tried = groups = None
     for number in range(ROUNDS + 1):
         apart = entries if groups is None else _with_groups(entries, groups)
-        pairs = _near_hubs(apart, number) if number < ROUNDS else _across_groups(_with_common(apart, classes, docs))
+        pairs = _near_hubs(apart, number) if number < ROUNDS else _still_apart(apart, classes, docs)
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
         found = _confirmed(pairs, classes, docs).checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)
