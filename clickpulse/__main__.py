@@ -9,6 +9,7 @@ Jobs:
   event topic; per micro-batch publishes the counts, stores the history and
   prints category views. SINK holds history, counts topic, rejects and the
   checkpoint.
+* ``reset-history SINK``: empties the history that the stream job stored at SINK.
 * ``replay INPUT TOPIC``: publishes every data line of the CSV export files at
   INPUT as one keyless JSON message on the event topic (``--kafka SERVERS``
   for a Kafka topic named TOPIC, else a folder of parquet envelope files).
@@ -37,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
     batch = sub.add_parser("brand-report", help="CSV export files to the stored brand report")
     batch.add_argument("input")
     batch.add_argument("store")
+    reset = sub.add_parser("reset-history", help="empty the stream job's stored history")
+    reset.add_argument("sink")
     replay = sub.add_parser("replay", help="CSV export files to the event topic")
     replay.add_argument("input")
     replay.add_argument("topic")
@@ -70,6 +73,11 @@ def main(argv: list[str] | None = None) -> None:
 
         run_brand_report_job(spark, args.input, args.store)
         return
+    if args.job == "reset-history":
+        from clickpulse.streaming.store_job import reset_history
+
+        reset_history(spark, args.sink)
+        return
     if args.job == "replay":
         from clickpulse.plans.exports import replay_files_to_topic
 

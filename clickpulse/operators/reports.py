@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.times import parse_event_time, utc_date
-from clickpulse.operators.ordering import top_n, with_positions
+from clickpulse.operators.ordering import top_n_per_group, with_positions
 from clickpulse.schema import CART, METRIC_OF_TYPE, PURCHASE, REPORT_METRICS, REPORT_TYPES, VIEW
 
 
@@ -48,18 +48,9 @@ def type_counts_per_brand(events: DataFrame) -> DataFrame:
 
 def ranking_previews(events: DataFrame, rows: int = 20) -> DataFrame:
     """``metric, position, brand, count``: the first ``rows`` of each of the three
-    rankings. Each ranking is a take-ordered over the shared per-brand counts."""
-    counts = type_counts_per_brand(events)
-    parts = [
-        top_n(counts.where(F.col("metric") == m), rows, ranking_order("count")).select(
-            "metric", "position", "brand", "count"
-        )
-        for m in REPORT_METRICS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rankings, from one scan of the log."""
+    best = top_n_per_group(type_counts_per_brand(events), rows, ["metric"], ranking_order("count"), "position")
+    return best.select("metric", "position", "brand", "count")
 
 
 def print_ranking_previews(events: DataFrame, previews: DataFrame, rows: int = 20) -> None:

@@ -11,7 +11,7 @@ from clickpulse.operators import filters
 from clickpulse.operators.ordering import with_positions
 from clickpulse.plans.sql_text import event_ts, has_text, top_level
 from clickpulse.schema import CART, EVENT_FIELDS, PURCHASE, VIEW
-from clickpulse.session import new_work_dir
+from clickpulse.session import ensure_rdd_checkpoint_dir, new_work_dir
 from clickpulse.sources.tables import read_table
 
 
@@ -62,7 +62,9 @@ def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 rows of each brand ranking (``metric, position, brand, count``),
     printed to standard output with the event schema and returned."""
     events = shop_events(spark, tables_dir)
-    previews = reports.ranking_previews(events, 20)
+    ensure_rdd_checkpoint_dir(spark)
+    # Printed and returned: the few rows are kept, so the log is read once.
+    previews = reports.ranking_previews(events, 20).checkpoint()
     reports.print_ranking_previews(events, previews, 20)
     return previews
 

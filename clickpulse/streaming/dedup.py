@@ -3,9 +3,9 @@
 Two streaming queries over the same topic:
 
 * the distinct-message table: ``dropDuplicates`` on the value keeps each value
-  the first time it arrives and writes it once to a file sink; the state is
-  keyed by value (RocksDB state store), so a batch costs lookups of its own
-  values, not a scan of everything written before;
+  the first time it arrives and writes it once to a file sink; the state holds
+  a 256-bit hash of every value seen (RocksDB state store), so it grows by 32
+  bytes per distinct message, and a batch costs lookups of its own values only;
 * delivery counts: per micro-batch, each value's first arrival and number of
   deliveries, written once per batch id and combined when read.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
 from clickpulse.streaming.batches import read_batches, run_stream, run_to_files, write_batch
 
+PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 PARTIAL_SCHEMA = T.StructType(
@@ -49,17 +50,23 @@ def combine_deliveries(partials: DataFrame) -> DataFrame:
 def distinct_messages(parsed: DataFrame) -> DataFrame:
     """Each accepted value once, with the arrival time of the delivery kept."""
     accepted = parsed.where(F.col("problem").isNull()).select("value", F.col("timestamp").alias("arrival"))
-    return accepted.dropDuplicates(["value"])
+    return accepted.withColumn("digest", F.unhex(F.sha2("value", 256))).dropDuplicates(["digest"]).drop("digest")
 
 
 def run_dedup(spark: SparkSession, source: str, out_root: str, *, available_now: bool = True, **source_options):
     """Run both queries until the available messages are consumed (or continuously)."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     parsed = with_parsed_fields(read_envelope_stream(spark, source, **source_options))
-    run_to_files(
-        distinct_messages(parsed), f"{out_root}/distinct", f"{out_root}/checkpoint-distinct", available_now=available_now
-    )
+    before = spark.conf.get(PROVIDER_SETTING, None)
+    spark.conf.set(PROVIDER_SETTING, ROCKSDB_PROVIDER)
+    try:  # a query keeps the settings it started with
+        run_to_files(
+            distinct_messages(parsed), f"{out_root}/distinct", f"{out_root}/checkpoint-distinct", available_now=available_now
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_SETTING)
+        else:
+            spark.conf.set(PROVIDER_SETTING, before)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(delivery_partials(batch), f"{out_root}/deliveries", batch_id)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.plans.topics import heavy_hitters_from_counts, product_view_counts
+from clickpulse.plans.topics import ACCEPTED_MESSAGE_SQL, heavy_hitters_from_counts, product_view_counts
 from clickpulse.session import new_work_dir
 from clickpulse.sources.tables import read_table
 from clickpulse.streaming import dedup, ingest, live_series as series, report_stream, store_job, windows
@@ -139,10 +139,6 @@ def outputs_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for what the stream jobs store, over the topic tables.
-_ACCEPTED = (
-    "coalesce(CASE WHEN coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false) "
-    "THEN coalesce(json_type(value, '$.event_type'), 'NULL') <> 'NULL' END, false)"
-)
 _EVENTS = f"""(SELECT *, json_extract_string(value, '$.event_type') AS event_type,
        json_extract_string(value, '$.brand') AS brand,
        json_extract_string(value, '$.category_code') AS category_code,
@@ -150,7 +146,7 @@ _EVENTS = f"""(SELECT *, json_extract_string(value, '$.event_type') AS event_typ
        CASE WHEN regexp_full_match(json_extract_string(value, '$.event_time'),
                                    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} UTC')
             THEN try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%d %H:%M:%S UTC') END AS event_ts
-FROM (SELECT * FROM event_messages WHERE {_ACCEPTED}))"""
+FROM (SELECT * FROM event_messages WHERE {ACCEPTED_MESSAGE_SQL}))"""
 
 EVENT_STREAM_SOURCE_SQL = 'SELECT partition, "offset", "timestamp", key, value FROM event_messages'
 COUNTS_STREAM_SOURCE_SQL = 'SELECT partition, "offset", "timestamp", coalesce(key, \'\') AS key, value FROM count_messages'

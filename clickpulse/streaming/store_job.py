@@ -40,6 +40,10 @@ class StoreSinks:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def resets(self) -> str:
+        return f"{self.root}/history_resets"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -55,6 +59,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+RESET_SCHEMA = T.StructType([T.StructField("reset_at", T.TimestampType()), T.StructField("batch_id", T.LongType())])
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -194,7 +199,22 @@ def run_store_job(
 
 
 def read_history(spark: SparkSession, sink_root: str) -> DataFrame:
-    return read_batches(spark, StoreSinks(sink_root).history, HISTORY_SCHEMA)
+    """The history cells stored since the last reset."""
+    sinks = StoreSinks(sink_root)
+    history = read_batches(spark, sinks.history, HISTORY_SCHEMA)
+    last_reset = read_batches(spark, sinks.resets, RESET_SCHEMA).agg(F.max("batch_id")).first()[0]
+    return history if last_reset is None else history.where(F.col("batch_id") > last_reset)
+
+
+def reset_history(spark: SparkSession, sink_root: str) -> None:
+    """Empties the history: batches stored so far are no longer read, later ones are.
+
+    Nothing is deleted, so a reader at work is not disturbed, and the stream
+    job resumes where it stopped.
+    """
+    last = read_history(spark, sink_root).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        write_batch(spark.range(1).select(F.current_timestamp().alias("reset_at")), StoreSinks(sink_root).resets, last)
 
 
 def read_counts_topic(spark: SparkSession, sink_root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickpulse.operators.reports import ranking_previews
 from clickpulse.plans import event_reports as er
 from clickpulse.plans import exports, stores, topics
 from tests.conftest import tables
@@ -34,6 +35,11 @@ def test_brand_report_reads_the_log_once_and_prunes_columns(spark):
     assert "PushedFilters: [In(event_type, [cart,purchase,view]), IsNotNull(brand)]" in plan
 
 
+def test_ranking_previews_read_the_log_once(spark):
+    events = spark.read.parquet(f"{tables('sf0.001')}/shop_events.parquet")
+    assert _plan(ranking_previews(events)).count("FileScan parquet") == 1
+
+
 def test_ranking_positions_do_not_use_a_single_partition_window(spark):
     ranked = er.views_per_brand(spark, tables("sf0.001"))
     rows_side = _plan(ranked).split("BroadcastExchange")[0]

@@ -57,6 +57,19 @@ def test_store_job_resumes_and_retries_without_duplicates(spark, scratch):
     assert store_job.read_history(spark, out).count() == history.count()
 
 
+def test_reset_history_keeps_only_later_batches(spark, scratch):
+    topic, out = f"{scratch}/topic", f"{scratch}/out"
+    store_job.reset_history(spark, out)  # nothing is stored yet
+    _golden_topic(topic)
+    store_job.run_store_job(spark, topic, out, max_files_per_trigger=1, show=False)
+    for _ in range(2):
+        store_job.reset_history(spark, out)
+        assert store_job.read_history(spark, out).count() == 0
+    write_batch_file(topic, 9, event_messages([{"event_type": "view"}], 100, T0 + dt.timedelta(hours=1)))
+    store_job.run_store_job(spark, topic, out, max_files_per_trigger=1, show=False)
+    assert [(r.qualifier, r.value) for r in store_job.read_history(spark, out).collect()] == [("view", "1")]
+
+
 def test_rejects_go_to_quarantine(spark, scratch):
     topic, out = f"{scratch}/topic", f"{scratch}/out"
     # Made-up malformed message values.
@@ -129,7 +142,9 @@ def test_dedup_writes_each_value_once(spark, scratch):
     a, b = {"event_type": "view", "brand": "a"}, {"event_type": "view", "brand": "b"}
     write_batch_file(topic, 0, event_messages([a, a, b], 0, T0))
     write_batch_file(topic, 1, event_messages([a, b], 3, T0 + dt.timedelta(minutes=1)))
+    before = spark.conf.get(dedup.PROVIDER_SETTING, None)
     dedup.run_dedup(spark, topic, out, max_files_per_trigger=1)
+    assert spark.conf.get(dedup.PROVIDER_SETTING, None) == before
     assert dedup.read_distinct_table(spark, out).count() == 2
     got = {(json.loads(r.value)["brand"], r.deliveries) for r in dedup.read_deduplicated(spark, out).collect()}
     assert got == {("a", 3), ("b", 2)}
