@@ -163,11 +163,15 @@ def _as_table(rows: DataFrame) -> DataFrame:
 
 
 def _class_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``set_key, shingles`` of the classes that ``keys`` names, read from their texts."""
+    """``set_key, shingles`` of the classes that ``keys`` names, read from their texts, once each."""
     named = _as_table(classes.join(keys, "set_key").select("doc_id", "set_key"))
     texts = docs.select("doc_id", "text").join(named, "doc_id")
     sets = texts.select("set_key", shingle_sets(F.col("text")).alias("s")).where("set_key = s.set_key")
-    return sets.select("set_key", "s.shingles")
+    sets = sets.select("set_key", "s.shingles", F.monotonically_increasing_id().alias("row")).checkpoint()
+    # Repeated rows give a set several times. Only the keys are shuffled to find them, not the sets.
+    counted = sets.groupBy("set_key").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = _as_table(counted.where("n > 1").select("set_key", "first"))
+    return sets.join(repeated, "set_key", "left").where("first IS NULL OR row = first").select("set_key", "shingles")
 
 
 def _enough(common: Column, both: Column) -> Column:
@@ -223,7 +227,7 @@ def _still_apart(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     of its own lacks.
     """
     keys = apart.select("set_key", "of", "sketch").distinct().checkpoint()
-    each = _class_sets(keys.select("set_key"), classes, docs).checkpoint().select("set_key", F.explode("shingles").alias("shingle"))
+    each = _class_sets(keys.select("set_key"), classes, docs).select("set_key", F.explode("shingles").alias("shingle"))
     few = _as_table(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") <= FEW))
     rare = each.join(few, "shingle").checkpoint()
     n_rare = rare.groupBy("set_key").agg(F.count(F.lit(1)).alias("n_rare"))
@@ -238,7 +242,7 @@ def _still_apart(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are near copies."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets = _class_sets(wanted, classes, docs).checkpoint()
+    sets = _class_sets(wanted, classes, docs)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     either = F.size("shingles_a") + F.size("shingles_b") - common
     return (

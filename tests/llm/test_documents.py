@@ -58,11 +58,20 @@ def test_copies_of_copies_keep_every_link(spark):
             low, high = sorted((component[a], component[b]))
             component = [low if c == high else c for c in component]
     rows = [(i, " ".join(words), "en", "a") for i, words in enumerate(texts)]
+    rows += rows[::2] + rows[::4]  # repeated rows change no link
     got = {r.doc_id: r.component_id for r in minmax_hash.near_duplicates(documents(spark, rows)).collect()}
     assert got == dict(enumerate(component))
     assert 1 < len(set(component)) < len(sets)
 
 
+def test_repeated_rows_give_each_shingle_set_once(spark):
+    minmax_hash.ensure_rdd_checkpoint_dir(spark)
+    docs = documents(spark, [(1, prose(1, 40), "en", "a")] * 3 + [(2, prose(2, 40), "en", "a")])
+    classes = docs.select("doc_id", minmax_hash.signatures(F.col("text"))["set_key"].alias("set_key")).distinct()
+    sets = minmax_hash._class_sets(classes.select("set_key"), classes, docs).collect()
+    assert len(sets) == len({bytes(r.set_key) for r in sets}) == 2
+
+
 @pytest.mark.parametrize("leaf", [1, 3, 50])
 def test_joined_tokens_equal_one_pass(leaf):
     ranks = byte_bpe.read_ranks()
