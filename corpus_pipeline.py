@@ -27,9 +27,16 @@ def in_one_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    kept = minmax_hash.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Keeps one row of each group of near copies, the one with the smallest ``doc_id``.
+
+    Ids can be missing or repeated, so a row is named by its place in the Parquet files.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.withColumn("place", place)
+    # Rows without an id sort last.
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "place")
+    kept = minmax_hash.near_duplicates(placed.select(name.alias("doc_id"), "text")).where("kept").select("doc_id.place")
+    return placed.join(kept, "place", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

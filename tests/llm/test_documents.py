@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickpulse.llm import byte_bpe, language_id, licenses, minmax_hash, source_mix, toxicity
 from tests.llm.rows import ODD, documents, prose
 
@@ -72,6 +73,16 @@ def test_repeated_rows_give_each_shingle_set_once(spark):
     assert len(sets) == len({bytes(r.set_key) for r in sets}) == 2
 
 
+def test_one_row_of_each_group_is_kept(spark, scratch):
+    a, b, c = (prose(k, 60) for k in range(3))
+    rows = [(7, a), (7, a), (7, a), (8, a + " end"), (None, a), (None, b), (None, b), (9, c), (9, "another text under the same id")]
+    documents(spark, [(*r, "en", "a") for r in rows]).repartition(3).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(7, a), (None, b), *rows[-2:]], key=str)
+
+
 @pytest.mark.parametrize("leaf", [1, 3, 50])
 def test_joined_tokens_equal_one_pass(leaf):
     ranks = byte_bpe.read_ranks()
