@@ -1,14 +1,17 @@
 """Licence notices in documents, by the Dice coefficient over word bigrams.
 
-Every line, and every paragraph of several lines, is normalised to lower-case words and
-compared with the templates whose size allows a sufficient similarity. All of it is
-Spark expressions on each document's own row; nothing is shuffled.
+Every line and every paragraph is normalised to lower-case words and compared with the
+templates whose size allows a sufficient similarity. Notices inside longer passages are
+found by windows of a template's size, placed where telling word pairs occur. All of it
+is Spark expressions on each document's own row; nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +65,19 @@ TEMPLATES = {
 COMMON = frozenset("a an and as at by for from in is it language of on or program public source subject the this to under use with you".split())
 
 
-def _template_bigrams(text: str) -> list[str]:
+def _template_pairs(text: str) -> list[str]:
+    """All word bigrams in order."""
     words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+
+
+def _template_bigrams(text: str) -> list[str]:
+    return sorted(set(_template_pairs(text)))
+
+
+def _may_lack(bigrams: list[str], least: float) -> int:
+    """How many of a template's bigrams a sufficiently similar passage can lack."""
+    return len(bigrams) - math.ceil(len(bigrams) * least / (2 - least) - 1e-9)
 
 
 def _telling_words(templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> list[str]:
@@ -76,56 +89,149 @@ def _telling_words(templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> list
     chosen = set()
     for text in (t for texts in templates.values() for t in texts):
         bigrams = _template_bigrams(text)
-        may_lack = len(bigrams) - math.ceil(len(bigrams) * least / (2 - least) - 1e-9)
+        may_lack = _may_lack(bigrams, least)
         words = sorted({w for b in bigrams for w in b.split()}, key=lambda w: (w not in chosen, w in COMMON, -len(w), w))
         while sum(not chosen.isdisjoint(b.split()) for b in bigrams) <= may_lack:
             chosen.add(next(w for w in words if w not in chosen))
     return sorted(chosen)
 
 
+def _anchors(templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> dict[str, list[dict]]:
+    """Bigrams of which every sufficiently similar passage has at least one, with their places in the templates.
+
+    Those that few templates have come first.
+    """
+    texts = [t for own in templates.values() for t in own]
+    holders, places = Counter(b for t in texts for b in _template_bigrams(t)), defaultdict(list)
+    for number, text in enumerate(texts):
+        pairs, bigrams = _template_pairs(text), _template_bigrams(text)
+        chosen = sorted(bigrams, key=lambda b: (holders[b], pairs.count(b), b))[: _may_lack(bigrams, least) + 1]
+        for at, pair in enumerate(pairs):
+            if pair in chosen:
+                places[pair].append({"template": number, "at": at})
+    return dict(places)
+
+
+def _constant(value, kind: str) -> Column:
+    """A nested literal, which Spark evaluates once when it plans."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _known(templates) -> Column:
+    """All templates: ``licence``, their distinct bigrams ``own``, and the number of all their bigrams ``length``."""
+    rows = [
+        {"licence": name, "own": _template_bigrams(text), "length": len(_template_pairs(text))}
+        for name, texts in templates.items()
+        for text in texts
+    ]
+    return _constant(rows, "array<struct<licence: string, own: array<string>, length: int>>")
+
+
 def _once(value: Column) -> Column:
     """Exploding an array of one value makes Spark compute it once; later uses would otherwise repeat it."""
     return F.explode(F.array(value))
 
 
-def best_licence(bigrams: Column, templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> Column:
-    """``struct<similarity, licence>`` of the most similar template; ties go to the later name.
+def _similarity(bigrams: Column, template: Column) -> Column:
+    return 2.0 * F.size(F.array_intersect(bigrams, template["own"])) / (F.size(bigrams) + F.size(template["own"]))
 
-    With ``a`` and ``b`` bigrams, the coefficient is at most ``2 * min(a, b) / (a + b)``, so
-    only templates of a similar size are compared. Null if there is none.
+
+def _match(bigrams: Column, template: Column, start: Column, length: Column) -> Column:
+    """How well the passage of ``length`` bigrams from ``start`` on fits a template.
+
+    ``weight`` is the number of bigrams they share less those that only one of them has.
     """
-    known = F.array(
-        *(
-            F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, _template_bigrams(text))).alias("own"))
-            for name, texts in templates.items()
-            for text in texts
-        )
+    similarity = _similarity(bigrams, template)
+    weight = F.round((F.size(bigrams) + F.size(template["own"])) * (1.5 * similarity - 1), 6)
+    return F.struct(
+        weight.alias("weight"), similarity.alias("similarity"), template["licence"].alias("licence"), start.alias("start"), length.alias("length")
     )
-    n = F.size(bigrams)
-    near = F.filter(known, lambda t: 2.0 * F.least(n, F.size(t["own"])) >= least * (n + F.size(t["own"])) - 1e-9)
-    similarity = lambda t: 2.0 * F.size(F.array_intersect(bigrams, t["own"])) / (n + F.size(t["own"]))
-    return F.array_max(F.transform(near, lambda t: F.struct(similarity(t).alias("similarity"), t["licence"].alias("licence"))))
+
+
+def _whole_matches(pairs: Column, spans: Column, known: Column, least: float) -> Column:
+    """Matches of whole passages, given as spans ``(start, length)`` of bigrams.
+
+    With ``a`` and ``b`` bigrams, the coefficient is at most ``2 * min(a, b) / (a + b)``, so
+    only templates of a similar size are compared.
+    """
+
+    def matches(span: Column) -> Column:
+        bigrams = F.array_distinct(F.slice(pairs, span["start"] + 1, span["length"]))
+        n = F.size(bigrams)
+        near = F.filter(known, lambda t: 2.0 * F.least(n, F.size(t["own"])) >= least * (n + F.size(t["own"])) - 1e-9)
+        return F.transform(near, lambda t: _match(bigrams, t, span["start"], span["length"]))
+
+    return F.flatten(F.transform(spans, matches))
+
+
+def _window_matches(pairs: Column, windows: Column, known: Column) -> Column:
+    """Matches of windows ``(template, start)``, cut to begin and end with a bigram of their template."""
+
+    def match(window: Column) -> Column:
+        template = F.get(known, window["template"])
+        start = F.greatest(window["start"], F.lit(0))
+        inside = F.slice(pairs, start + 1, window["start"] + template["length"] - start)
+        hits = F.filter(F.transform(inside, lambda b, i: F.when(F.array_contains(template["own"], b), i)), lambda i: i.isNotNull())
+        first, length = start + F.array_min(hits), F.array_max(hits) - F.array_min(hits) + 1
+        return _match(F.array_distinct(F.slice(pairs, first + 1, length)), template, first, length)
+
+    return F.transform(windows, match)
+
+
+def _apart(matches: Column) -> Column:
+    """Of matches that overlap, the one of the greatest weight."""
+    overlap = lambda a, b: (a["start"] <= b["start"] + b["length"]) & (b["start"] <= a["start"] + a["length"])
+    add = lambda kept, m: F.when(F.exists(kept, lambda k: overlap(k, m)), kept).otherwise(F.concat(kept, F.array(m)))
+    return F.aggregate(F.sort_array(matches, asc=False), F.slice(matches, 1, 0), add)
 
 
 def licence_notices(docs: DataFrame, templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Every notice in documents ``(doc_id, text)``: ``doc_id, passage, licence, similarity``.
 
-    A passage is a line, or a paragraph of several lines. Null and empty texts have no
+    A passage is a line, a paragraph, or a part of one. Null and empty texts have no
     notices. Repeated rows have theirs each. Other columns are not read.
     """
     telling = rf"(?<![a-z0-9])(?:{'|'.join(_telling_words(templates, least))})(?![a-z0-9])"
-    lines = F.split("text", r"\r?\n")
-    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: p.contains("\n"))
+    known, anchors = _known(templates), _anchors(templates, least)
+    places = _constant(anchors, "map<string, array<struct<template: int, at: int>>>")
     hopeful = docs.select("doc_id", "text").where(F.lower("text").rlike(telling))
-    passages = hopeful.select("doc_id", F.explode(F.concat(lines, paragraphs)).alias("passage"))
-    passages = passages.where(F.lower("passage").rlike(telling))
-
-    words = F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " ")
-    words = passages.select("doc_id", "passage", _once(words).alias("words")).where(F.size("words") > 1)
-    neighbours = F.zip_with(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)"), lambda a, b: F.concat_ws(" ", a, b))
-    paired = words.select("doc_id", "passage", _once(F.array_distinct(neighbours)).alias("bigrams"))
-    found = paired.select("doc_id", "passage", _once(best_licence(F.col("bigrams"), templates, least)).alias("best"))
-    return found.where(F.col("best.similarity") >= least).select("doc_id", "passage", "best.licence", "best.similarity")
+    paragraphs = hopeful.select("doc_id", F.explode(F.split("text", r"\n\s*\n")).alias("paragraph"))
+    paragraphs = paragraphs.where(F.lower("paragraph").rlike(telling))
+
+    # Each word with what follows it up to the next one.
+    pieces = F.regexp_extract_all("paragraph", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    pieces = paragraphs.select("doc_id", _once(pieces).alias("pieces")).where(F.size("pieces") > 1)
+    words = F.transform("pieces", lambda p: F.lower(F.regexp_replace(p, r"[^\p{L}\p{N}]+", "")))
+    words = pieces.select("doc_id", "pieces", _once(words).alias("words"))
+    n = F.size("words")
+    neighbours = F.zip_with(F.slice("words", F.lit(1), n - 1), F.slice("words", F.lit(2), n - 1), lambda a, b: F.concat_ws(" ", a, b))
+    paired = words.select("doc_id", "pieces", _once(neighbours).alias("pairs"))
+
+    hits = F.filter(F.transform("pairs", lambda b, i: F.when(b.isin(list(anchors)), i)), lambda i: i.isNotNull())
+    placed = paired.select("doc_id", "pieces", "pairs", _once(hits).alias("hits")).where(F.size("hits") > 0)
+    last = F.filter(F.transform("pieces", lambda p, i: F.when(p.contains("\n"), i)), lambda i: i.isNotNull())
+    placed = placed.select("*", _once(last).alias("last"))  # the last word of each line but the final one
+
+    span = lambda start, length: F.struct(start.alias("start"), length.alias("length"))
+    starts = F.concat(F.array(F.lit(0)), F.transform("last", lambda i: i + 1))
+    lines = F.zip_with(starts, F.concat("last", F.array(F.size("pairs"))), lambda a, b: span(a, b - a))
+    spans = F.array_distinct(F.concat(lines, F.array(span(F.lit(0), F.size("pairs")))))
+    spans = F.filter(spans, lambda s: F.exists("hits", lambda h: (h >= s["start"]) & (h < s["start"] + s["length"])))
+    window = lambda h: F.transform(
+        F.element_at(places, F.get("pairs", h)), lambda p: F.struct(p["template"].alias("template"), (h - p["at"]).alias("start"))
+    )
+    windows = F.array_distinct(F.flatten(F.transform("hits", window)))
+    sought = placed.select("doc_id", "pieces", "pairs", _once(spans).alias("spans"), "hits")
+    sought = sought.select("doc_id", "pieces", "pairs", "spans", _once(windows).alias("windows"))
+
+    pairs = F.col("pairs")
+    matches = F.concat(_whole_matches(pairs, F.col("spans"), known, least), _window_matches(pairs, F.col("windows"), known))
+    matches = F.array_distinct(F.filter(matches, lambda m: m["similarity"] >= least))
+    matched = sought.select("doc_id", "pieces", _once(matches).alias("matches")).where(F.size("matches") > 0)
+    found = matched.select("doc_id", "pieces", F.explode(_apart(F.col("matches"))).alias("m"))
+    passage = F.array_join(F.slice("pieces", F.col("m.start") + 1, F.col("m.length") + 1), "")
+    passage = F.regexp_replace(passage, r"\s[^\p{L}\p{N}]*$", "")
+    return found.select("doc_id", passage.alias("passage"), "m.licence", "m.similarity")
 
 
 def document_licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

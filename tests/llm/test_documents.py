@@ -192,6 +192,24 @@ def test_licence_notices_equal_brute_force(spark):
     assert {k[0] for k in got} == {k[0] for k in want}
 
 
+def test_licence_notices_inside_other_text(spark):
+    header = """# frobnicate.py - made up for the test
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# It reads all its settings from the file given as the first argument,
+# and writes the results next to it."""
+    running = "The tool was written last year. Released under the MIT License. The manual tells more about it."
+    two = "All code here is licensed under the MIT License, while the pictures are licensed under CC BY 4.0, as the authors wished."
+    rows = [(1, header, "en", "a"), (2, running, "en", "a"), (3, two, "en", "a"), (4, header.replace("#", " *"), "en", "a")]
+    found = licenses.licence_notices(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(1, "gpl-3.0"), (2, "mit"), (3, "cc-by-4.0"), (3, "mit"), (4, "gpl-3.0")]
+    assert {r.passage for r in found if r.doc_id == 2} == {"Released under the MIT License."}
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).where(F.lit(False))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
