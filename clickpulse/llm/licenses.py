@@ -20,7 +20,47 @@ from clickpulse.sources.tables import read_table
 
 LEAST_SIMILARITY = 0.75
 
-# The notices by which texts and source files declare their licence.
+
+
+def _gnu(kind: str, version: str, date: str, thing: str = "program") -> tuple[str, ...]:
+    """Notices of a GNU licence, and the opening of its full text."""
+    name = f"GNU {kind}General Public License"
+    terms = f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the {name}"
+    return (
+        f"This work is licensed under the {name}, version {version}",
+        f"Licensed under the {name} v{version}",
+        f"{terms} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"{terms} version {version} as published by the Free Software Foundation.",
+        f"{name} Version {version}, {date}",
+    )
+
+
+def _creative_commons(short: str, long: str, version: str, edition: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {short} {version}",
+        f"This work is licensed under a Creative Commons {long} {version} {edition} License",
+        f"Creative Commons {long} {version} {edition} Public License",
+    )
+
+
+_CC_KINDS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_EDITIONS = {"4.0": "International", "3.0": "Unported", "2.0": "Generic"}
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
+# The notices by which texts and source files declare their licence, and the openings of full licence texts.
 TEMPLATES = {
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
@@ -29,6 +69,7 @@ TEMPLATES = {
         "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
         "specific language governing permissions and limitations under the License.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
     "mit": (
         "Released under the MIT License",
@@ -43,21 +84,45 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
-    "gpl-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
+    "bsd-2-clause": ("Licensed under the BSD 2-Clause License", _BSD_CONDITIONS),
+    "bsd-3-clause": (
+        "Licensed under the BSD 3-Clause License",
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+    ),
+    "isc": (
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "unlicense": (
+        "Released under the Unlicense",
+        "This is free and unencumbered software released into the public domain.",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
+    ),
+    "gpl-2.0": _gnu("", "2", "June 1991"),
+    "gpl-3.0": _gnu("", "3", "29 June 2007"),
+    "lgpl-2.1": _gnu("Lesser ", "2.1", "February 1999", "library"),
+    "lgpl-3.0": _gnu("Lesser ", "3", "29 June 2007"),
+    "agpl-3.0": _gnu("Affero ", "3", "19 November 2007"),
     "mpl-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Licensed under the Mozilla Public License, version 2.0",
+        "Mozilla Public License Version 2.0",
     ),
-    "cc-by-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "cc-by-nc-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc0-1.0": (
+        "Licensed under CC0 1.0",
+        "This work is released under the CC0 1.0 Universal Public Domain Dedication",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "CC0 1.0 Universal",
     ),
+} | {
+    f"cc-{short.lower()}-{version}": _creative_commons(short, long, version, edition)
+    for short, long in _CC_KINDS.items()
+    for version, edition in _CC_EDITIONS.items()
 }
 
 
@@ -132,8 +197,9 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _similarity(bigrams: Column, template: Column) -> Column:
-    return 2.0 * F.size(F.array_intersect(bigrams, template["own"])) / (F.size(bigrams) + F.size(template["own"]))
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, also within a lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _match(bigrams: Column, template: Column, start: Column, length: Column) -> Column:
@@ -141,10 +207,16 @@ def _match(bigrams: Column, template: Column, start: Column, length: Column) ->
 
     ``weight`` is the number of bigrams they share less those that only one of them has.
     """
-    similarity = _similarity(bigrams, template)
-    weight = F.round((F.size(bigrams) + F.size(template["own"])) * (1.5 * similarity - 1), 6)
-    return F.struct(
-        weight.alias("weight"), similarity.alias("similarity"), template["licence"].alias("licence"), start.alias("start"), length.alias("length")
+    both = F.size(bigrams) + F.size(template["own"])
+    return _let(
+        F.size(F.array_intersect(bigrams, template["own"])),
+        lambda common: F.struct(
+            (3 * common - both).alias("weight"),
+            (2.0 * common / both).alias("similarity"),
+            template["licence"].alias("licence"),
+            start.alias("start"),
+            length.alias("length"),
+        ),
     )
 
 
@@ -155,27 +227,29 @@ def _whole_matches(pairs: Column, spans: Column, known: Column, least: float) ->
     only templates of a similar size are compared.
     """
 
-    def matches(span: Column) -> Column:
-        bigrams = F.array_distinct(F.slice(pairs, span["start"] + 1, span["length"]))
+    def matches(span: Column, bigrams: Column) -> Column:
         n = F.size(bigrams)
         near = F.filter(known, lambda t: 2.0 * F.least(n, F.size(t["own"])) >= least * (n + F.size(t["own"])) - 1e-9)
         return F.transform(near, lambda t: _match(bigrams, t, span["start"], span["length"]))
 
-    return F.flatten(F.transform(spans, matches))
+    own = lambda span: F.array_distinct(F.slice(pairs, span["start"] + 1, span["length"]))
+    return F.flatten(F.transform(spans, lambda span: _let(own(span), lambda bigrams: matches(span, bigrams))))
 
 
 def _window_matches(pairs: Column, windows: Column, known: Column) -> Column:
     """Matches of windows ``(template, start)``, cut to begin and end with a bigram of their template."""
 
-    def match(window: Column) -> Column:
-        template = F.get(known, window["template"])
+    def cut(window: Column, template: Column) -> Column:
         start = F.greatest(window["start"], F.lit(0))
         inside = F.slice(pairs, start + 1, window["start"] + template["length"] - start)
-        hits = F.filter(F.transform(inside, lambda b, i: F.when(F.array_contains(template["own"], b), i)), lambda i: i.isNotNull())
-        first, length = start + F.array_min(hits), F.array_max(hits) - F.array_min(hits) + 1
-        return _match(F.array_distinct(F.slice(pairs, first + 1, length)), template, first, length)
+        hits = F.filter(F.transform(inside, lambda b, i: F.when(F.array_contains(template["own"], b), start + i)), lambda i: i.isNotNull())
+        return _let(hits, lambda h: F.struct(F.get(h, F.lit(0)).alias("first"), (F.element_at(h, -1) - F.get(h, F.lit(0)) + 1).alias("length")))
+
+    def match(window: Column, template: Column) -> Column:
+        own = lambda c: F.array_distinct(F.slice(pairs, c["first"] + 1, c["length"]))
+        return _let(cut(window, template), lambda c: _let(own(c), lambda bigrams: _match(bigrams, template, c["first"], c["length"])))
 
-    return F.transform(windows, match)
+    return F.transform(windows, lambda w: _let(F.get(known, w["template"]), lambda template: match(w, template)))
 
 
 def _apart(matches: Column) -> Column:
@@ -188,19 +262,17 @@ def _apart(matches: Column) -> Column:
 def licence_notices(docs: DataFrame, templates=TEMPLATES, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Every notice in documents ``(doc_id, text)``: ``doc_id, passage, licence, similarity``.
 
-    A passage is a line, a paragraph, or a part of one. Null and empty texts have no
+    A passage is a line, a paragraph, or any other run of words. Null and empty texts have no
     notices. Repeated rows have theirs each. Other columns are not read.
     """
     telling = rf"(?<![a-z0-9])(?:{'|'.join(_telling_words(templates, least))})(?![a-z0-9])"
     known, anchors = _known(templates), _anchors(templates, least)
     places = _constant(anchors, "map<string, array<struct<template: int, at: int>>>")
     hopeful = docs.select("doc_id", "text").where(F.lower("text").rlike(telling))
-    paragraphs = hopeful.select("doc_id", F.explode(F.split("text", r"\n\s*\n")).alias("paragraph"))
-    paragraphs = paragraphs.where(F.lower("paragraph").rlike(telling))
 
     # Each word with what follows it up to the next one.
-    pieces = F.regexp_extract_all("paragraph", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
-    pieces = paragraphs.select("doc_id", _once(pieces).alias("pieces")).where(F.size("pieces") > 1)
+    pieces = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    pieces = hopeful.select("doc_id", _once(pieces).alias("pieces")).where(F.size("pieces") > 1)
     words = F.transform("pieces", lambda p: F.lower(F.regexp_replace(p, r"[^\p{L}\p{N}]+", "")))
     words = pieces.select("doc_id", "pieces", _once(words).alias("words"))
     n = F.size("words")
@@ -209,14 +281,17 @@ def licence_notices(docs: DataFrame, templates=TEMPLATES, least: float = LEAST_S
 
     hits = F.filter(F.transform("pairs", lambda b, i: F.when(b.isin(list(anchors)), i)), lambda i: i.isNotNull())
     placed = paired.select("doc_id", "pieces", "pairs", _once(hits).alias("hits")).where(F.size("hits") > 0)
-    last = F.filter(F.transform("pieces", lambda p, i: F.when(p.contains("\n"), i)), lambda i: i.isNotNull())
-    placed = placed.select("*", _once(last).alias("last"))  # the last word of each line but the final one
-
-    span = lambda start, length: F.struct(start.alias("start"), length.alias("length"))
-    starts = F.concat(F.array(F.lit(0)), F.transform("last", lambda i: i + 1))
-    lines = F.zip_with(starts, F.concat("last", F.array(F.size("pairs"))), lambda a, b: span(a, b - a))
-    spans = F.array_distinct(F.concat(lines, F.array(span(F.lit(0), F.size("pairs")))))
-    spans = F.filter(spans, lambda s: F.exists("hits", lambda h: (h >= s["start"]) & (h < s["start"] + s["length"])))
+
+    def spans_between(ends: str) -> Column:
+        """Spans of bigrams between the places where the text between words matches a pattern."""
+        last = F.filter(F.transform("pieces", lambda p, i: F.when(p.rlike(ends), i)), lambda i: i.isNotNull())
+        bounds = F.concat(F.array(F.lit(-1)), last, F.array(F.size("pairs")))
+        span = lambda a, b: F.struct((a + 1).alias("start"), (b - a - 1).alias("length"))
+        return F.zip_with(F.slice(bounds, F.lit(1), F.size(bounds) - 1), F.slice(bounds, F.lit(2), F.size(bounds) - 1), span)
+
+    lines_and_paragraphs = F.array_distinct(F.concat(spans_between(r"\n"), spans_between(r"\n\s*\n")))
+    placed = placed.select("*", _once(lines_and_paragraphs).alias("passages"))
+    spans = F.filter("passages", lambda s: F.exists("hits", lambda h: (h >= s["start"]) & (h < s["start"] + s["length"])))
     window = lambda h: F.transform(
         F.element_at(places, F.get("pairs", h)), lambda p: F.struct(p["template"].alias("template"), (h - p["at"]).alias("start"))
     )

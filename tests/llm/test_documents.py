@@ -210,6 +210,30 @@ def test_licence_notices_inside_other_text(spark):
     assert {r.passage for r in found if r.doc_id == 2} == {"Released under the MIT License."}
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = [
+        ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("lgpl-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        ("agpl-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+        ("gpl-2.0", gnu.format("program", "", "2")),
+        ("lgpl-2.1", gnu.format("library", "Lesser ", "2.1")),
+        ("agpl-3.0", gnu.format("program", "Affero ", "3")),
+        ("gpl-2.0", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc."),
+        ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("cc-by-sa-3.0", "Licensed under CC BY-SA 3.0."),
+        ("cc0-1.0", "Licensed under CC0 1.0."),
+        ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+        ("bsd-3-clause", licenses.TEMPLATES["bsd-3-clause"][1]),
+        ("bsd-2-clause", licenses.TEMPLATES["bsd-2-clause"][1]),
+    ]
+    rows = [(i, f"{prose(i, 9)} {text} {prose(i, 9)}", "en", "a") for i, (_, text) in enumerate(notices)]
+    got = sorted((r.doc_id, r.licence) for r in licenses.licence_notices(documents(spark, rows)).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).where(F.lit(False))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
