@@ -2,21 +2,21 @@
 
 URLs that a rule decides teach two variable-order Markov models, one of accepted and
 one of rejected URLs. A URL without a rule is judged by the difference of its
-log-likelihoods per byte, against a threshold calibrated on URLs held back.
+log-likelihoods per byte, against a threshold calibrated on URLs held back. The models
+are exact counts in a distributed table, which grows with the URLs.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.text_bytes import mix, runs
+from clickpulse.llm.text_bytes import runs
+from clickpulse.session import ensure_rdd_checkpoint_dir
 from clickpulse.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -30,9 +30,14 @@ RULES = (
     (BLOCK, "net", "/fr/"),
 )
 
-# Bytes of context at most, and table cells for the counts of contexts and of their next bytes.
+# Bytes of context at most. A gram is a byte with its context: their number above, the bytes below.
 LONGEST = 5
-CELLS = 1 << 18
+# Marks the total of a context among the counts of grams.
+TOTAL = 1 << 60
+# Contexts of up to so many bytes are few but in demand everywhere, so their counts are dealt out in copies.
+SHORT, COPIES = 1, 64
+# The most frequent grams, whose values every task gets.
+FREQUENT = 1000
 # Counts that the next shorter context's estimate weighs as much as.
 SMOOTHING = 2.0
 # One URL in so many is held back for calibration, which sorts scores into bins this wide.
@@ -59,91 +64,109 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _cells(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length of context, shortest first: the bytes that have so much before them in
-    their URL, and the cells of their context and of context and byte."""
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    wide = data.astype(np.uint64)
-    context = np.zeros(len(data), np.uint64)
-    for n in range(LONGEST + 1):
-        if n:
-            context[n:] |= wide[:-n] << np.uint64(8 * n)
-        at = np.flatnonzero(place >= n)
-        tagged = context[at] | np.uint64(n << 56)
-        yield at, *((mix(mix(x) + np.uint64(1)) >> np.uint64(46)).astype(np.int64) for x in (tagged, tagged | wide[at]))
-
-
-@dataclass
-class UrlModel:
-    """Counts per verdict (accepted, rejected), kind (context, with next byte) and cell; the least score to accept."""
-
-    counts: np.ndarray
-    threshold: float = 0.0
-
-    def scores(self, urls: pa.Array) -> np.ndarray:
-        """Log-likelihood as an accepted URL less that as a rejected one, per byte; 0 for an empty URL."""
-        out = np.zeros(len(urls))
-        for first, last, data, offsets in runs(urls):
-            chance = np.full((2, len(data)), 1 / 256)
-            for at, context, follows in _cells(data, offsets):
-                for k in range(2):
-                    seen, all_seen = self.counts[k, 1][follows], self.counts[k, 0][context]
-                    # Cells can be shared by chance, so a byte may seem more frequent than its context.
-                    chance[k, at] = (np.minimum(seen, all_seen) + SMOOTHING * chance[k, at]) / (all_seen + SMOOTHING)
-            summed = np.concatenate([[0], np.cumsum(np.log(chance[0]) - np.log(chance[1]))])
-            out[first:last] = (summed[offsets[1:]] - summed[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
-        return out
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums a task's counts before anything is shuffled."""
-    counts = np.zeros((2, 2, CELLS), np.int64)
-    for batch in batches:
-        accepted = np.array(batch.column("verdict").to_pylist()) == ALLOW
-        for first, last, data, offsets in runs(batch.column("url")):
-            kind = np.repeat(np.where(accepted[first:last], 0, 1), np.diff(offsets))
-            for at, context, follows in _cells(data, offsets):
-                for k in range(2):
-                    own = kind[at] == k
-                    counts[k, 0] += np.bincount(context[own], minlength=CELLS)
-                    counts[k, 1] += np.bincount(follows[own], minlength=CELLS)
-    cell = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), pa.array(counts.ravel()[cell], pa.int64())], ["cell", "n"])
-
-
-def score(url: Column, model) -> Column:
-    """The score of each URL; ``model`` is a Spark broadcast of a UrlModel. Null counts as empty."""
-    return F.arrow_udf(lambda urls: pa.array(model.value.scores(urls), pa.float64()), "double")(url)
-
-
-def learn(judged: DataFrame) -> UrlModel:
-    """Fits both models on all URLs ``(url, verdict)``.
-
-    What reaches the driver is bounded: counts by table cell, and calibration scores by
-    bin. With URLs of one verdict only, everything gets that verdict; with none at all,
+def grams(url: Column) -> Column:
+    """Each byte of a URL with the longest context it has there, as one number. Null counts as empty."""
+
+    def found(urls: pa.Array) -> pa.Array:
+        values, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        for _, _, data, offsets in runs(urls):
+            place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+            gram = np.minimum(place, LONGEST) << 56
+            for n in range(LONGEST + 1):
+                at = np.flatnonzero(place >= n)
+                gram[at] |= data[at - n].astype(np.int64) << (8 * n)
+            values.append(gram)
+            sizes.append(np.diff(offsets))
+        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(values))
+
+    return F.arrow_udf(found, "array<long>")(url)
+
+
+def _shorter(n: int) -> Column:
+    """The gram with only ``n`` bytes of its context."""
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * (n + 1)) - 1)).bitwiseOR(F.lit(n << 56))
+
+
+def _context(gram: Column, n: int) -> Column:
+    """The key of the total of a gram's context of ``n`` bytes."""
+    return F.shiftright(gram.bitwiseAND(F.lit((1 << 56) - 1)), 8).bitwiseOR(F.lit(TOTAL | n << 56))
+
+
+def _counts(taught: DataFrame) -> DataFrame:
+    """``key, copy, accepted, rejected``: how often each gram and each context occurs in URLs ``(gram, verdict)``."""
+    each = [F.sum(F.when(F.col("verdict") == v, 1).otherwise(0)).alias(name) for v, name in ((ALLOW, "accepted"), (BLOCK, "rejected"))]
+    longest = taught.groupBy("gram").agg(*each)
+    keys = [
+        F.when(F.shiftright("gram", 56) >= n, F.array(*(F.struct(F.lit(n).alias("n"), k.alias("key")) for k in (_shorter(n), _context(_shorter(n), n)))))
+        for n in range(LONGEST + 1)
+    ]
+    every = longest.select(F.explode(F.flatten(F.filter(F.array(*keys), lambda k: k.isNotNull()))).alias("k"), "accepted", "rejected")
+    counts = every.groupBy("k.n", "k.key").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+    copies = F.sequence(F.lit(0), F.when(F.col("n") <= SHORT, COPIES - 1).otherwise(0))
+    return counts.select("key", F.explode(copies).alias("copy"), "accepted", "rejected")
+
+
+def _gains(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """``gram, n, gain`` of ``wanted (gram, n)``: the log-likelihood as part of an accepted URL less that of a rejected one."""
+    spread = F.pmod(F.xxhash64("gram"), F.lit(COPIES)).cast("int")
+    slots = [
+        F.struct(F.lit(2 * n + total).alias("slot"), key.alias("key"), (spread if n <= SHORT else F.lit(0)).alias("copy"))
+        for n in range(LONGEST + 1)
+        for total, key in enumerate((_shorter(n), _context(_shorter(n), n)))
+    ]
+    # A gram at the start of a URL has no longer contexts.
+    own = F.slice(F.array(*slots), F.lit(1), (2 * (F.shiftright("gram", 56) + 1)).cast("int"))
+    sought = wanted.select("gram", "n", F.explode(own).alias("s")).select("gram", "n", "s.*")
+    sides = ("accepted", "rejected")
+    seen = [F.sum(F.when(F.col("slot") == k, F.col(side)).otherwise(0)).alias(f"{side}{k}") for side in sides for k in range(len(slots))]
+    found = sought.join(counts, ["key", "copy"], "left").na.fill(0, list(sides)).groupBy("gram", "n").agg(*seen)
+    chances = []
+    for side in sides:
+        chance = F.lit(1 / 256)
+        for n in range(LONGEST + 1):
+            chance = (F.col(f"{side}{2 * n}") + SMOOTHING * chance) / (F.col(f"{side}{2 * n + 1}") + SMOOTHING)
+        chances.append(F.log(chance))
+    return found.select("gram", "n", (chances[0] - chances[1]).alias("gain"))
+
+
+def _held_back() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(CALIBRATION)) == 0
+
+
+def scores(urls: DataFrame) -> DataFrame:
+    """``row, score`` of ``urls (row, url, verdict)``, learned from those with a verdict that are not held back.
+
+    The score is the log-likelihood as an accepted URL less that as a rejected one, per
+    byte. Empty URLs have none.
+    """
+    taught = urls.where(F.col("verdict").isNotNull() & ~_held_back())
+    counts = _counts(taught.select("verdict", F.explode(grams(F.col("url"))).alias("gram")))
+    places = urls.select("row", F.explode(grams(F.col("url"))).alias("gram"))
+    gains = _gains(places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), counts).checkpoint()
+    frequent = gains.orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram", F.col("gain").alias("known"))
+    placed = places.join(F.broadcast(frequent), "gram", "left")
+    rest = placed.where("known IS NULL").select("row", "gram").join(gains, "gram").select("row", "gain")
+    every = placed.where("known IS NOT NULL").select("row", F.col("known").alias("gain")).unionByName(rest)
+    return every.groupBy("row").agg(F.avg("gain").alias("score"))
+
+
+def least_score(scored: DataFrame) -> float:
+    """The score from which on a URL is accepted, by the held-back ones of ``scored (url, verdict, score)``.
+
+    With URLs of one verdict only, everything gets that verdict; with none at all,
     everything is accepted.
     """
-    context = judged.sparkSession.sparkContext
-    judged = judged.where("url IS NOT NULL").select("url", "verdict")
-    held_back = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION)) == 0
-    counts = np.zeros(4 * CELLS)
-    found = judged.where(~held_back).mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["cell"]] = found["n"]
-    model = UrlModel(counts.reshape(2, 2, CELLS))
-
-    scored = judged.where(held_back).withColumn("score", score(F.col("url"), context.broadcast(model)))
+    judged = scored.where(F.col("verdict").isNotNull() & F.col("url").isNotNull() & _held_back())
     # A score per byte lies between the logarithms of the smallest chances, so the bins are few.
-    bins = scored.groupBy(F.floor(F.col("score") / BIN).alias("bin"), "verdict").count().collect()
+    bins = judged.groupBy(F.floor(F.col("score") / BIN).alias("bin"), "verdict").count().collect()
     rows = {v: {r.bin: r["count"] for r in bins if r.verdict == v} for v in (ALLOW, BLOCK)}
     if not rows[ALLOW] or not rows[BLOCK]:
-        model.threshold = np.inf if rows[BLOCK] else -np.inf
-        return model
+        return np.inf if rows[BLOCK] else -np.inf
     edges = np.arange(min(r.bin for r in bins), max(r.bin for r in bins) + 2)
     accepted, rejected = (np.array([rows[v].get(b, 0) for b in edges]) / sum(rows[v].values()) for v in (ALLOW, BLOCK))
     # Share of accepted URLs below an edge and of rejected ones from it on; the middle of the best edges.
     wrong = np.concatenate([[0], np.cumsum(accepted)[:-1]]) + rejected[::-1].cumsum()[::-1]
-    model.threshold = float(np.median(edges[wrong <= wrong.min() + 1e-12]) * BIN)
-    return model
+    return float(np.median(edges[wrong <= wrong.min() + 1e-12]) * BIN)
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -152,15 +175,14 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     The verdict is the rule's, else that of the language models. A null or empty URL
     has empty parts and score 0. Rows stay as they are; other columns are not read.
     """
+    ensure_rdd_checkpoint_dir(pages.sparkSession)
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     parts = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    model = learn(parts.where("match IS NOT NULL").select("url", F.col("match.verdict").alias("verdict")))
-    scored = parts.withColumn("score", score(F.col("url"), pages.sparkSession.sparkContext.broadcast(model)))
-    judged = F.when(F.col("score") >= model.threshold, ALLOW).otherwise(BLOCK)
-    return scored.select(
-        "page_id", "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", judged).alias("verdict"), "score"
-    )
+    parts = parts.select("page_id", "url", "host", "path", "match.*", F.monotonically_increasing_id().alias("row")).checkpoint()
+    scored = parts.join(scores(parts.select("row", "url", "verdict")), "row", "left").na.fill(0.0, ["score"]).checkpoint()
+    judged = F.when(F.col("score") >= least_score(scored), ALLOW).otherwise(BLOCK)
+    return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", judged).alias("verdict"), "score")
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

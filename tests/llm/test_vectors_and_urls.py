@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -75,11 +76,35 @@ def test_url_models_generalise(spark):
     # Made-up addresses: rejected ones sell things, accepted ones are articles.
     good = [(f"http://news{i % 9}.org/article/story-{i}", "allow") for i in range(300)]
     bad = [(f"http://win{i % 9}.biz/cheap-pills/buy?{i}", "block") for i in range(300)]
-    model = url_filter.learn(spark.createDataFrame(good + bad, "url string, verdict string"))
-    import pyarrow as pa
-
-    a, b, empty = model.scores(pa.array(["http://news77.org/article/new-story", "http://win88.biz/cheap-pills/now", None]))
-    assert a > model.threshold > b and empty == 0
+    new = [("http://news77.org/article/new-story", None), ("http://win88.biz/cheap-pills/now", None), (None, None)]
+    rows = [(i, *r) for i, r in enumerate(new + good + bad)]
+    urls = spark.createDataFrame(rows, "row long, url string, verdict string")
+    scored = urls.join(url_filter.scores(urls), "row", "left").na.fill(0.0, ["score"])
+    a, b, empty = (r.score for r in scored.where("row < 3").orderBy("row").collect())
+    assert a > url_filter.least_score(scored) > b and empty == 0
+
+
+def test_url_scores_are_exact_with_many_contexts(spark):
+    draw = np.random.default_rng(4)
+    texts = ["".join(map(chr, draw.integers(97, 123, 40))) for _ in range(3000)]  # over 300,000 distinct contexts
+    rows = [(i, t, ("allow", "block")[i % 2]) for i, t in enumerate(texts)]
+    urls = spark.createDataFrame(rows, "row long, url string, verdict string")
+    held = {r.row for r in urls.where(url_filter._held_back()).collect()}
+    seen = {"allow": Counter(), "block": Counter()}
+    for i, t, verdict in rows:
+        if i not in held:
+            seen[verdict].update(key for at in range(40) for n in range(min(at, 5) + 1) for key in (t[at - n : at + 1], (t[at - n : at],)))
+    got = {r.row: r.score for r in url_filter.scores(urls).collect()}
+    assert len(got) == 3000
+    for i, t, _ in rows[:200]:
+        total = 0.0
+        for at in range(40):
+            for sign, counts in ((1, seen["allow"]), (-1, seen["block"])):
+                chance = 1 / 256
+                for n in range(min(at, 5) + 1):
+                    chance = (counts[t[at - n : at + 1]] + 2 * chance) / (counts[(t[at - n : at],)] + 2)
+                total += sign * np.log(chance)
+        assert abs(got[i] - total / 40) < 1e-9
 
 
 def test_revisits_equal_brute_force(spark):
