@@ -55,6 +55,9 @@ def test_bounds_hold():
     draw = np.random.default_rng(6)
     x, asked, references = (draw.normal(size=(n, 5)) * 10 for n in (400, 50, 7))
     place = hard.places(x, references)
-    least, most = hard.score_bounds(hard.places(asked, references), place, place)
+    asked_place = hard.places(asked, references)
+    least, most = hard.score_bounds(asked_place, place, place)
     scores = asked @ x.T
-    assert (least <= scores).all() and (scores <= most).all() and (most - least).mean() < 300
+    assert (least <= scores).all() and (scores <= most).all()
+    # Without angles, a score lies between minus and plus the product of both lengths.
+    assert (most - least).mean() < 0.5 * (2 * asked_place[:, -1:] * place[:, -1]).mean()
