@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.json import decode_counts_json as decode_counts
 from clickpulse.functions.times import batch_row_key as row_key_of
 from clickpulse.operators import filters
 from clickpulse.plans.sql_text import decimal_number, event_ts, long_exact
 from clickpulse.schema import COUNTS_KEY, EVENT_FIELDS, ID_FIELDS
+from clickpulse.session import ensure_rdd_checkpoint_dir
 from clickpulse.sources import messages
 from clickpulse.sources.tables import read_table
 
@@ -102,9 +102,8 @@ FROM (SELECT partition, "offset", {IS_OBJECT_SQL} AS is_object,
 
 def decode_counts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views, carts and purchases of every counts message (nulls when not an object)."""
-    msgs = count_messages(spark, tables_dir)
-    views, carts, purchases = decode_counts("value")
-    return msgs.select("partition", "offset", views.alias("views"), carts.alias("carts"), purchases.alias("purchases"))
+    decoded = messages.with_decoded_counts(count_messages(spark, tables_dir))
+    return decoded.select("partition", "offset", "views", "carts", "purchases")
 
 
 BATCH_ROW_KEY_SQL = """
@@ -168,7 +167,10 @@ def heavy_hitters_from_counts(counts: DataFrame, share: float = 0.01) -> DataFra
     """Products drawing at least ``share`` of all views, from per-product counts.
 
     The total is a single scalar. The counts are exact, so any stated error bound holds.
+    They are kept for both uses.
     """
+    ensure_rdd_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
     total = counts.agg(F.sum("views")).first()[0] or 0
     return counts.where(F.col("views") >= F.lit(share * total)).select(
         "product_id", F.col("views").cast("double").alias("views_estimate")

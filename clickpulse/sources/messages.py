@@ -7,10 +7,10 @@ at hand and for backfills.  Batch and streaming reads give the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.json import message_problem, parse_message_fields, typed_event_columns
+from clickpulse.functions.json import counts_fields, message_problem, parse_message_fields, typed_event_columns
 from clickpulse.schema import ENVELOPE_SCHEMA
 
 ENVELOPE_COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
@@ -62,11 +62,22 @@ def read_envelope_stream(
     return reader.parquet(location).select(*ENVELOPE_COLUMNS)
 
 
+def _computed_once(value: Column) -> Column:
+    """The value from a generator, whose result Spark never computes anew for each later use."""
+    return F.explode(F.array(value))
+
+
 def with_parsed_fields(messages: DataFrame) -> DataFrame:
-    """Adds ``fields`` (the event fields as text) and ``problem`` (null when accepted)."""
-    return messages.withColumn("fields", parse_message_fields("value")).withColumn(
-        "problem", message_problem("value", "fields")
-    )
+    """Adds ``fields`` (the event fields as text) and ``problem`` (null when accepted); each message is parsed once."""
+    parsed = messages.select("*", _computed_once(parse_message_fields("value")).alias("fields"))
+    return parsed.withColumn("problem", message_problem("value", "fields"))
+
+
+def with_decoded_counts(messages: DataFrame) -> DataFrame:
+    """Adds ``views``, ``carts`` and ``purchases`` of counts messages, nulls where the value is not a JSON object."""
+    counts = messages.select("*", _computed_once(counts_fields("value")).alias("counts"))
+    columns = {"views": F.col("counts.view"), "carts": F.col("counts.cart"), "purchases": F.col("counts.purchase")}
+    return counts.withColumns(columns).drop("counts")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -5,24 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.json import decode_counts_json
 from clickpulse.operators.ordering import top_n
 from clickpulse.schema import COUNTS_KEY, LIVE_POINTS
+from clickpulse.sources.messages import with_decoded_counts
 from clickpulse.streaming.batches import run_to_files
 
 
 def counts_points(messages: DataFrame, key: str = COUNTS_KEY) -> DataFrame:
     """``seq, point_time, views, carts, purchases`` for every counts message that is a
     point: keyed ``key`` exactly and holding a JSON object."""
-    views, carts, purchases = decode_counts_json("value")
-    points = messages.where(F.col("key") == key).select(
-        F.col("offset").alias("seq"),
-        F.col("timestamp").alias("point_time"),
-        views.alias("views"),
-        carts.alias("carts"),
-        purchases.alias("purchases"),
-    )
-    return points.where(F.col("views").isNotNull())
+    points = with_decoded_counts(messages.where(F.col("key") == key)).where(F.col("views").isNotNull())
+    return points.select(F.col("offset").alias("seq"), F.col("timestamp").alias("point_time"), "views", "carts", "purchases")
 
 
 def run_series_table(stream: DataFrame, table_dir: str, checkpoint: str, *, available_now: bool = True):

@@ -10,6 +10,7 @@ from clickpulse.operators.graph import coview_rank
 from clickpulse.plans import stores
 from clickpulse.plans.exports import publish_events, read_topic
 from clickpulse.schema import EVENT_SCHEMA
+from clickpulse.sources.messages import with_decoded_counts, with_parsed_fields
 from clickpulse.streaming import store_job, windows
 from clickpulse.streaming.batches import batch_folder, write_batch
 from clickpulse.streaming.live_series import latest_points
@@ -26,6 +27,30 @@ def test_only_real_json_is_accepted(spark):
     assert counts[0] == 1 and counts[2] is None and counts[3] is None
 
 
+def test_a_message_ends_where_its_text_ends(spark):
+    # Made-up messages that close the brackets around them, or go on after their end.
+    good = '{"event_type":"view","view":1}'
+    bad = [good + more for more in ("] trailing", "]", "],[", "]]", "}", ",", f",{good}", f"] {good}", ',{"#end":""}]', " x", "\n]\n")]
+    df = spark.createDataFrame([(v,) for v in [good, f" {good}\n", *bad]], "value string")
+    parsed = with_parsed_fields(df).collect()
+    assert [r.problem for r in parsed] == [None] * 2 + ["malformed"] * len(bad)
+    assert [r.views for r in with_decoded_counts(df).collect()] == [1] * 2 + [None] * len(bad)
+
+
+def test_numbers_keep_their_text(spark):
+    # A made-up message with unquoted numbers, also in a nested value and in texts that look like one.
+    value = (
+        '{"event_type":1.10, "price" : 1e3,"product_id":-0,"user_id":123456789012345678901234567890,'
+        '"brand":"a\\"b\\\\","category_code":"\\",\\"x\\":7,","event_time":{"a":[1.50,"2.0"]},"user_session":"9.90"}'
+    )
+    bad = ['{"event_type":01}', '{"event_type":1.}', '{"event_type":+1}', '{"event_type":1 2}', '{"event_type":.5}']
+    first, *others = with_parsed_fields(spark.createDataFrame([(v,) for v in [value, *bad]], "value string")).collect()
+    f = first.fields
+    assert (f.event_type, f.price, f.product_id, f.user_id) == ("1.10", "1e3", "-0", "123456789012345678901234567890")
+    assert (f.brand, f.category_code, f.event_time, f.user_session) == ('a"b\\', '","x":7,', '{"a":[1.50,"2.0"]}', "9.90")
+    assert [r.problem for r in others] == ["malformed"] * len(bad)
+
+
 def test_numbers_keys_and_times_end_where_they_end(spark):
     df = spark.createDataFrame([("123\n", "1.5\n", "1000 ms\n", "2023-10-01 01:12:1. UTC")], "a string, b string, c string, d string")
     row = df.select(values.to_long_exact("a"), values.to_decimal_number("b"), times.row_key_millis("c"), times.parse_event_time("d")).first()

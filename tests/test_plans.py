@@ -51,3 +51,15 @@ def test_ranking_positions_do_not_use_a_single_partition_window(spark):
 def test_filters_reach_the_scan(spark):
     plan = _plan(er.filter_event_type_purchase(spark, tables("sf0.001")))
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,purchase)]" in plan
+
+
+MESSAGE_JOBS = [topics.parse_event_json, topics.reject_bad_messages, topics.project_event_fields, topics.late_arrival_report]
+
+
+@pytest.mark.parametrize("job", MESSAGE_JOBS, ids=lambda j: j.__name__)
+def test_each_message_is_parsed_once(spark, job):
+    assert _plan(job(spark, tables("sf0.001"))).count("from_json") == 1
+
+
+def test_each_counts_message_is_parsed_once(spark):
+    assert _plan(topics.decode_counts_json(spark, tables("sf0.001"))).count("parseJson") == 1
