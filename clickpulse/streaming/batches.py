@@ -1,21 +1,30 @@
-"""Exactly-once per-batch outputs and the run helpers shared by the stream jobs.
+"""Exactly-once outputs of micro-batches, kept in few files, and the run helpers of the stream jobs.
 
-A batch's output lives in ``<root>/batch_id=<id>/attempt=<token>/``. Every
-attempt writes a folder of its own and nothing is ever overwritten; the
-writer's ``_SUCCESS`` marker commits an attempt. A retried batch whose
-earlier attempt committed writes nothing, and readers take exactly one
-committed attempt per batch, so a half-written attempt stays invisible.
+An output is a folder with numbered snapshots. A snapshot is a small file that names the
+current data folders and the last batch of each run of a stream. A batch writes a data folder of its own
+and then the next snapshot, which commits it: a half-written folder is named nowhere, and a
+retried batch finds itself done. Readers open the newest snapshot only.
+
+Whenever ``MERGED`` neighbouring folders of the same level are there, they are rewritten as one of
+the next level, unless it would grow beyond ``LARGE_BYTES``. So the list stays short, and a row is
+rewritten only a few times. Superseded folders stay for readers at work; nothing is deleted here.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-_DONE = "_SUCCESS"
+MERGED = 16
+LARGE_BYTES = 1 << 30
+
+# Newest snapshot seen per output, where the search for the newest one begins.
+_seen: dict[str, int] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,42 +33,126 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_attempts(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """Batch folder name -> first committed attempt folder, for folders matching ``pattern``."""
-    fs, hpath = _fs(spark, f"{pattern}/attempt=*/{_DONE}")
-    found = fs.globStatus(hpath) or []
-    chosen: dict[str, str] = {}
-    for status in found:
-        attempt = status.getPath().getParent()
-        batch = attempt.getParent().getName()
-        if batch not in chosen or attempt.toString() < chosen[batch]:
-            chosen[batch] = attempt.toString()
-    return chosen
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _snapshot_path(root: str, number: int) -> str:
+    return f"{root}/snapshots/{number:012d}.json"
+
+
+def _newest(spark: SparkSession, root: str) -> int:
+    """Number of the newest snapshot, 0 if there is none; numbers have no gaps, so few are looked up."""
+
+    def exists(number: int) -> bool:
+        fs, hpath = _fs(spark, _snapshot_path(root, number))
+        return fs.exists(hpath)
+
+    at, step = _seen.get(root, 0), 1
+    if at and not exists(at):
+        at = 0
+    while exists(at + step):
+        at, step = at + step, step * 2
+    while step > 1:
+        step //= 2
+        if exists(at + step):
+            at += step
+    _seen[root] = at
+    return at
+
+
+def _snapshot(spark: SparkSession, root: str) -> tuple[int, dict]:
+    number = _newest(spark, root)
+    return number, json.loads(_read_text(spark, _snapshot_path(root, number))) if number else {"done": {}, "folders": []}
+
+
+def _commit(spark: SparkSession, root: str, number: int, snapshot: dict) -> None:
+    fs, draft = _fs(spark, f"{root}/drafts/{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(snapshot).encode()))
+    out.close()
+    _, final = _fs(spark, _snapshot_path(root, number))
+    fs.mkdirs(final.getParent())
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another job writes to {root}")
 
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> bool:
+def _folder(spark: SparkSession, path: str, level: int) -> dict:
+    fs, hpath = _fs(spark, path)
+    return {"path": path, "level": level, "bytes": fs.getContentSummary(hpath).getLength()}
+
+
+def write_batch(
+    df: DataFrame,
+    root: str,
+    batch_id: int,
+    *,
+    run: str = "",
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+    replace: bool = False,
+) -> bool:
     """Write one micro-batch's output once; returns whether anything was written.
 
-    A batch's input offsets are fixed in the checkpoint, so a committed earlier
-    attempt already holds this output and is kept as it is.
+    A batch's input is fixed in the checkpoint of its ``run``, and batches come in order. So a batch
+    up to the last one done is a retry, and its output stays as it is. ``fold`` combines rows, including
+    ``batch_id``, into fewer with the same columns whenever folders are merged. With ``replace`` the
+    output holds only this batch from now on.
     """
-    folder = batch_folder(root, batch_id)
-    if _committed_attempts(df.sparkSession, folder):
+    spark = df.sparkSession
+    number, old = _snapshot(spark, root)
+    if batch_id <= old["done"].get(run, -1):
         return False
-    df.write.mode("errorifexists").format(fmt).save(f"{folder}/attempt={uuid.uuid4().hex[:16]}")
+    path = f"{batch_folder(root, batch_id)}/attempt={uuid.uuid4().hex[:16]}"
+    df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    df.write.parquet(path)
+    new = {"done": old["done"] | {run: batch_id}, "folders": ([] if replace else old["folders"]) + [_folder(spark, path, 0)]}
+    _commit(spark, root, number + 1, new)
+    _merge(spark, root, number + 1, new, df.schema, fold or (lambda rows: rows))
     return True
 
 
+def _merge(spark: SparkSession, root: str, number: int, snapshot: dict, schema, fold) -> None:
+    folders = snapshot["folders"]
+    while len(folders) >= MERGED:
+        last = folders[-MERGED:]
+        if len({f["level"] for f in last}) > 1 or sum(f["bytes"] for f in last) > LARGE_BYTES:
+            return
+        path = f"{root}/merged/{uuid.uuid4().hex}"
+        fold(spark.read.schema(schema).parquet(*(f["path"] for f in last))).select(*schema.names).write.parquet(path)
+        folders = folders[:-MERGED] + [_folder(spark, path, last[0]["level"] + 1)]
+        number += 1
+        _commit(spark, root, number, snapshot | {"folders": folders})
+
+
+def clear_batches(spark: SparkSession, root: str) -> None:
+    """Empties an output; batches done so far stay done, and later ones are stored as ever."""
+    number, old = _snapshot(spark, root)
+    _commit(spark, root, number + 1, old | {"folders": []})
+
+
+def data_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders that hold the current rows of an output."""
+    return [f["path"] for f in _snapshot(spark, root)[1]["folders"]]
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """One committed attempt per batch; ``batch_id`` comes from the folder names."""
-    attempts = sorted(_committed_attempts(spark, f"{root}/batch_id=*").values())
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*attempts).drop("attempt")
+    """The rows of all batches, each once; ``batch_id`` if the schema names it."""
+    folders = data_folders(spark, root)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def checkpoint_run(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream with this checkpoint; a fresh checkpoint begins another run."""
+    return json.loads(_read_text(spark, f"{checkpoint}/metadata"))["id"]
 
 
 def run_stream(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from clickpulse.operators.ordering import top_n
 from clickpulse.schema import COUNTS_KEY, LIVE_POINTS
 from clickpulse.sources.messages import with_decoded_counts
-from clickpulse.streaming.batches import run_to_files
+from clickpulse.streaming.batches import read_batches, run_stream, write_batch
+
+POINT_SCHEMA = "seq long, point_time timestamp, views long, carts long, purchases long"
 
 
 def counts_points(messages: DataFrame, key: str = COUNTS_KEY) -> DataFrame:
@@ -19,11 +21,18 @@ def counts_points(messages: DataFrame, key: str = COUNTS_KEY) -> DataFrame:
 
 
 def run_series_table(stream: DataFrame, table_dir: str, checkpoint: str, *, available_now: bool = True):
-    """Append the points of the counts stream to a table readers can query at any time.
+    """Keep the latest points of the counts stream in a table that readers can query at any time.
 
+    Each batch writes the table anew, with at most ``LIVE_POINTS`` rows, however long the stream runs.
     Without ``available_now`` the returned query keeps the table current until stopped.
     """
-    return run_to_files(counts_points(stream), table_dir, checkpoint, available_now=available_now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = read_batches(batch.sparkSession, table_dir, POINT_SCHEMA)
+        latest = latest_points(kept.unionByName(counts_points(batch)))
+        write_batch(latest.coalesce(1), table_dir, batch_id, replace=True)
+
+    return run_stream(stream, handle, checkpoint, available_now=available_now, processing_time="2 seconds")
 
 
 def latest_points(points: DataFrame, n: int = LIVE_POINTS) -> DataFrame:
@@ -32,4 +41,5 @@ def latest_points(points: DataFrame, n: int = LIVE_POINTS) -> DataFrame:
 
 
 def read_live_series(spark: SparkSession, table_dir: str, n: int = LIVE_POINTS) -> DataFrame:
-    return latest_points(spark.read.parquet(table_dir), n)
+    """The latest ``n`` points, at most ``LIVE_POINTS``."""
+    return latest_points(read_batches(spark, table_dir, POINT_SCHEMA), n)

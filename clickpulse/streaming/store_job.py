@@ -8,6 +8,7 @@ running totals), and an empty batch publishes and stores nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from clickpulse.functions.text import has_text, top_level_category
 from clickpulse.functions.times import batch_end_millis, batch_row_key, row_key_of_millis
 from clickpulse.schema import COUNTS_KEY, HISTORY_FAMILY, VIEW
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
-from clickpulse.streaming.batches import read_batches, run_stream, write_batch
+from clickpulse.streaming.batches import checkpoint_run, clear_batches, read_batches, run_stream, write_batch
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,6 @@ class StoreSinks:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
-    @property
-    def resets(self) -> str:
-        return f"{self.root}/history_resets"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -59,7 +56,14 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-RESET_SCHEMA = T.StructType([T.StructField("reset_at", T.TimestampType()), T.StructField("batch_id", T.LongType())])
+TYPE_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_ts", T.TimestampType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -117,25 +121,26 @@ def history_cells(counts: DataFrame) -> DataFrame:
     )
 
 
-def _publish(counts_msg: DataFrame, sinks: StoreSinks, batch_id: int, kafka_servers: str | None, topic: str | None):
+def _publish(counts_msg: DataFrame, sinks: StoreSinks, batch_id: int, run: str, kafka_servers: str | None, topic: str | None):
     if kafka_servers:
         counts_msg.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option(
             "topic", topic
         ).save()
     else:
-        write_batch(counts_msg, sinks.counts_topic, batch_id)
+        write_batch(counts_msg, sinks.counts_topic, batch_id, run=run)
 
 
 def make_handler(sinks: StoreSinks, *, show: bool = True, kafka_servers: str | None = None, counts_topic: str | None = None):
     """The ``foreachBatch`` function of the stream job."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        run = checkpoint_run(batch.sparkSession, sinks.checkpoint)
         batch.persist()
         try:
             rejects = batch.where(F.col("problem").isNotNull()).select(
                 "partition", "offset", "value", F.col("problem").alias("reason")
             )
-            write_batch(rejects, sinks.rejects, batch_id)
+            write_batch(rejects, sinks.rejects, batch_id, run=run)
             accepted = batch.where(F.col("problem").isNull()).select(
                 "batch_ts",
                 F.col("fields.event_type").alias("event_type"),
@@ -150,8 +155,8 @@ def make_handler(sinks: StoreSinks, *, show: bool = True, kafka_servers: str | N
                     batch_category_views(accepted).orderBy(F.col("n").desc(), "category").show(10, truncate=False)
                     print(f"batch {batch_id}: events by type")
                     counts.select("event_type", "n").orderBy(F.col("n").desc(), "event_type").show(10, truncate=False)
-                _publish(counts_message(counts, batch_id), sinks, batch_id, kafka_servers, counts_topic)
-                write_batch(history_cells(counts), sinks.history, batch_id)
+                _publish(counts_message(counts, batch_id), sinks, batch_id, run, kafka_servers, counts_topic)
+                write_batch(history_cells(counts), sinks.history, batch_id, run=run)
             finally:
                 counts.unpersist()
         finally:
@@ -200,21 +205,47 @@ def run_store_job(
 
 def read_history(spark: SparkSession, sink_root: str) -> DataFrame:
     """The history cells stored since the last reset."""
-    sinks = StoreSinks(sink_root)
-    history = read_batches(spark, sinks.history, HISTORY_SCHEMA)
-    last_reset = read_batches(spark, sinks.resets, RESET_SCHEMA).agg(F.max("batch_id")).first()[0]
-    return history if last_reset is None else history.where(F.col("batch_id") > last_reset)
+    return read_batches(spark, StoreSinks(sink_root).history, HISTORY_SCHEMA)
 
 
 def reset_history(spark: SparkSession, sink_root: str) -> None:
     """Empties the history: batches stored so far are no longer read, later ones are.
 
-    Nothing is deleted, so a reader at work is not disturbed, and the stream
-    job resumes where it stopped.
+    Nothing is deleted, so a reader at work is not disturbed. The stream job resumes where it
+    stopped; with a fresh checkpoint it counts the topic again from its earliest message.
+    """
+    clear_batches(spark, StoreSinks(sink_root).history)
+
+
+def import_history(spark: SparkSession, sink_root: str, cells: DataFrame) -> None:
+    """Takes over history cells stored elsewhere, as they are."""
+    columns = [f.name for f in HISTORY_SCHEMA if f.name != "batch_id"]
+    write_batch(cells.select(*columns), StoreSinks(sink_root).history, 0, run=f"import-{uuid.uuid4().hex}")
+
+
+def add_type_counts(counts: DataFrame) -> DataFrame:
+    """``batch_ts, event_type, n, batch_id``: counts of the same batch and type added up."""
+    return counts.groupBy("batch_ts", "event_type").agg(F.sum("n").alias("n"), F.max("batch_id").alias("batch_id"))
+
+
+def rebuild_history(spark: SparkSession, messages: DataFrame, sink_root: str) -> None:
+    """Starts the history afresh: empties it, replays the topic and stores each recorded batch's counts again.
+
+    ``messages`` is a stream from the topic's earliest offset, with the column ``batch_ts`` for the batch
+    that once took the message. The replay's own micro-batches can cut a recorded batch in two, so their
+    counts are added up before any cell is stored. A rebuild that failed is started again from the beginning.
     """
-    last = read_history(spark, sink_root).agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        write_batch(spark.range(1).select(F.current_timestamp().alias("reset_at")), StoreSinks(sink_root).resets, last)
+    reset_history(spark, sink_root)
+    run = f"rebuild-{uuid.uuid4().hex}"
+    replay = f"{sink_root}/replays/{run}"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        accepted = batch.where(F.col("problem").isNull()).select("batch_ts", F.col("fields.event_type").alias("event_type"))
+        write_batch(batch_type_counts(accepted), f"{replay}/counts", batch_id, fold=add_type_counts)
+
+    run_stream(with_parsed_fields(messages), handle, f"{replay}/checkpoint")
+    counts = add_type_counts(read_batches(spark, f"{replay}/counts", TYPE_COUNT_SCHEMA))
+    write_batch(history_cells(counts), StoreSinks(sink_root).history, 0, run=run)
 
 
 def read_counts_topic(spark: SparkSession, sink_root: str) -> DataFrame:
