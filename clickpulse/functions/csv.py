@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stands for a comma within quotes while a line is split; no text holds this noncharacter.
-_INNER_COMMA = "\uffff"
+# A comma and the field behind it. A quote opens a field only at its start, so an inch mark is text.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -32,13 +32,8 @@ def _unquote(field: Column) -> Column:
 def split_csv_line(line: Column | str) -> Column:
     """Array of the line's fields after unquoting; the trailing CR is removed first.
 
-    Between every other pair of quotes commas are text. They are masked, the line is
-    split on the rest and they are put back, in time linear in the line's length.
     Lines without quotes, nearly all of them, take a plain split on commas.
     """
     text = strip_line_end(line)
-    parts = F.transform(
-        F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 1, F.translate(part, ",", _INNER_COMMA)).otherwise(part)
-    )
-    quoted = F.transform(F.split(F.array_join(parts, '"'), ",", -1), lambda f: F.translate(_unquote(f), _INNER_COMMA, ","))
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), _unquote)
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.json import counts_json_agg
@@ -88,3 +88,26 @@ def product_view_topk(events: DataFrame, n: int = 20) -> DataFrame:
     return top_n(counts, n, [F.col("views").desc(), F.col("product_id").asc()]).select(
         "position", "product_id", "views"
     )
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Users by the month of their first event, and how many of them come back in later months.
+
+    Returns ``cohort_month, months_later, active_users, cohort_users, retention`` for UTC
+    months. Each user is reduced to the set of their active months, so one shuffle over
+    the users is enough.
+    """
+    day = utc_date("event_ts")
+    months = _timed(events.where(F.col("user_id").isNotNull())).select("user_id", (F.year(day) * 12 + F.month(day) - 1).alias("month"))
+    users = months.groupBy("user_id").agg(F.collect_set("month").alias("months"))
+    active = users.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = active.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(F.count(F.lit(1)).alias("active_users"))
+    # One row per pair of months from here on; everyone is active in their first month.
+    everyone = F.max("active_users").over(Window.partitionBy("first"))
+    return counts.select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        "months_later",
+        "active_users",
+        everyone.alias("cohort_users"),
+        (F.col("active_users") / everyone).alias("retention"),
+    )

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.times import parse_event_time, utc_date
+from clickpulse.functions.values import cell_count
 from clickpulse.operators.ordering import top_n_per_group, with_positions
-from clickpulse.schema import CART, METRIC_OF_TYPE, PURCHASE, REPORT_METRICS, REPORT_TYPES, VIEW
+from clickpulse.schema import CART, METRIC_OF_TYPE, PURCHASE, REPORT_FAMILY, REPORT_METRICS, REPORT_TYPES, VIEW
+from clickpulse.sources.cells import latest_cells
 
 
 def _count_type(event_type: str) -> Column:
@@ -147,3 +149,26 @@ def cart_abandonment_by_brand(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("carted"), F.count(F.when(~F.col("bought"), 1)).alias("abandoned")
     )
     return out.withColumn("abandon_rate", F.col("abandoned") / F.col("carted"))
+
+
+def audit_report(cells: DataFrame, events: DataFrame) -> DataFrame:
+    """Compares the stored brand report with the event log.
+
+    Returns ``brand, metric, stored, actual, status`` for every stored cell and every actual count:
+    ``missing`` without a cell, ``unreadable`` if its value is no count, else ``equal`` or ``different``.
+    """
+    report = cells.where((F.col("family") == REPORT_FAMILY) & F.col("qualifier").isin(*REPORT_METRICS))
+    stored = latest_cells(report).select(
+        F.col("row_key").alias("brand"), F.col("qualifier").alias("metric"), cell_count("value").alias("stored"), F.lit(True).alias("has_cell")
+    )
+    metric = F.element_at(F.create_map(*(F.lit(x) for pair in METRIC_OF_TYPE.items() for x in pair)), F.col("event_type"))
+    rows = events.where(F.col("event_type").isin(*REPORT_TYPES) & F.col("brand").isNotNull())
+    actual = rows.groupBy("brand", metric.alias("metric")).agg(F.count(F.lit(1)).alias("actual"))
+    both = stored.join(actual, ["brand", "metric"], "full").na.fill(0, ["actual"])
+    status = (
+        F.when(F.col("has_cell").isNull(), "missing")
+        .when(F.col("stored").isNull(), "unreadable")
+        .when(F.col("stored") == F.col("actual"), "equal")
+        .otherwise("different")
+    )
+    return both.select("brand", "metric", "stored", "actual", status.alias("status"))

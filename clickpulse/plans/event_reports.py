@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import activity, categories, graph, quality, reports
+from clickpulse.operators import activity, categories, graph, quality, related, reports
 from clickpulse.operators import filters
 from clickpulse.operators.ordering import with_positions
 from clickpulse.plans.sql_text import event_ts, has_text, top_level
@@ -422,3 +422,36 @@ def order_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_coview_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products ranked by PageRank in the graph of products viewed in the same session."""
     return graph.coview_rank(spark, shop_events(spark, tables_dir))
+
+
+RELATED_PRODUCTS_SQL = """
+WITH v AS (SELECT DISTINCT user_session, product_id FROM shop_events
+           WHERE event_type = 'view' AND product_id IS NOT NULL AND user_session IS NOT NULL),
+p AS (SELECT a.product_id, b.product_id AS related_product_id, count(*) AS shared_sessions
+      FROM v a JOIN v b ON a.user_session = b.user_session AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, related_product_id,
+       CAST(row_number() OVER (PARTITION BY product_id ORDER BY shared_sessions DESC, related_product_id) AS INTEGER) AS position,
+       shared_sessions
+FROM p QUALIFY position <= 5
+"""
+
+
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the five others most often viewed in the same sessions."""
+    return related.related_products(shop_events(spark, tables_dir))
+
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', {event_ts()}) AS month FROM shop_events
+           WHERE user_id IS NOT NULL AND {event_ts()} IS NOT NULL),
+c AS (SELECT user_id, month, min(month) OVER (PARTITION BY user_id) AS cohort FROM m),
+n AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS active_users FROM c GROUP BY ALL)
+SELECT CAST(cohort AS DATE) AS cohort_month, months_later, active_users,
+       first_value(active_users) OVER w AS cohort_users, active_users / first_value(active_users) OVER w AS retention
+FROM n WINDOW w AS (PARTITION BY cohort ORDER BY months_later)
+"""
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which share of each month's new users is active in every later month."""
+    return activity.retention_cohorts(shop_events(spark, tables_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions import json as codecs
-from clickpulse.plans import csv_ingest
+from clickpulse.operators import merging
+from clickpulse.plans import csv_ingest, topics
 from clickpulse.plans.sql_text import csv_fields, data_lines, decimal_number, event_ts, long_exact
 from clickpulse.schema import ENVELOPE_SCHEMA, EVENT_FIELDS, ID_FIELDS
 from clickpulse.session import new_work_dir
@@ -190,3 +191,21 @@ def replay_files_to_topic(
     keyless JSON message with every field as a string, sent in bulk."""
     text = csv_files.read_event_csv_text(spark, csv_path)
     publish_events(text.select(codecs.encode_event_json().alias("value")), topic, transport=transport, kafka_servers=kafka_servers)
+
+
+MERGE_EVENT_SOURCES_SQL = f"""
+SELECT {", ".join(EVENT_FIELDS)}, CAST(sum(l) AS BIGINT) AS file_lines, CAST(sum(d) AS BIGINT) AS deliveries
+FROM (SELECT {", ".join(EVENT_FIELDS)}, 1 AS l, 0 AS d FROM ({CSV_SCAN_TEXT_SQL})
+      UNION ALL
+      SELECT {", ".join(f"coalesce({topics.message_field_sql(n)}, '')" for n in EVENT_FIELDS)}, 0, 1
+      FROM event_messages WHERE {topics.ACCEPTED_MESSAGE_SQL})
+GROUP BY ALL
+"""
+
+
+def merge_event_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the log of all distinct events in the export files and the topic, and reads it back."""
+    merged = merging.merge_event_sources(csv_lines(spark, tables_dir), topics.event_messages(spark, tables_dir))
+    log = f"{new_work_dir(spark, 'merged-events')}/events"
+    merged.write.parquet(log)
+    return spark.read.schema(merged.schema).parquet(log)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.times import floor_to_seconds
 from clickpulse.operators.ordering import top_n
-from clickpulse.operators.reports import count_per_brand, merge_brand_report
+from clickpulse.operators.reports import audit_report, count_per_brand, merge_brand_report
 from clickpulse.plans.sql_text import cell_count
 from clickpulse.schema import METRIC_OF_TYPE, REPORT_METRICS, VIEW
 from clickpulse.session import new_work_dir
@@ -209,3 +209,20 @@ LATEST_POINTS_SQL = f"""
 SELECT epoch_ms(batch_end) AS seq, batch_end, views, carts, purchases
 FROM ({HISTORY_SERIES_SQL}) ORDER BY batch_end DESC LIMIT 15
 """
+
+
+BRAND_REPORT_AUDIT_SQL = f"""
+WITH s AS (SELECT row_key AS brand, qualifier AS metric, arg_max(value, cell_ts) AS value
+           FROM report_cells WHERE family = 'report' AND qualifier IN ('view_count', 'cart_count', 'purchase_count') GROUP BY ALL),
+a AS (SELECT brand, event_type || '_count' AS metric, count(*) AS actual
+      FROM shop_events WHERE event_type IN ('view', 'cart', 'purchase') AND brand IS NOT NULL GROUP BY ALL)
+SELECT brand, metric, {cell_count('s.value')} AS stored, coalesce(actual, 0) AS actual,
+       CASE WHEN s.value IS NULL THEN 'missing' WHEN {cell_count('s.value')} IS NULL THEN 'unreadable'
+            WHEN {cell_count('s.value')} = coalesce(actual, 0) THEN 'equal' ELSE 'different' END AS status
+FROM s FULL JOIN a USING (brand, metric)
+"""
+
+
+def brand_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored brand report agrees with the event log, and where not."""
+    return audit_report(read_table(spark, tables_dir, "report_cells"), read_table(spark, tables_dir, "shop_events"))

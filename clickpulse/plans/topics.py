@@ -23,7 +23,7 @@ def count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "count_messages")
 
 
-def _field_sql(name: str) -> str:
+def message_field_sql(name: str) -> str:
     return f"json_extract_string(CASE WHEN {ACCEPTED_MESSAGE_SQL} THEN value END, '$.{name}')"
 
 
@@ -36,7 +36,7 @@ ACCEPTED_MESSAGE_SQL = (
 def _typed_message_sql() -> str:
     cols = []
     for name in EVENT_FIELDS:
-        text = _field_sql(name)
+        text = message_field_sql(name)
         if name in ID_FIELDS:
             cols.append(f"{long_exact(text)} AS {name}")
         elif name == "price":
@@ -71,7 +71,7 @@ def reject_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PROJECT_EVENT_FIELDS_SQL = f"""
-SELECT partition, "offset", {_field_sql('event_type')} AS event_type, {_field_sql('category_code')} AS category_code
+SELECT partition, "offset", {message_field_sql('event_type')} AS event_type, {message_field_sql('category_code')} AS category_code
 FROM event_messages WHERE {ACCEPTED_MESSAGE_SQL}
 """
 
@@ -144,8 +144,8 @@ LATE_ARRIVAL_REPORT_SQL = f"""
 SELECT event_type, count(*) AS messages,
        count(*) FILTER (WHERE delay > 600000000) AS late_messages,
        CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
-FROM (SELECT {_field_sql('event_type')} AS event_type,
-             epoch_us("timestamp") - epoch_us({event_ts(_field_sql('event_time'))}) AS delay
+FROM (SELECT {message_field_sql('event_type')} AS event_type,
+             epoch_us("timestamp") - epoch_us({event_ts(message_field_sql('event_time'))}) AS delay
       FROM event_messages WHERE {ACCEPTED_MESSAGE_SQL})
 WHERE delay IS NOT NULL GROUP BY event_type
 """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpulse.functions.json import counts_fields, message_problem, parse_message_fields, typed_event_columns
 from clickpulse.schema import ENVELOPE_SCHEMA
@@ -35,13 +36,15 @@ def read_envelope_stream(
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
     kafka_servers: str | None = None,
+    more_fields: tuple[T.StructField, ...] = (),
 ) -> DataFrame:
     """Stream a topic from its earliest message.
 
     ``transport='kafka'``: ``location`` is the topic, ``kafka_servers`` the
     brokers; the start is ``earliest`` and a checkpoint resumes from there on.
     ``transport='parquet'``: ``location`` is a folder of envelope files taken
-    oldest first; ``file_glob`` selects file names inside it.
+    oldest first; ``file_glob`` selects file names inside it, and ``more_fields`` are
+    further columns of the files.
     """
     if transport == "kafka":
         reader = (
@@ -54,12 +57,12 @@ def read_envelope_stream(
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return _from_kafka(reader.load())
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", False)
+    reader = spark.readStream.schema(T.StructType([*ENVELOPE_SCHEMA, *more_fields])).option("latestFirst", False)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location).select(*ENVELOPE_COLUMNS)
+    return reader.parquet(location).select(*ENVELOPE_COLUMNS, *(f.name for f in more_fields))
 
 
 def _computed_once(value: Column) -> Column:

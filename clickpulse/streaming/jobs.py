@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpulse.plans.topics import ACCEPTED_MESSAGE_SQL, heavy_hitters_from_counts, product_view_counts
 from clickpulse.session import new_work_dir
@@ -20,6 +21,7 @@ from clickpulse.streaming.sources import table_stream
 
 EVENTS = "event_messages"
 COUNTS = "count_messages"
+CONSUMED = "consumed_messages"
 
 
 def _topic(tables_dir: str, name: str) -> dict:
@@ -124,6 +126,15 @@ def write_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.select("row_key", "family", "qualifier", "value")
 
 
+def rebuild_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drops the stored count history and counts the consumed messages again, batch by recorded batch."""
+    root = new_work_dir(spark, "rebuilt-history")
+    store_job.import_history(spark, root, read_table(spark, tables_dir, "history_cells"))
+    topic = table_stream(spark, tables_dir, CONSUMED, more_fields=(T.StructField("batch_ms", T.LongType()),))
+    store_job.rebuild_history(spark, topic.withColumn("batch_ts", F.timestamp_millis("batch_ms")), root)
+    return store_job.read_history(spark, root).select("row_key", "family", "qualifier", "value")
+
+
 def outputs_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the stream job and lines up, per batch, the published counts message with
     the stored history row and the number of rejected messages."""
@@ -248,3 +259,8 @@ WHERE event_type = 'view' AND category_code IS NOT NULL
       '[^\\x{{09}}-\\x{{0D}}\\x{{1C}}-\\x{{20}}\\x{{1680}}\\x{{2000}}-\\x{{2006}}\\x{{2008}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{205F}}\\x{{3000}}]')
 GROUP BY ALL
 """
+
+REBUILD_COUNT_HISTORY_SQL = f"""
+SELECT CAST(batch_ms AS VARCHAR) || ' ms' AS row_key, 'events' AS family, event_type AS qualifier, CAST(count(*) AS VARCHAR) AS value
+FROM {_EVENTS.replace(EVENTS, CONSUMED)} GROUP BY batch_ms, event_type
+"""

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["shop_events", "event_csv_lines", "event_messages", "count_messages", "history_cells", "report_cells", "brand_list"]
+TABLES = ["shop_events", "event_csv_lines", "event_messages", "count_messages", "history_cells", "report_cells", "brand_list", "consumed_messages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

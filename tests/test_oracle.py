@@ -74,6 +74,11 @@ CASES = {
     "publish_events": (exports.publish_shop_events, exports.PUBLISH_EVENTS_SQL),
     "reset_table": (stores.reset_and_rewrite, stores.RESET_TABLE_SQL),
     "latest_points": (stores.latest_history_points, stores.LATEST_POINTS_SQL),
+    "related_products": (er.related_products, er.RELATED_PRODUCTS_SQL),
+    "user_retention_cohorts": (er.user_retention_cohorts, er.USER_RETENTION_COHORTS_SQL),
+    "brand_report_audit": (stores.brand_report_audit, stores.BRAND_REPORT_AUDIT_SQL),
+    "merge_event_sources": (exports.merge_event_sources, exports.MERGE_EVENT_SOURCES_SQL),
+    "rebuild_count_history": (sj.rebuild_count_history, sj.REBUILD_COUNT_HISTORY_SQL),
     "publish_counts": (sj.publish_counts, sj.PUBLISH_COUNTS_SQL),
 }
 
