@@ -164,8 +164,9 @@ def _as_table(rows: DataFrame) -> DataFrame:
 
 def _class_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """``set_key, shingles`` of the classes that ``keys`` names, read from their texts, once each."""
-    named = _as_table(classes.join(keys, "set_key").select("doc_id", "set_key"))
-    texts = docs.select("doc_id", "text").join(named, "doc_id")
+    # A hash is a short key of any type; should two ids share one, the set's own key below tells them apart.
+    named = _as_table(classes.join(keys, "set_key").select(F.xxhash64("doc_id").alias("row_hash"), "set_key"))
+    texts = docs.select(F.xxhash64("doc_id").alias("row_hash"), "text").join(named, "row_hash")
     sets = texts.select("set_key", shingle_sets(F.col("text")).alias("s")).where("set_key = s.set_key")
     sets = sets.select("set_key", "s.shingles", F.monotonically_increasing_id().alias("row")).checkpoint()
     # Repeated rows give a set several times. Only the keys are shuffled to find them, not the sets.
@@ -185,7 +186,7 @@ def _sharing_few(shingles: DataFrame, members: DataFrame) -> DataFrame:
 
     The shared ones and those that many classes have must suffice for a near copy.
     """
-    own = shingles.join(members, "set_key")
+    own = shingles.join(members, "class")
     other = own.select("shingle", *(F.col(c).alias(f"other_{c}") for c in members.columns))
     apart = (F.col("set_key") < F.col("other_set_key")) & (F.col("of") != F.col("other_of"))
     met = own.join(other, (own["shingle"] == other["shingle"]) & apart & _alike("sketch", "other_sketch"))
@@ -226,21 +227,31 @@ def _still_apart(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     share is common: then both need enough common shingles, which a copy with many edits
     of its own lacks.
     """
-    keys = apart.select("set_key", "of", "sketch").distinct().checkpoint()
-    each = _class_sets(keys.select("set_key"), classes, docs).select("set_key", F.explode("shingles").alias("shingle"))
-    few = _as_table(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") <= FEW))
-    rare = each.join(few, "shingle").checkpoint()
-    n_rare = rare.groupBy("set_key").agg(F.count(F.lit(1)).alias("n_rare"))
-    n_common = F.col("n_shingles") - F.coalesce("n_rare", F.lit(0))
-    sizes = classes.select("set_key", "n_shingles").join(keys, "set_key").join(n_rare, "set_key", "left")
-    members = sizes.select("set_key", "of", "sketch", "n_shingles", n_common.alias("n_common")).checkpoint()
+    keys = apart.select("set_key", "of", "sketch").distinct().withColumn("class", F.monotonically_increasing_id()).checkpoint()
+    sets = _class_sets(keys.select("set_key"), classes, docs).join(keys.select("set_key", "class"), "set_key")
+    # Dealt out by shingle once, for counting and for joining. Most shingles have a single holder and go no further.
+    each = sets.select("class", F.explode("shingles").alias("shingle")).repartition("shingle")
+    holders = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = each.join(holders.hint("merge"), "shingle").checkpoint()
+    n_common = shared.where(F.col("holders") > FEW).groupBy("class").agg(F.count(F.lit(1)).alias("n_common"))
+    members = keys.join(classes.select("set_key", "n_shingles"), "set_key").join(n_common, "class", "left").na.fill(0, ["n_common"]).checkpoint()
     common = members.where(100 * F.col("n_common") >= PERCENT * F.col("n_shingles")).select("set_key", "n_shingles", "n_common")
     pairs = _across_groups(apart.join(common, "set_key"))
-    return pairs.unionByName(_sharing_few(rare.where("holders > 1").select("set_key", "shingle"), members)).distinct()
+    few = shared.where(F.col("holders") <= FEW).select("class", "shingle")
+    return pairs.unionByName(_sharing_few(few, members)).distinct()
+
+
+def _free_finished_rounds(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps: it does so only when the driver collects garbage."""
+    spark.sparkContext._jvm.System.gc()
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are near copies."""
+    sizes = classes.select("set_key", "n_shingles")
+    # Sets of too different sizes need not be read.
+    sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+    pairs = sized.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).select("a", "b").checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     sets = _class_sets(wanted, classes, docs)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -289,6 +300,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
+        _free_finished_rounds(docs.sparkSession)
 
     named = classes.select("set_key", "doc_id").join(groups.toDF("set_key", "of"), "set_key", "left")
     named = named.withColumn("of", F.coalesce("of", "set_key"))
