@@ -16,6 +16,8 @@ from its origin has too few of those, because its edits replaced them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +41,11 @@ BAND_PERMUTATIONS = 2
 # the 128 bits, with a standard deviation of 3.7; pairs that differ in more bits than this are
 # not near copies.
 MOST_DIFFERING_BITS = 36
+# A member is compared with the most central hub that differs in no more bits than each of these.
+HUB_BITS = (12, 16, 22, MOST_DIFFERING_BITS)
+
+# Bits of the filter that keeps texts nobody asks for out of the shuffle: 8 MB, however many are sought.
+FILTER_BITS = 1 << 26
 
 # Hubs per bucket, and rounds of comparing what is still apart with hubs.
 HUBS = 2
@@ -124,10 +131,14 @@ def shingle_sets(text: Column) -> Column:
     return F.arrow_udf(sets, "struct<set_key: binary, shingles: array<long>>").asNondeterministic()(text)
 
 
+def _differing_bits(a: str, b: str) -> Column:
+    low, high = (F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high"))
+    return low + high
+
+
 def _alike(a: str, b: str) -> Column:
     """Whether two sketches differ in so few bits that their sets may be near copies."""
-    differing = [F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high")]
-    return differing[0] + differing[1] <= MOST_DIFFERING_BITS
+    return _differing_bits(a, b) <= MOST_DIFFERING_BITS
 
 
 def _pairs(found: DataFrame) -> DataFrame:
@@ -136,16 +147,24 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 
 def _near_hubs(entries: DataFrame, salt: int) -> DataFrame:
-    """Alike pairs ``(a, b)`` of each bucket's members with its hubs.
+    """Alike pairs ``(a, b)`` of members with hubs of their buckets, a few for each member.
 
     ``entries`` has ``bucket, set_key, sketch, central``. A bucket has up to HUBS hubs:
-    the most central member of each part that a hash deals its members to.
+    the most central member of each part that a hash deals its members to. Of all hubs
+    that a member meets, it is compared with the closest one and the most central ones at some
+    distances, which mostly are the same. Whatever stays apart is compared later.
     """
     part = F.pmod(F.xxhash64("set_key", "bucket", F.lit(salt)), F.lit(HUBS))
     hubs = entries.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "set_key", "sketch")).alias("hub"))
-    hubs = hubs.select("bucket", F.col("hub.set_key").alias("other"), F.col("hub.sketch").alias("other_sketch"))
-    alike = (entries["set_key"] != hubs["other"]) & _alike("sketch", "other_sketch")
-    return _pairs(entries.join(hubs, (entries["bucket"] == hubs["bucket"]) & alike))
+    hubs = hubs.select(
+        "bucket", F.col("hub.set_key").alias("other"), F.col("hub.sketch").alias("other_sketch"), (-F.col("hub.central")).alias("rank")
+    )
+    bits = _differing_bits("sketch", "other_sketch")
+    met = entries.join(hubs, (entries["bucket"] == hubs["bucket"]) & (entries["set_key"] != hubs["other"]) & (bits <= MOST_DIFFERING_BITS))
+    closest = F.min(F.struct(bits, "rank", "other"))["other"]
+    central = [F.min(F.when(bits <= most, F.struct("rank", "other")))["other"] for most in HUB_BITS]
+    chosen = met.groupBy("set_key").agg(F.array_compact(F.array(closest, *central)).alias("hubs"))
+    return _pairs(chosen.select("set_key", F.explode("hubs").alias("other")))
 
 
 def _with_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -162,11 +181,31 @@ def _as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _perhaps_in(named: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a hash may be among the ``row_hash`` of ``named``.
+
+    The driver gets a bit map of fixed size. The more hashes there are, the more others pass.
+    """
+    cell = F.pmod("row_hash", F.lit(FILTER_BITS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(row_hash, {FILTER_BITS}) % 64 as int))")
+    words = named.groupBy(F.floor(cell / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = named.sparkSession.sparkContext.broadcast(bitmap)
+
+    def test(hashes: pa.Array) -> pa.Array:
+        cells = np.mod(hashes.to_numpy(zero_copy_only=False), FILTER_BITS)
+        return pa.array((shared.value[cells // 64] >> (cells % 64)) & 1 == 1)
+
+    return F.arrow_udf(test, "boolean")
+
+
 def _class_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """``set_key, shingles`` of the classes that ``keys`` names, read from their texts, once each."""
     # A hash is a short key of any type; should two ids share one, the set's own key below tells them apart.
     named = _as_table(classes.join(keys, "set_key").select(F.xxhash64("doc_id").alias("row_hash"), "set_key"))
-    texts = docs.select(F.xxhash64("doc_id").alias("row_hash"), "text").join(named, "row_hash")
+    texts = docs.select(F.xxhash64("doc_id").alias("row_hash"), "text").where(_perhaps_in(named)(F.col("row_hash")))
+    texts = texts.join(named, "row_hash")
     sets = texts.select("set_key", shingle_sets(F.col("text")).alias("s")).where("set_key = s.set_key")
     sets = sets.select("set_key", "s.shingles", F.monotonically_increasing_id().alias("row")).checkpoint()
     # Repeated rows give a set several times. Only the keys are shuffled to find them, not the sets.
