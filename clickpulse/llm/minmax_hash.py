@@ -20,10 +20,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.components import connected_components
+from clickpulse.llm.components import connected_components, free_finished_steps
 from clickpulse.llm.text_bytes import LOWER, NOT_SPACE, mix, runs, word_hashes
 from clickpulse.session import ensure_rdd_checkpoint_dir, new_work_dir
 from clickpulse.sources.tables import read_table
@@ -44,8 +45,10 @@ MOST_DIFFERING_BITS = 36
 # A member is compared with the most central hub that differs in no more bits than each of these.
 HUB_BITS = (12, 16, 22, MOST_DIFFERING_BITS)
 
-# Bits of the filter that keeps texts nobody asks for out of the shuffle: 8 MB, however many are sought.
-FILTER_BITS = 1 << 26
+# The filter that keeps texts nobody asks for out of the shuffle has so many bits for each sought one,
+# and 8 MB at most, however many are sought.
+BITS_PER_HASH = 32
+MOST_FILTER_BITS = 1 << 26
 
 # Hubs per bucket, and rounds of comparing what is still apart with hubs.
 HUBS = 2
@@ -181,21 +184,24 @@ def _as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _perhaps_in(named: DataFrame) -> Callable[[Column], Column]:
-    """A test whether a hash may be among the ``row_hash`` of ``named``.
-
-    The driver gets a bit map of fixed size. The more hashes there are, the more others pass.
-    """
-    cell = F.pmod("row_hash", F.lit(FILTER_BITS))
-    bit = F.expr(f"shiftleft(1L, cast(pmod(row_hash, {FILTER_BITS}) % 64 as int))")
+def _bitmap(named: DataFrame) -> np.ndarray:
+    """A bit map of the ``row_hash`` of ``named``, of limited size: the more hashes there are, the more others pass."""
+    wanted = max(64, min(BITS_PER_HASH * named.count(), MOST_FILTER_BITS))
+    n_bits = 1 << (wanted - 1).bit_length()
+    cell = F.pmod("row_hash", F.lit(n_bits))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(row_hash, {n_bits}) % 64 as int))")
     words = named.groupBy(F.floor(cell / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap = np.zeros(n_bits // 64, np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = named.sparkSession.sparkContext.broadcast(bitmap)
+    return bitmap
+
+
+def _perhaps_in(bitmap: Broadcast) -> Callable[[Column], Column]:
+    """A test whether a hash may be among those of the bit map."""
 
     def test(hashes: pa.Array) -> pa.Array:
-        cells = np.mod(hashes.to_numpy(zero_copy_only=False), FILTER_BITS)
-        return pa.array((shared.value[cells // 64] >> (cells % 64)) & 1 == 1)
+        cells = np.mod(hashes.to_numpy(zero_copy_only=False), 64 * len(bitmap.value))
+        return pa.array((bitmap.value[cells // 64] >> (cells % 64)) & 1 == 1)
 
     return F.arrow_udf(test, "boolean")
 
@@ -204,10 +210,13 @@ def _class_sets(keys: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
     """``set_key, shingles`` of the classes that ``keys`` names, read from their texts, once each."""
     # A hash is a short key of any type; should two ids share one, the set's own key below tells them apart.
     named = _as_table(classes.join(keys, "set_key").select(F.xxhash64("doc_id").alias("row_hash"), "set_key"))
-    texts = docs.select(F.xxhash64("doc_id").alias("row_hash"), "text").where(_perhaps_in(named)(F.col("row_hash")))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(named))
+    texts = docs.select(F.xxhash64("doc_id").alias("row_hash"), "text").where(_perhaps_in(bitmap)(F.col("row_hash")))
     texts = texts.join(named, "row_hash")
     sets = texts.select("set_key", shingle_sets(F.col("text")).alias("s")).where("set_key = s.set_key")
     sets = sets.select("set_key", "s.shingles", F.monotonically_increasing_id().alias("row")).checkpoint()
+    bitmap.unpersist()
+    free_finished_steps(docs.sparkSession)
     # Repeated rows give a set several times. Only the keys are shuffled to find them, not the sets.
     counted = sets.groupBy("set_key").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
     repeated = _as_table(counted.where("n > 1").select("set_key", "first"))
@@ -272,6 +281,7 @@ def _still_apart(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     each = sets.select("class", F.explode("shingles").alias("shingle")).repartition("shingle")
     holders = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     shared = each.join(holders.hint("merge"), "shingle").checkpoint()
+    free_finished_steps(docs.sparkSession)
     n_common = shared.where(F.col("holders") > FEW).groupBy("class").agg(F.count(F.lit(1)).alias("n_common"))
     members = keys.join(classes.select("set_key", "n_shingles"), "set_key").join(n_common, "class", "left").na.fill(0, ["n_common"]).checkpoint()
     common = members.where(100 * F.col("n_common") >= PERCENT * F.col("n_shingles")).select("set_key", "n_shingles", "n_common")
@@ -280,11 +290,6 @@ def _still_apart(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     return pairs.unionByName(_sharing_few(few, members)).distinct()
 
 
-def _free_finished_rounds(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished steps: it does so only when the driver collects garbage."""
-    spark.sparkContext._jvm.System.gc()
-
-
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are near copies."""
     sizes = classes.select("set_key", "n_shingles")
@@ -329,17 +334,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     central = F.round(F.sum(F.log2("n")), 6).alias("central")
     placed = entries.join(shared, "bucket").groupBy("set_key", "sketch").agg(F.collect_list("bucket").alias("buckets"), central)
     entries = placed.checkpoint().select("set_key", "sketch", "central", F.explode("buckets").alias("bucket"))
+    free_finished_steps(docs.sparkSession)
 
     links = tried = groups = None
     for number in range(ROUNDS + 1):
         apart = entries if groups is None else _with_groups(entries, groups)
         pairs = _near_hubs(apart, number) if number < ROUNDS else _still_apart(apart, classes, docs)
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+        free_finished_steps(docs.sparkSession)
         found = _confirmed(pairs, classes, docs).checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
-        _free_finished_rounds(docs.sparkSession)
 
     named = classes.select("set_key", "doc_id").join(groups.toDF("set_key", "of"), "set_key", "left")
     named = named.withColumn("of", F.coalesce("of", "set_key"))
