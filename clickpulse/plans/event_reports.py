@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import activity, categories, graph, quality, related, reports
+from clickpulse.operators import activity, categories, graph, quality, related, reports, shoppers
 from clickpulse.operators import filters
 from clickpulse.operators.ordering import with_positions
 from clickpulse.plans.sql_text import event_ts, has_text, top_level
@@ -455,3 +455,40 @@ FROM n WINDOW w AS (PARTITION BY cohort ORDER BY months_later)
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which share of each month's new users is active in every later month."""
     return activity.retention_cohorts(shop_events(spark, tables_dir))
+
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH b AS (SELECT user_id, max({event_ts()}) AS last_purchase, count(*) AS purchases,
+                  coalesce(CAST(round(sum(CAST(price AS DECIMAL(28, 8))) FILTER (NOT isnan(price)), 2) AS DOUBLE), 0) AS spent
+           FROM shop_events WHERE event_type = 'purchase' AND user_id IS NOT NULL AND {event_ts()} IS NOT NULL GROUP BY user_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS monetary
+FROM b
+"""
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they bought."""
+    return shoppers.customer_rfm_scores(shop_events(spark, tables_dir))
+
+
+def _current_sql(column: str, given: str) -> str:
+    return f"(max({{'t': ts, 'v': {column}}}) FILTER ({given})).v AS {column}"
+
+
+PRODUCT_CATALOG_SQL = f"""
+SELECT product_id, {_current_sql("category_id", "category_id IS NOT NULL")},
+       {_current_sql("category_code", has_text("category_code"))},
+       {_current_sql("brand", "brand IS NOT NULL")},
+       {_current_sql("price", "price IS NOT NULL AND NOT isnan(price)")},
+       min(ts) AS first_seen, max(ts) AS last_seen
+FROM (SELECT *, {event_ts()} AS ts FROM shop_events) WHERE product_id IS NOT NULL AND ts IS NOT NULL GROUP BY product_id
+"""
+
+
+def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop's product table, written below the shared work folder and read back."""
+    path = f"{new_work_dir(spark, 'product-catalog')}/products"
+    shoppers.product_catalog(shop_events(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -76,6 +76,8 @@ CASES = {
     "latest_points": (stores.latest_history_points, stores.LATEST_POINTS_SQL),
     "related_products": (er.related_products, er.RELATED_PRODUCTS_SQL),
     "user_retention_cohorts": (er.user_retention_cohorts, er.USER_RETENTION_COHORTS_SQL),
+    "customer_rfm_scores": (er.customer_rfm_scores, er.CUSTOMER_RFM_SCORES_SQL),
+    "product_catalog": (er.product_catalog, er.PRODUCT_CATALOG_SQL),
     "brand_report_audit": (stores.brand_report_audit, stores.BRAND_REPORT_AUDIT_SQL),
     "merge_event_sources": (exports.merge_event_sources, exports.MERGE_EVENT_SOURCES_SQL),
     "rebuild_count_history": (sj.rebuild_count_history, sj.REBUILD_COUNT_HISTORY_SQL),
