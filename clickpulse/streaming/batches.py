@@ -71,6 +71,10 @@ def _snapshot(spark: SparkSession, root: str) -> tuple[int, dict]:
     return number, json.loads(_read_text(spark, _snapshot_path(root, number))) if number else {"done": {}, "folders": []}
 
 
+class AnotherWriter(RuntimeError):
+    """Another job wrote a snapshot first."""
+
+
 def _commit(spark: SparkSession, root: str, number: int, snapshot: dict) -> None:
     fs, draft = _fs(spark, f"{root}/drafts/{uuid.uuid4().hex}")
     out = fs.create(draft)
@@ -79,7 +83,20 @@ def _commit(spark: SparkSession, root: str, number: int, snapshot: dict) -> None
     _, final = _fs(spark, _snapshot_path(root, number))
     fs.mkdirs(final.getParent())
     if fs.exists(final) or not fs.rename(draft, final):
-        raise RuntimeError(f"another job writes to {root}")
+        raise AnotherWriter(f"another job writes to {root}")
+
+
+def _update(spark: SparkSession, root: str, change: Callable[[dict], dict | None]) -> tuple[int, dict] | None:
+    """Commits what ``change`` makes of the newest snapshot, again if another job was first; null ends it."""
+    while True:
+        number, old = _snapshot(spark, root)
+        if (new := change(old)) is None:
+            return None
+        try:
+            _commit(spark, root, number + 1, new)
+            return number + 1, new
+        except AnotherWriter:
+            continue
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -108,15 +125,21 @@ def write_batch(
     output holds only this batch from now on.
     """
     spark = df.sparkSession
-    number, old = _snapshot(spark, root)
-    if batch_id <= old["done"].get(run, -1):
+    if batch_id <= _snapshot(spark, root)[1]["done"].get(run, -1):
         return False
     path = f"{batch_folder(root, batch_id)}/attempt={uuid.uuid4().hex[:16]}"
     df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     df.write.parquet(path)
-    new = {"done": old["done"] | {run: batch_id}, "folders": ([] if replace else old["folders"]) + [_folder(spark, path, 0)]}
-    _commit(spark, root, number + 1, new)
-    _merge(spark, root, number + 1, new, df.schema, fold or (lambda rows: rows))
+    own = _folder(spark, path, 0)
+
+    def with_batch(old: dict) -> dict | None:
+        if batch_id <= old["done"].get(run, -1):
+            return None
+        return {"done": old["done"] | {run: batch_id}, "folders": ([] if replace else old["folders"]) + [own]}
+
+    if (committed := _update(spark, root, with_batch)) is None:
+        return False
+    _merge(spark, root, *committed, df.schema, fold or (lambda rows: rows))
     return True
 
 
@@ -130,13 +153,35 @@ def _merge(spark: SparkSession, root: str, number: int, snapshot: dict, schema,
         fold(spark.read.schema(schema).parquet(*(f["path"] for f in last))).select(*schema.names).write.parquet(path)
         folders = folders[:-MERGED] + [_folder(spark, path, last[0]["level"] + 1)]
         number += 1
-        _commit(spark, root, number, snapshot | {"folders": folders})
+        try:
+            _commit(spark, root, number, snapshot | {"folders": folders})
+        except AnotherWriter:
+            return  # the folders stay as they are until a later batch merges them
 
 
 def clear_batches(spark: SparkSession, root: str) -> None:
     """Empties an output; batches done so far stay done, and later ones are stored as ever."""
-    number, old = _snapshot(spark, root)
-    _commit(spark, root, number + 1, old | {"folders": []})
+    _update(spark, root, lambda old: old | {"folders": []})
+
+
+def compact_batches(spark: SparkSession, root: str, schema, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Replaces all current data folders of an output by one that holds their rows after ``fold``.
+
+    Readers see the old folders or the new one. Batches stored meanwhile stay beside it; if the
+    old folders were merged or cleared meanwhile, the work begins again with the current ones.
+    """
+    while old := _snapshot(spark, root)[1]["folders"]:
+        path = f"{root}/merged/{uuid.uuid4().hex}"
+        rows = spark.read.schema(schema).parquet(*(f["path"] for f in old))
+        fold(rows).select(*rows.columns).write.parquet(path)
+        compacted = _folder(spark, path, max(f["level"] for f in old))
+
+        def replaced(now: dict) -> dict | None:
+            same = now["folders"][: len(old)] == old
+            return now | {"folders": [compacted, *now["folders"][len(old) :]]} if same else None
+
+        if _update(spark, root, replaced):
+            return
 
 
 def data_folders(spark: SparkSession, root: str) -> list[str]:

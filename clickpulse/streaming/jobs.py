@@ -135,6 +135,20 @@ def rebuild_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_job.read_history(spark, root).select("row_key", "family", "qualifier", "value")
 
 
+COMPACT_COUNT_HISTORY_SQL = """
+SELECT DISTINCT row_key, family, qualifier, value, cell_ts FROM history_cells
+QUALIFY rank() OVER (PARTITION BY row_key, family, qualifier ORDER BY cell_ts DESC) = 1
+"""
+
+
+def compact_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored count history after a compaction to its current cells."""
+    root = new_work_dir(spark, "compacted-history")
+    store_job.import_history(spark, root, read_table(spark, tables_dir, "history_cells"))
+    store_job.compact_history(spark, root)
+    return store_job.read_history(spark, root).drop("batch_id")
+
+
 def outputs_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the stream job and lines up, per batch, the published counts message with
     the stored history row and the number of rejected messages."""

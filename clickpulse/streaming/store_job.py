@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from clickpulse.functions.text import has_text, top_level_category
 from clickpulse.functions.times import batch_end_millis, batch_row_key, row_key_of_millis
 from clickpulse.schema import COUNTS_KEY, HISTORY_FAMILY, VIEW
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
-from clickpulse.streaming.batches import checkpoint_run, clear_batches, read_batches, run_stream, write_batch
+from clickpulse.streaming.batches import checkpoint_run, clear_batches, compact_batches, read_batches, run_stream, write_batch
 
 
 @dataclass(frozen=True)
@@ -223,6 +223,18 @@ def import_history(spark: SparkSession, sink_root: str, cells: DataFrame) -> Non
     write_batch(cells.select(*columns), StoreSinks(sink_root).history, 0, run=f"import-{uuid.uuid4().hex}")
 
 
+def current_cells(cells: DataFrame) -> DataFrame:
+    """The latest version of each cell, exact repeats once; different values of the same time all stay."""
+    once = cells.groupBy("row_key", "family", "qualifier", "value", "cell_ts").agg(F.max("batch_id").alias("batch_id"))
+    latest = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.col("cell_ts").desc())
+    return once.withColumn("age", F.rank().over(latest)).where("age = 1").drop("age")
+
+
+def compact_history(spark: SparkSession, sink_root: str) -> None:
+    """Rewrites the stored history as its current cells, while the stream job may go on storing batches."""
+    compact_batches(spark, StoreSinks(sink_root).history, HISTORY_SCHEMA, current_cells)
+
+
 def add_type_counts(counts: DataFrame) -> DataFrame:
     """``batch_ts, event_type, n, batch_id``: counts of the same batch and type added up."""
     return counts.groupBy("batch_ts", "event_type").agg(F.sum("n").alias("n"), F.max("batch_id").alias("batch_id"))

@@ -49,6 +49,27 @@ def test_another_writer_is_noticed(spark, scratch):
         batches._commit(spark, scratch, number, snapshot)
 
 
+def test_compaction_keeps_batches_stored_meanwhile(spark, scratch):
+    for batch_id in range(4):
+        batches.write_batch(spark.range(3), scratch, batch_id)
+    schema, calls = "id long, batch_id long", []
+
+    def fold(rows):
+        calls.append(1)
+        if len(calls) == 1:  # a batch arrives while the folders are being rewritten
+            batches.write_batch(spark.range(10, 12), scratch, 4)
+        if len(calls) == 2:  # and here all are cleared before the new folder is in place
+            batches.clear_batches(spark, scratch)
+        return rows.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
+
+    batches.compact_batches(spark, scratch, schema, fold)
+    got = batches.read_batches(spark, scratch, schema)
+    assert sorted(map(tuple, got.collect())) == [(0, 3), (1, 3), (2, 3), (10, 4), (11, 4)]
+    assert len(batches.data_folders(spark, scratch)) == 2
+    batches.compact_batches(spark, scratch, schema, fold)
+    assert not batches.data_folders(spark, scratch)
+
+
 def test_history_is_counted_again_with_a_fresh_checkpoint(spark, scratch):
     topic, out = f"{scratch}/topic", f"{scratch}/out"
     for k in range(3):

@@ -81,6 +81,7 @@ CASES = {
     "brand_report_audit": (stores.brand_report_audit, stores.BRAND_REPORT_AUDIT_SQL),
     "merge_event_sources": (exports.merge_event_sources, exports.MERGE_EVENT_SOURCES_SQL),
     "rebuild_count_history": (sj.rebuild_count_history, sj.REBUILD_COUNT_HISTORY_SQL),
+    "compact_count_history": (sj.compact_count_history, sj.COMPACT_COUNT_HISTORY_SQL),
     "publish_counts": (sj.publish_counts, sj.PUBLISH_COUNTS_SQL),
 }
 
