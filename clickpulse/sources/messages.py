@@ -7,6 +7,8 @@ at hand and for backfills.  Batch and streaming reads give the same columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,12 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+def _is_file(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and fs.getFileStatus(path).isFile()
+
+
 def read_envelope_stream(
     spark: SparkSession,
     location: str,
@@ -43,8 +51,8 @@ def read_envelope_stream(
     ``transport='kafka'``: ``location`` is the topic, ``kafka_servers`` the
     brokers; the start is ``earliest`` and a checkpoint resumes from there on.
     ``transport='parquet'``: ``location`` is a folder of envelope files taken
-    oldest first; ``file_glob`` selects file names inside it, and ``more_fields`` are
-    further columns of the files.
+    oldest first, or a single such file; ``file_glob`` selects file names inside the folder, and
+    ``more_fields`` are further columns of the files.
     """
     if transport == "kafka":
         reader = (
@@ -57,6 +65,10 @@ def read_envelope_stream(
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return _from_kafka(reader.load())
+    if _is_file(spark, location):
+        # Streams read folders only.
+        location, name = location.rsplit("/", 1)
+        file_glob = re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
     reader = spark.readStream.schema(T.StructType([*ENVELOPE_SCHEMA, *more_fields])).option("latestFirst", False)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from clickpulse.session import new_work_dir
 from clickpulse.sources.messages import read_envelope_stream
+from clickpulse.sources.tables import table_path
 from clickpulse.streaming.batches import run_to_files
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
-    """A stored topic table read as a stream: the file transport over the tables folder."""
-    return read_envelope_stream(spark, tables_dir, file_glob=f"{name}.parquet", **options)
+    """A stored topic table, one file or a folder of files, read as a stream."""
+    return read_envelope_stream(spark, table_path(tables_dir, name), **options)
 
 
 def counts_with_text_key(stream: DataFrame) -> DataFrame:
