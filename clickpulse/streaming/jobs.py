@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from clickpulse.plans.topics import ACCEPTED_MESSAGE_SQL, heavy_hitters_from_counts, product_view_counts
 from clickpulse.session import new_work_dir
-from clickpulse.sources.tables import read_table
+from clickpulse.sources.tables import read_table, table_path
 from clickpulse.streaming import dedup, ingest, live_series as series, report_stream, store_job, windows
 from clickpulse.streaming.sources import table_stream
 
@@ -24,15 +24,10 @@ COUNTS = "count_messages"
 CONSUMED = "consumed_messages"
 
 
-def _topic(tables_dir: str, name: str) -> dict:
-    return {"source": tables_dir, "file_glob": f"{name}.parquet"}
-
-
 def store_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the stream job and returns the stored history summed per event type."""
     root = new_work_dir(spark, "store-stream")
-    t = _topic(tables_dir, EVENTS)
-    store_job.run_store_job(spark, t["source"], root, file_glob=t["file_glob"], show=True)
+    store_job.run_store_job(spark, table_path(tables_dir, EVENTS), root, show=True)
     return store_job.total_type_counts(store_job.read_history(spark, root))
 
 
@@ -44,23 +39,20 @@ def micro_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_ingest_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the event topic into the typed event table and returns the table."""
     root = new_work_dir(spark, "message-ingest")
-    t = _topic(tables_dir, EVENTS)
-    ingest.run_message_ingest(spark, t["source"], root, file_glob=t["file_glob"])
+    ingest.run_message_ingest(spark, table_path(tables_dir, EVENTS), root)
     return ingest.read_event_table(spark, root)
 
 
 def incremental_brand_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keeps the brand report current from the event stream; returns the final report."""
     root = new_work_dir(spark, "report-stream")
-    t = _topic(tables_dir, EVENTS)
-    report_stream.run_report_stream(spark, t["source"], root, file_glob=t["file_glob"])
+    report_stream.run_report_stream(spark, table_path(tables_dir, EVENTS), root)
     return report_stream.read_report(spark, root)
 
 
 def _partials(spark: SparkSession, tables_dir: str, name: str, partial) -> DataFrame:
     root = new_work_dir(spark, name)
-    t = _topic(tables_dir, EVENTS)
-    windows.run_partial_counts(spark, t["source"], root, partial, file_glob=t["file_glob"])
+    windows.run_partial_counts(spark, table_path(tables_dir, EVENTS), root, partial)
     return windows.read_partials(spark, root, partial)
 
 
@@ -87,8 +79,7 @@ def session_window_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct accepted message once, with first arrival and deliveries."""
     root = new_work_dir(spark, "dedup")
-    t = _topic(tables_dir, EVENTS)
-    dedup.run_dedup(spark, t["source"], root, file_glob=t["file_glob"])
+    dedup.run_dedup(spark, table_path(tables_dir, EVENTS), root)
     return dedup.read_deduplicated(spark, root)
 
 
@@ -109,8 +100,7 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_store(spark: SparkSession, tables_dir: str) -> str:
     root = new_work_dir(spark, "store-stream")
-    t = _topic(tables_dir, EVENTS)
-    store_job.run_store_job(spark, t["source"], root, file_glob=t["file_glob"], show=False)
+    store_job.run_store_job(spark, table_path(tables_dir, EVENTS), root, show=False)
     return root
 
 

@@ -8,9 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from clickpulse.sources.messages import read_envelope_stream, with_parsed_fields
-from clickpulse.streaming import dedup, ingest, live_series, report_stream, store_job, windows
+from clickpulse.streaming import dedup, ingest, jobs, live_series, report_stream, store_job, windows
 from clickpulse.streaming.batches import batch_folder, read_batches, write_batch
-from clickpulse.streaming.sources import copy_topic
+from clickpulse.streaming.sources import copy_topic, counts_stream_source, event_stream_source
 from tests.fixtures import golden_batches
 from tests.streams import event_messages, write_batch_file
 
@@ -173,6 +173,16 @@ def test_subscription_resumes_without_repeats(spark, scratch):
     assert offsets == [0, 1, 2, 3, 4]
 
 
+def test_topic_tables_of_several_files_are_read_whole(spark, scratch):
+    at = dt.datetime(2020, 1, 1, tzinfo=dt.UTC)
+    for i in range(3):
+        write_batch_file(f"{scratch}/event_messages.parquet", i, event_messages([{"event_type": "view", "product_id": 7}], i, at))
+        write_batch_file(f"{scratch}/count_messages.parquet", i, event_messages([{"view": 1}], i, at))
+    assert sorted(r.offset for r in event_stream_source(spark, scratch).collect()) == [0, 1, 2]
+    assert sorted(r.offset for r in counts_stream_source(spark, scratch).collect()) == [0, 1, 2]
+    assert [r.event_count for r in jobs.store_stream_job(spark, scratch).collect()] == [3]
+
+
 def test_message_ingest_exactly_once_across_runs(spark, scratch):
     topic, table = f"{scratch}/topic", f"{scratch}/table"
     first = event_messages([{"event_type": "view", "product_id": "7", "event_time": "2023-10-01 00:00:00 UTC"}] * 2, 0, T0)
