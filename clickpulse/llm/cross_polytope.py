@@ -2,7 +2,8 @@
 
 Vectors are rotated at random with fast Hadamard transforms; the nearest signed axis
 is the hash. A vector is filed under its own hashes and also looks into the buckets of
-its next nearest axes. Pairs that meet in a bucket are verified by their cosine.
+its next nearest axes. Most that meet in a bucket are strangers, the more so the more vectors
+there are; short sketches rule them out on the spot. The other pairs are verified by their cosine.
 
 Vectors that lie so close around a common centre that every two of them must be linked
 form a ball, which is compared as one. So a large group of near copies costs about as
@@ -35,6 +36,11 @@ SLACK = 1e-6
 TABLES = 12
 ROTATIONS = 2
 
+# A sketch tells on which side of so many random planes a vector lies. Vectors at a given angle
+# differ in a binomial number of bits; one so many standard deviations above the mean rules a pair out.
+SKETCH_BITS = 128
+DEVIATIONS = 5
+
 
 def _rotated(x: np.ndarray, seed: int) -> np.ndarray:
     """Rows after three rounds of random signs and a Hadamard transform; widths are powers of two."""
@@ -90,6 +96,22 @@ def hashes(vector: Column) -> Column:
     return F.arrow_udf(hashed, "array<array<long>>").asNondeterministic()(vector)
 
 
+def sketch(vector: Column) -> Column:
+    """``struct<low: long, high: long>``, one bit for each random plane."""
+
+    def sketched(vectors: pa.Array) -> pa.Array:
+        out, sizes = np.zeros((len(vectors), 2), np.int64), np.array(vectors.value_lengths().to_pylist(), int)
+        for size in np.unique(sizes):
+            at = np.flatnonzero(sizes == size)
+            planes = np.random.default_rng(size).standard_normal((size, SKETCH_BITS))
+            x = _matrix(vectors.take(pa.array(at)))
+            x = x / np.maximum(np.abs(x).max(1, keepdims=True), 1e-300)
+            out[at] = np.packbits(x @ planes > 0, axis=1).view(np.int64)
+        return pa.StructArray.from_arrays([pa.array(half) for half in out.T], ["low", "high"])
+
+    return F.arrow_udf(sketched, "struct<low: long, high: long>").asNondeterministic()(vector)
+
+
 def cosine(a: Column, b: Column) -> Column:
     """In double precision, of two columns of vectors with as many components."""
 
@@ -112,7 +134,10 @@ def _angle(a: Column, b: Column) -> Column:
 
 
 def _balls(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members ``(vec_id, vector, hashes, grp, ball)`` and balls ``(ball, centre, radius, n)``."""
+    """Members ``(vec_id, vector, hashes, grp, ball, alone, reach, sketch)`` and balls ``(ball, grp, centre, radius, n)``.
+
+    ``reach`` is the ball's radius, ``sketch`` that of its centre.
+    """
     near = vectors.withColumn("cell", F.xxhash64("grp", F.col("hashes")[0][0]))
     # Unit vectors, so that long ones don't pull the centre.
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
@@ -123,10 +148,20 @@ def _balls(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     radii = placed.groupBy("cell", "grp").agg(F.max("off").alias("radius"), F.count(F.lit(1)).alias("n"))
     tight = radii.where(F.col("n") > 1).where(F.col("radius") <= ANGLE / 2 - SLACK)
     members = placed.join(tight, ["cell", "grp"], "left").withColumn("ball", F.when(F.col("n").isNotNull(), F.col("least")).otherwise(F.col("vec_id")))
-    members = members.checkpoint()
-    wide = members.where("n IS NOT NULL AND vec_id = least").select("ball", "centre", "radius", "n")
-    alone = members.where("n IS NULL").select("ball", F.col("vector").alias("centre"), F.lit(0.0).alias("radius"), F.lit(1).cast("long").alias("n"))
-    return members.select("vec_id", "vector", "hashes", "grp", "ball"), wide.unionByName(alone).checkpoint()
+    members = members.select(
+        "vec_id",
+        "vector",
+        "hashes",
+        "grp",
+        "ball",
+        F.col("n").isNull().alias("alone"),
+        F.when(F.col("n").isNull(), F.col("vector")).otherwise(F.col("centre")).alias("centre"),
+        F.when(F.col("n").isNull(), 0.0).otherwise(F.col("radius")).alias("reach"),
+        F.coalesce("n", F.lit(1)).cast("long").alias("n"),
+    )
+    members = members.withColumn("sketch", sketch(F.col("centre"))).checkpoint()
+    balls = members.where("vec_id = ball").select("ball", "grp", "centre", F.col("reach").alias("radius"), "n")
+    return members.drop("centre", "n"), balls
 
 
 def _judged(pairs: DataFrame) -> DataFrame:
@@ -145,13 +180,25 @@ def _judged(pairs: DataFrame) -> DataFrame:
     return cos.withColumn("verdict", verdict)
 
 
+def _in_buckets(members: DataFrame, found: Column) -> DataFrame:
+    """``bucket, ball, low, high, reach`` of each ball, once for every bucket ``found`` of its members."""
+    keys = F.transform(found, lambda h: F.xxhash64("grp", h))
+    each = members.select(F.explode(keys).alias("bucket"), "ball", "sketch.low", "sketch.high", "reach", "alone")
+    return each.where("alone").unionByName(each.where("NOT alone").distinct()).drop("alone")
+
+
 def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs of balls ``a < b`` of which one has a member that looks into a bucket of the other's."""
-    own = F.transform("hashes", lambda h: h[0])
-    filed = members.select("ball", "grp", F.explode(own).alias("bucket")).distinct()
-    looks = members.select(F.col("ball").alias("other"), "grp", F.explode(F.flatten("hashes")).alias("bucket")).distinct()
-    met = filed.join(looks, ["grp", "bucket"]).where("ball <> other")
-    return met.select(F.least("ball", "other").alias("a"), F.greatest("ball", "other").alias("b")).distinct()
+    """Pairs of balls ``a < b`` of which one has a member that looks into a bucket of the other's.
+
+    Balls whose sketches show that no two of their members can be linked are left out.
+    """
+    filed = _in_buckets(members, F.transform("hashes", lambda h: h[0]))
+    looks = _in_buckets(members, F.flatten("hashes")).toDF("bucket", "other", "other_low", "other_high", "other_reach")
+    bits = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}"))) for half in ("low", "high"))
+    share = (F.col("reach") + F.col("other_reach") + ANGLE) / math.pi
+    most = SKETCH_BITS * share + DEVIATIONS * F.sqrt(SKETCH_BITS * share * (1 - share))
+    near = (filed["bucket"] == looks["bucket"]) & (F.col("ball") != F.col("other")) & (bits <= most)
+    return filed.join(looks, near).select(F.least("ball", "other").alias("a"), F.greatest("ball", "other").alias("b")).distinct()
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:
@@ -173,13 +220,17 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     hashed = usable.repartition("vec_id").select("vec_id", "grp", "vector", hashes(F.col("vector")).alias("hashes")).checkpoint()
     members, balls = _balls(hashed)
 
-    sides = [balls.select(F.col("ball").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("centre", "radius", "n"))) for s in "ab"]
-    first = _judged(_candidates(members).join(sides[0], "a").join(sides[1], "b")).checkpoint()
+    sides = [balls.select(F.col("ball").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("grp", "centre", "radius", "n"))) for s in "ab"]
+    met = _candidates(members).join(sides[0], "a").join(sides[1], "b").where("grp_a = grp_b")
+    # Only undecided pairs need their vectors again.
+    later = F.when(F.col("verdict").isNull(), F.col("centre_b")).alias("centre_b")
+    first = _judged(met).where("verdict IS NULL OR verdict = 1").select("a", "b", "n_a", "n_b", "radius_b", later, "verdict").checkpoint()
 
     open_pairs = first.where("verdict IS NULL").select("a", "b", "centre_b", "radius_b", "n_b")
     one = members.select(F.col("ball").alias("a"), F.col("vec_id").alias("x"), F.col("vector").alias("centre_a"))
     second = open_pairs.join(one, "a").withColumns({"radius_a": F.lit(0.0), "n_a": F.lit(1).cast("long")})
-    second = _judged(second).checkpoint()
+    later = F.when(F.col("verdict").isNull(), F.col("centre_a")).alias("centre_a")
+    second = _judged(second).where("verdict IS NULL OR verdict = 1").select("a", "b", "x", "n_b", later, "verdict").checkpoint()
 
     other = members.select(F.col("ball").alias("b"), F.col("vec_id").alias("y"), F.col("vector").alias("centre_b"))
     third = second.where("verdict IS NULL").select("a", "b", "x", "centre_a").join(other, "b")
