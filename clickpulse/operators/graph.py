@@ -48,13 +48,13 @@ def session_incidence(events: DataFrame) -> DataFrame:
 
 
 def product_weights(incidence: DataFrame) -> DataFrame:
-    """Per product: ``sessions`` (sessions holding it) and ``weight`` W, the sum of its
+    """Per product: ``sessions`` (sessions holding it and others) and ``weight`` W, the sum of its
     co-view weights: the sum over its sessions of (session size - 1)."""
     sizes = incidence.groupBy("user_session").agg(F.count(F.lit(1)).alias("size"))
     return (
         incidence.join(sizes, "user_session")
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("sessions"), F.sum(F.col("size") - 1).alias("weight"))
+        .agg(F.count(F.when(F.col("size") > 1, 1)).alias("sessions"), F.sum(F.col("size") - 1).alias("weight"))
     )
 
 
@@ -70,6 +70,17 @@ def _salts(hot: F.Column, salts: int) -> F.Column:
     return F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
 
 
+def numbered_sessions(incidence: DataFrame) -> DataFrame:
+    """The incidence of sessions with several products, ``user_session`` being a number.
+
+    Every step of the solver shuffles the sessions, so short keys count. A session with a
+    single product passes nothing on.
+    """
+    sizes = incidence.groupBy("user_session").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    numbers = sizes.select("user_session", F.monotonically_increasing_id().alias("number")).checkpoint()
+    return incidence.join(numbers, "user_session").select(F.col("number").alias("user_session"), "product_id")
+
+
 class _CoviewOperator:
     """Applies A = I - d * D^(-1/2) w D^(-1/2) to a column of a product table.
 
@@ -171,8 +182,6 @@ def coview_rank(
     """
     ensure_rdd_checkpoint_dir(spark)
     incidence = session_incidence(events).checkpoint()
-    rows = incidence.count()
-    n_parts = partitions or _partitions_for(spark, rows)
     nodes = product_weights(incidence).checkpoint()
     n, n_dangling, total_weight = nodes.agg(
         F.count(F.lit(1)), F.count(F.when(F.col("weight") == 0, 1)), F.sum("weight")
@@ -183,7 +192,10 @@ def coview_rank(
     dangling = nodes.where(F.col("weight") == 0).select("product_id", F.lit(c).alias("rank"))
     if n_dangling == n:
         return dangling
-    op = _CoviewOperator(incidence, rows, nodes, n_parts, damping)
+    linked = numbered_sessions(incidence).checkpoint()
+    rows = linked.count()
+    n_parts = partitions or _partitions_for(spark, rows)
+    op = _CoviewOperator(linked, rows, nodes, n_parts, damping)
 
     def dots(df: DataFrame):
         return df.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("w") * F.col("r"))).first()

@@ -3,8 +3,10 @@
 from collections import defaultdict
 
 import numpy as np
-from clickpulse.operators.graph import coview_rank
+
+from clickpulse.operators.graph import coview_rank, numbered_sessions
 from clickpulse.schema import EVENT_SCHEMA
+from clickpulse.session import ensure_rdd_checkpoint_dir
 
 
 def _exact(views):
@@ -53,3 +55,14 @@ def test_matches_dense_solve_on_random_sessions(spark):
     got = {r.product_id: r.rank for r in coview_rank(spark, events).collect()}
     assert set(got) == set(want)
     assert max(abs(got[p] - r) / r for p, r in want.items()) < 1e-7
+
+
+def test_solver_sessions_are_short_numbers_without_single_products(spark):
+    ensure_rdd_checkpoint_dir(spark)
+    viewed = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("c", 2), ("c", 3)], "user_session string, product_id long")
+    linked = numbered_sessions(viewed)
+    assert dict(linked.dtypes)["user_session"] == "bigint"
+    sessions = {}
+    for row in linked.collect():
+        sessions.setdefault(row.user_session, set()).add(row.product_id)
+    assert sorted(map(sorted, sessions.values())) == [[1, 2], [2, 3]]
