@@ -19,6 +19,9 @@ RELATED = 5
 # Sessions with more distinct products count as long.
 LONG_SESSION = 500
 
+# Pairs that one task forms, about; it holds the distinct ones in memory.
+TASK_PAIRS = 2_000_000
+
 _VIEWED = "user_session string, product_id long, long boolean"
 
 
@@ -33,6 +36,10 @@ def _viewed(events: DataFrame, long_session: int) -> DataFrame:
 
 def _pairs(viewed: DataFrame, key: str, item: str) -> DataFrame:
     """``item, other, shared``: in how many ``key`` values two different items meet."""
+    sizes = viewed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    pairs = sizes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    # Dealt out by the pairs to come: a small part of the views can hold very many.
+    viewed = viewed.repartition(max(viewed.sparkSession.sparkContext.defaultParallelism, -(-pairs // TASK_PAIRS)), key)
     other = viewed.select(F.col(key), F.col(item).alias("other"))
     met = viewed.select(key, item).join(other, key).groupBy(item, "other")
     return met.agg(F.count(F.lit(1)).alias("shared"))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+from clickpulse.operators import related
 from clickpulse.operators.merging import merge_event_sources
 from clickpulse.operators.related import related_products
 from clickpulse.schema import EVENT_FIELDS
@@ -54,3 +55,11 @@ def test_events_of_both_sources_are_merged(spark):
     messages = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value string")
     got = {(r.event_time, r.event_type, r.price, r.file_lines, r.deliveries) for r in merge_event_sources(lines, messages).collect()}
     assert got == {("t", "view", "1.10", 2, 2), ("t", "cart", "", 1, 0), ("", "cart", "", 0, 1)}
+
+
+def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(related, "TASK_PAIRS", 100)
+    viewed = spark.createDataFrame([(f"s{k}", p) for k in range(10) for p in range(30)], "user_session string, product_id long")
+    pairs = related._pairs(viewed, "user_session", "product_id")
+    assert "hashpartitioning(user_session" in (plan := pairs._jdf.queryExecution().toString()) and ", 90)" in plan
+    assert {r.shared for r in pairs.collect()} == {10} and pairs.count() == 900
