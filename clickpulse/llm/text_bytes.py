@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Documents are taken together up to this many bytes; a longer one comes alone.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -95,7 +95,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> t
         inner = offsets[(offsets >= lo) & (offsets < hi)] - lo
         inside, at = word_starts(block, np.append(inner, hi - lo), in_word)
         if len(at):
-            power, inverse = _powers(1 << max(21, (len(block) - 1).bit_length()))
+            power, inverse = _powers(1 << max(RUN_BYTES.bit_length(), (len(block) - 1).bit_length()))
             values = _VALUE[block] * power[: len(block)]
             values *= inside
             hashes.append(mix(np.add.reduceat(values, at) * inverse[at]))
