@@ -2,7 +2,7 @@
 store them as history and print the category view counts.
 
 One ``foreachBatch`` parses the batch once and feeds every output from the
-persisted parse. Counts restart from zero in each batch (they are not
+parsed fields, which it persists. Counts restart from zero in each batch (they are not
 running totals), and an empty batch publishes and stores nothing.
 """
 
@@ -85,6 +85,22 @@ COUNTS_MESSAGE_SCHEMA = T.StructType(
 )
 
 
+def needed_fields(parsed: DataFrame) -> DataFrame:
+    """What the job's outputs take from parsed messages: the text only of rejected ones, of the others two event fields.
+
+    A batch is kept in this form while its outputs are written, so that it takes little memory.
+    """
+    return parsed.select(
+        "partition",
+        "offset",
+        F.when(F.col("problem").isNotNull(), F.col("value")).alias("value"),
+        "problem",
+        "batch_ts",
+        F.col("fields.event_type").alias("event_type"),
+        F.col("fields.category_code").alias("category_code"),
+    )
+
+
 def batch_type_counts(accepted: DataFrame) -> DataFrame:
     """``batch_ts, event_type, n``: the batch's accepted messages by type text."""
     return accepted.groupBy("batch_ts", "event_type").agg(F.count(F.lit(1)).alias("n"))
@@ -135,17 +151,13 @@ def make_handler(sinks: StoreSinks, *, show: bool = True, kafka_servers: str | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = checkpoint_run(batch.sparkSession, sinks.checkpoint)
-        batch.persist()
+        batch = needed_fields(batch).persist()
         try:
             rejects = batch.where(F.col("problem").isNotNull()).select(
                 "partition", "offset", "value", F.col("problem").alias("reason")
             )
             write_batch(rejects, sinks.rejects, batch_id, run=run)
-            accepted = batch.where(F.col("problem").isNull()).select(
-                "batch_ts",
-                F.col("fields.event_type").alias("event_type"),
-                F.col("fields.category_code").alias("category_code"),
-            )
+            accepted = batch.where(F.col("problem").isNull()).select("batch_ts", "event_type", "category_code")
             counts = batch_type_counts(accepted).persist()
             try:
                 if counts.isEmpty():

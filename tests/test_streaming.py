@@ -57,6 +57,15 @@ def test_store_job_resumes_and_retries_without_duplicates(spark, scratch):
     assert store_job.read_history(spark, out).count() == history.count()
 
 
+def test_store_job_keeps_texts_of_rejected_messages_only(spark, scratch):
+    write_batch_file(scratch, 0, event_messages([{"event_type": "view", "brand": "b"}, {"brand": "b"}], 0, T0))
+    batch = with_parsed_fields(spark.read.parquet(scratch)).withColumn("batch_ts", F.current_timestamp())
+    kept = store_job.needed_fields(batch)
+    assert "fields" not in kept.columns
+    rows = {r.problem: (r.value is None, r.event_type) for r in kept.collect()}
+    assert rows == {None: (True, "view"), "no_event_type": (False, None)}
+
+
 def test_reset_history_keeps_only_later_batches(spark, scratch):
     topic, out = f"{scratch}/topic", f"{scratch}/out"
     store_job.reset_history(spark, out)  # nothing is stored yet
