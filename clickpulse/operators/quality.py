@@ -29,8 +29,14 @@ def quality_checks() -> list[tuple[str, F.Column]]:
 
 
 def count_occurrences(events: DataFrame) -> DataFrame:
-    """Distinct rows over all nine columns (nulls equal) with how often each occurs."""
-    return events.groupBy(*EVENT_FIELDS).agg(F.count(F.lit(1)).alias("occurrences"))
+    """Distinct rows over all nine columns (nulls equal) with how often each occurs.
+
+    Hardly any row repeats, so counting before the shuffle would only fill the memory of
+    tasks that read large files. Rows are dealt out first; ``price`` takes no part in that,
+    since equal prices can differ in their bits.
+    """
+    dealt = events.repartition(*(name for name in EVENT_FIELDS if name != "price"))
+    return dealt.groupBy(*EVENT_FIELDS).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def event_quality_report(events: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickpulse.operators.quality import count_occurrences
 from clickpulse.operators.reports import ranking_previews
 from clickpulse.plans import event_reports as er
 from clickpulse.plans import exports, stores, topics
@@ -63,3 +64,10 @@ def test_each_message_is_parsed_once(spark, job):
 
 def test_each_counts_message_is_parsed_once(spark):
     assert _plan(topics.decode_counts_json(spark, tables("sf0.001"))).count("parseJson") == 1
+
+
+def test_rows_are_dealt_out_before_repeats_are_counted(spark):
+    # Counting first would keep nearly all rows of a large file in the memory of the task that reads it.
+    plan = _plan(count_occurrences(spark.read.parquet(f"{tables('sf0.001')}/shop_events.parquet")))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
