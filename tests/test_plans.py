@@ -6,6 +6,7 @@ from clickpulse.operators.quality import count_occurrences
 from clickpulse.operators.reports import ranking_previews
 from clickpulse.plans import event_reports as er
 from clickpulse.plans import exports, stores, topics
+from clickpulse.schema import EVENT_FIELDS, EVENT_SCHEMA
 from tests.conftest import tables
 
 
@@ -71,3 +72,14 @@ def test_rows_are_dealt_out_before_repeats_are_counted(spark):
     plan = _plan(count_occurrences(spark.read.parquet(f"{tables('sf0.001')}/shop_events.parquet")))
     assert plan.count("Exchange") == 1
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_quality_report_deals_rows_out_before_repeats_are_counted(spark):
+    plan = _plan(er.event_quality_report(spark, tables("sf0.001")))
+    assert "REPARTITION_BY_COL" in plan
+
+
+def test_prices_of_zero_with_either_sign_are_repeats(spark):
+    row = {name: None for name in EVENT_FIELDS}
+    events = spark.createDataFrame([row | {"price": price} for price in (0.0, -0.0, 1.0)], EVENT_SCHEMA)
+    assert sorted(r.occurrences for r in count_occurrences(events).collect()) == [1, 2]
