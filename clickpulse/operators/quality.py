@@ -9,6 +9,9 @@ from clickpulse.functions.text import is_blank, top_level_category
 from clickpulse.functions.times import parse_event_time
 from clickpulse.schema import EVENT_FIELDS, REPORT_TYPES
 
+# Rows that one task keeps in memory to find repeats among them.
+ROWS_PER_TASK = 1 << 18
+
 
 def quality_checks() -> list[tuple[str, F.Column]]:
     """(check name, condition a failing row meets), in report order."""
@@ -33,9 +36,11 @@ def count_occurrences(events: DataFrame) -> DataFrame:
 
     Hardly any row repeats, so counting before the shuffle would only fill the memory of
     tasks that read large files. Rows are dealt out first; ``price`` takes no part in that,
-    since equal prices can differ in their bits.
+    since equal prices can differ in their bits. The number of tasks follows the number of
+    rows, so that the memory of a task stays the same however long the log is.
     """
-    dealt = events.repartition(*(name for name in EVENT_FIELDS if name != "price"))
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // ROWS_PER_TASK))
+    dealt = events.repartition(tasks, *(name for name in EVENT_FIELDS if name != "price"))
     return dealt.groupBy(*EVENT_FIELDS).agg(F.count(F.lit(1)).alias("occurrences"))
 
 

@@ -1,7 +1,10 @@
 """Physical plan properties: pruned reads, one scan for the brand report, no Python."""
 
+import math
+
 import pytest
 
+from clickpulse.operators import quality
 from clickpulse.operators.quality import count_occurrences
 from clickpulse.operators.reports import ranking_previews
 from clickpulse.plans import event_reports as er
@@ -76,7 +79,14 @@ def test_rows_are_dealt_out_before_repeats_are_counted(spark):
 
 def test_quality_report_deals_rows_out_before_repeats_are_counted(spark):
     plan = _plan(er.event_quality_report(spark, tables("sf0.001")))
-    assert "REPARTITION_BY_COL" in plan
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_tasks_that_count_repeats_grow_in_number_with_the_log(spark, monkeypatch):
+    # Spark may merge partitions whose number it chose itself, and a task would then hold more rows of a longer log.
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    events = spark.read.parquet(f"{tables('sf0.001')}/shop_events.parquet")
+    assert count_occurrences(events).rdd.getNumPartitions() == math.ceil(events.count() / 100)
 
 
 def test_prices_of_zero_with_either_sign_are_repeats(spark):
