@@ -171,10 +171,25 @@ def _near_hubs(entries: DataFrame, salt: int) -> DataFrame:
 
 
 def _with_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Adds ``of``, the linked group of each entry, and keeps the buckets that hold several."""
+    """Adds ``of``, the linked group of each entry, and ``held``, its bucket's size; keeps the buckets that hold several groups."""
     of = entries.join(groups.toDF("set_key", "of"), "set_key", "left").withColumn("of", F.coalesce("of", "set_key"))
-    mixed = of.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x <> y")
-    return of.join(mixed.select("bucket"), "bucket")
+    mixed = of.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y"), F.count(F.lit(1)).alias("held")).where("x <> y")
+    return of.join(mixed.select("bucket", "held"), "bucket")
+
+
+def _not_settled(apart: DataFrame, tried: DataFrame) -> DataFrame:
+    """The entries of members that may have a near copy in another group, not yet compared with them.
+
+    Buckets with few members are looked through pair by pair; in others, every member counts.
+    """
+    few = apart.where(F.col("held") <= FEW).select("bucket", "set_key", "of", "sketch").repartition("bucket")
+    other = few.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("set_key", "of", "sketch")))
+    across = (F.col("set_key") < F.col("other_set_key")) & (F.col("of") != F.col("other_of"))
+    met = few.join(other, (few["bucket"] == other["bucket"]) & across & _alike("sketch", "other_sketch"))
+    pairs = met.select(F.col("set_key").alias("a"), F.col("other_set_key").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set_key"))
+    members = members.unionByName(apart.where(F.col("held") > FEW).select("set_key")).distinct()
+    return apart.join(members, "set_key")
 
 
 def _as_table(rows: DataFrame) -> DataFrame:
@@ -234,7 +249,8 @@ def _sharing_few(shingles: DataFrame, members: DataFrame) -> DataFrame:
 
     The shared ones and those that many classes have must suffice for a near copy.
     """
-    own = shingles.join(members, "class")
+    # Dealt out once, for both sides of the join.
+    own = shingles.join(members, "class").repartition("shingle")
     other = own.select("shingle", *(F.col(c).alias(f"other_{c}") for c in members.columns))
     apart = (F.col("set_key") < F.col("other_set_key")) & (F.col("of") != F.col("other_of"))
     met = own.join(other, (own["shingle"] == other["shingle"]) & apart & _alike("sketch", "other_sketch"))
@@ -279,8 +295,9 @@ def _still_apart(apart: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     sets = _class_sets(keys.select("set_key"), classes, docs).join(keys.select("set_key", "class"), "set_key")
     # Dealt out by shingle once, for counting and for joining. Most shingles have a single holder and go no further.
     each = sets.select("class", F.explode("shingles").alias("shingle")).repartition("shingle")
-    holders = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = each.join(holders.hint("merge"), "shingle").checkpoint()
+    # Both sides read the same columns; else Spark would deal the rows out twice.
+    holders = each.groupBy("shingle").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.count(F.lit(1)).alias("holders"))
+    shared = each.join(holders.where("x <> y").drop("x", "y").hint("merge"), "shingle").checkpoint()
     free_finished_steps(docs.sparkSession)
     n_common = shared.where(F.col("holders") > FEW).groupBy("class").agg(F.count(F.lit(1)).alias("n_common"))
     members = keys.join(classes.select("set_key", "n_shingles"), "set_key").join(n_common, "class", "left").na.fill(0, ["n_common"]).checkpoint()
@@ -332,20 +349,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = _as_table(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     # Kept as one row per class with its few shared buckets, a fraction of the exploded size.
     central = F.round(F.sum(F.log2("n")), 6).alias("central")
-    placed = entries.join(shared, "bucket").groupBy("set_key", "sketch").agg(F.collect_list("bucket").alias("buckets"), central)
-    entries = placed.checkpoint().select("set_key", "sketch", "central", F.explode("buckets").alias("bucket"))
+    # Most buckets have a single member, which need not be shuffled.
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(shared.select(F.col("bucket").alias("row_hash"))))
+    met = entries.where(_perhaps_in(bitmap)(F.col("bucket"))).join(shared, "bucket")
+    placed = met.groupBy("set_key", "sketch").agg(F.collect_list("bucket").alias("buckets"), central).checkpoint()
+    bitmap.unpersist()
+    entries = placed.select("set_key", "sketch", "central", F.explode("buckets").alias("bucket"))
     free_finished_steps(docs.sparkSession)
 
-    links = tried = groups = None
+    tried = groups = None
     for number in range(ROUNDS + 1):
         apart = entries if groups is None else _with_groups(entries, groups)
-        pairs = _near_hubs(apart, number) if number < ROUNDS else _still_apart(apart, classes, docs)
+        if number < ROUNDS:
+            pairs = _near_hubs(apart, number)
+        else:
+            apart = _not_settled(apart, tried).checkpoint()
+            if apart.isEmpty():
+                break
+            pairs = _still_apart(apart, classes, docs)
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
         free_finished_steps(docs.sparkSession)
         found = _confirmed(pairs, classes, docs).checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
+        if groups is not None and found.isEmpty():
+            continue
+        # What was linked before is a star around each group's smallest member by now.
+        groups = connected_components(found if groups is None else groups.toDF("a", "b").unionByName(found))
 
     named = classes.select("set_key", "doc_id").join(groups.toDF("set_key", "of"), "set_key", "left")
     named = named.withColumn("of", F.coalesce("of", "set_key"))
