@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.llm.worker_memory import tidy
 from clickpulse.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -112,7 +113,7 @@ def encode(text: Column, ranks) -> Column:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 
     # Marked so that Spark computes the ids once, however many columns derive from them.
-    return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(tidy(ids), "array<int>").asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks) -> Column:
@@ -123,7 +124,7 @@ def decode(ids: Column, ranks) -> Column:
         # Row by row: a whole batch as Python numbers would take many times its size.
         return pa.array((codec.decode(x.as_py()) if x.is_valid else None for x in rows), pa.binary())
 
-    return F.arrow_udf(joined, "binary")(ids)
+    return F.arrow_udf(tidy(joined), "binary")(ids)
 
 
 def with_token_ids(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:

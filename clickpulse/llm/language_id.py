@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.fitting import fit_in_task
 from clickpulse.llm.text_bytes import LETTERS, LOWER, gram_cells, runs
+from clickpulse.llm.worker_memory import tidy
 from clickpulse.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -159,7 +160,7 @@ def identify(text: Column, model) -> Column:
         columns = [pa.array(names, pa.string()), pa.array(np.where(lettered, score, 0.0)), pa.array(lettered & (gap < LEAST_GAP))]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "ambiguous"])
 
-    return F.arrow_udf(predict, "struct<lang: string, score: double, ambiguous: boolean>").asNondeterministic()(text)
+    return F.arrow_udf(tidy(predict), "struct<lang: string, score: double, ambiguous: boolean>").asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components, free_finished_steps
 from clickpulse.llm.text_bytes import LOWER, NOT_SPACE, mix, runs, word_hashes
+from clickpulse.llm.worker_memory import tidy
 from clickpulse.session import ensure_rdd_checkpoint_dir, new_work_dir
 from clickpulse.sources.tables import read_table
 
@@ -119,7 +120,7 @@ def signatures(text: Column) -> Column:
 
     kind = "struct<n_shingles: long, set_key: binary, bands: array<long>, sketch: struct<low: long, high: long>>"
     # Marked so that Spark reads each text once, however many fields are used.
-    return F.arrow_udf(signed, kind).asNondeterministic()(text)
+    return F.arrow_udf(tidy(signed), kind).asNondeterministic()(text)
 
 
 def shingle_sets(text: Column) -> Column:
@@ -131,7 +132,7 @@ def shingle_sets(text: Column) -> Column:
         lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
         return pa.StructArray.from_arrays([pa.array(map(_set_key, found), pa.binary()), lists], ["set_key", "shingles"])
 
-    return F.arrow_udf(sets, "struct<set_key: binary, shingles: array<long>>").asNondeterministic()(text)
+    return F.arrow_udf(tidy(sets), "struct<set_key: binary, shingles: array<long>>").asNondeterministic()(text)
 
 
 def _differing_bits(a: str, b: str) -> Column:

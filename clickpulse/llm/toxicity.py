@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.fitting import fit_in_task
 from clickpulse.llm.text_bytes import LETTERS, LOWER, gram_cells, runs, word_hashes, word_starts
+from clickpulse.llm.worker_memory import tidy
 from clickpulse.sources.tables import read_table
 
 # Fitting reads at most this many labelled documents of each class, none longer than
@@ -327,7 +328,7 @@ def toxicity(text: Column, model) -> Column:
 
     Null and empty texts are scored as a window of blanks.
     """
-    score = F.arrow_udf(lambda texts: pa.array(model.value.scores(texts), pa.float64()), "double")
+    score = F.arrow_udf(tidy(lambda texts: pa.array(model.value.scores(texts), pa.float64())), "double")
     return score.asNondeterministic()(text)
 
 
